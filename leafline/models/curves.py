@@ -8,7 +8,7 @@ from leafline.domain import SERIES_KEY
 from leafline.functions.dates import before_year
 from leafline.functions.health import clipped
 from leafline.functions.kernels import smooth_curve
-from leafline.models.least_squares import fit_least_squares
+from leafline.models.least_squares import fit_least_squares, fit_on_other_folds
 from leafline.operators.timeline import valid_values
 
 HARMONICS = ("cos1", "sin1", "cos2", "sin2")
@@ -44,19 +44,35 @@ def fit_normal_years(timeline: DataFrame, year: int) -> DataFrame:
     )
 
 
-def with_anomaly(weekly: DataFrame, is_history: Column) -> DataFrame:
-    """Add each series' ``curve``, fitted on its history, and each week's ``anomaly`` from it.
+def with_anomaly(weekly: DataFrame) -> DataFrame:
+    """Add each series' ``curve``, fitted on all its weeks, and each week's ``anomaly`` from it."""
+    fits = fit_least_squares(_curve_input(weekly), SERIES_KEY, HARMONICS, "vhi", ridge=_CURVE_RIDGE)
+    return _against_curves(weekly, fits, list(SERIES_KEY))
 
-    Means are clipped first, so that a fill value cannot bend the curve far.
+
+def with_unseen_anomaly(weekly: DataFrame, is_history: Column) -> DataFrame:
+    """Like ``with_anomaly``, but each year's curve is fitted on the history of the other years.
+
+    Past anomalies are then as large as a new year's will be. From a curve that had seen them they
+    would be smaller, and a model that learns from them would be too sure of itself.
     """
-    history = weekly.where(is_history).withColumns(
-        {**harmonic_terms("week_start"), "vhi": clipped(F.col("vhi"))}
+    weeks = weekly.withColumn("year", F.year("week_start"))
+    fits = fit_on_other_folds(
+        _curve_input(weeks), SERIES_KEY, "year", HARMONICS, "vhi", is_history, _CURVE_RIDGE
     )
-    fits = fit_least_squares(history, SERIES_KEY, HARMONICS, "vhi", ridge=_CURVE_RIDGE)
+    return _against_curves(weeks, fits, [*SERIES_KEY, "year"]).drop("year")
+
+
+def _curve_input(weekly: DataFrame) -> DataFrame:
+    """Means are clipped, so that a fill value cannot bend the curve far."""
+    return weekly.withColumns({**harmonic_terms("week_start"), "vhi": clipped(F.col("vhi"))})
+
+
+def _against_curves(weekly: DataFrame, fits: DataFrame, keys: list[str]) -> DataFrame:
     curve = F.struct("intercept", *(F.col(f"slope_{name}").alias(name) for name in HARMONICS))
-    curves = fits.select(*SERIES_KEY, curve.alias("curve"))
     anomaly = clipped(F.col("vhi")) - normal_at("week_start")
-    return weekly.join(curves, list(SERIES_KEY), "left").withColumn("anomaly", anomaly)
+    curves = fits.select(*keys, curve.alias("curve"))
+    return weekly.join(curves, keys, "left").withColumn("anomaly", anomaly)
 
 
 def normal_at(date: str) -> Column:

@@ -27,7 +27,7 @@ def local_anomalies(weekly: DataFrame, tiles: DataFrame) -> DataFrame:
     strongly a region follows either is fitted per region.
     """
     forest = materialize(of_collection(weekly, FOREST))
-    weeks = materialize(with_anomaly(forest, F.lit(True)).drop("curve", "vhi"))
+    weeks = materialize(with_anomaly(forest).drop("curve", "vhi"))
     # One row per calendar week.
     everywhere = F.broadcast(weeks.groupBy(*MAP_KEY).agg(F.avg("anomaly").alias("everywhere")))
     nearby = (

@@ -2,7 +2,8 @@
 
 All three rest on one model. A series returns from its present anomaly to its own normal year, at
 a pace that is learnt per collection and lead time from all regions together. Only weeks that end
-before the report year are learnt from, and a forecast sees nothing after its own week.
+before the report year are learnt from, and a forecast for that year sees nothing after its own
+week. Each earlier year is predicted from the others, which gives honest errors to calibrate on.
 """
 
 import datetime as dt
@@ -17,8 +18,8 @@ from leafline.domain import SEASON_LAST_WEEK, SERIES_KEY, STRESSED_BELOW
 from leafline.functions.dates import in_season, in_year, iso_monday
 from leafline.functions.health import clipped
 from leafline.functions.windows import within_days
-from leafline.models.curves import normal_at, with_anomaly
-from leafline.models.least_squares import fit_least_squares, linear_prediction
+from leafline.models.curves import normal_at, with_unseen_anomaly
+from leafline.models.least_squares import fit_on_other_folds, linear_prediction
 from leafline.operators.baselines import ALL_BANDS, band_edges, bands_as_rows
 from leafline.sources.scratch import materialize
 
@@ -27,8 +28,6 @@ MAX_STALE_WEEKS = 4
 
 _FEATURES = ("anomaly", "quarter_anomaly", "year_anomaly")
 _MODEL_KEY = ["collection", "lead"]
-# A series' error scale is pulled towards the common one as if by this many further examples.
-_SCALE_PRIOR_EXAMPLES = 400
 
 
 def _ends_before(year: int, monday: str) -> Column:
@@ -43,7 +42,7 @@ def predict_ahead(
     ``actual_vhi`` is the outcome, if observed, and ``is_example`` marks the rows learnt from.
     ``targets`` is a condition on ``target_week`` that narrows both learning and forecasting.
     """
-    weeks = with_anomaly(materialize(weekly), _ends_before(year, "week_start"))
+    weeks = with_unseen_anomaly(materialize(weekly), _ends_before(year, "week_start"))
     outcomes = (
         F.struct(
             F.lit(lead).alias("lead"),
@@ -66,13 +65,16 @@ def predict_ahead(
         .withColumn("is_example", F.isnotnull("actual_vhi") & _ends_before(year, "target_week"))
         .drop("curve")
     )
-    examples = rows.where("is_example").withColumn(
-        "outcome", clipped(F.col("actual_vhi")) - F.col("target_normal")
+    folds = rows.withColumns(
+        {
+            "year": F.year("target_week"),
+            "outcome": clipped(F.col("actual_vhi")) - F.col("target_normal"),
+        }
     )
-    # One row per collection and lead. Where there was nothing to learn from, the anomaly persists.
-    models = F.broadcast(fit_least_squares(examples, _MODEL_KEY, _FEATURES, "outcome"))
+    models = fit_on_other_folds(folds, _MODEL_KEY, "year", _FEATURES, "outcome", F.col("is_example"))
+    # One model per collection, lead and year. Without one, the present anomaly persists.
     forecast = F.col("target_normal") + F.coalesce(linear_prediction(_FEATURES), "anomaly")
-    return rows.join(models, _MODEL_KEY, "left").select(
+    return folds.join(F.broadcast(models), [*_MODEL_KEY, "year"], "left").select(
         *rows.columns, clipped(forecast).alias("forecast_vhi")
     )
 
@@ -116,23 +118,20 @@ def onset_risk(weekly: DataFrame, year: int) -> DataFrame:
 def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
     """Forecast bands for the season weeks of ``year`` after ISO week ``as_of_week``.
 
-    The bands are the percentiles of the model's own errors in earlier seasons at the same lead,
-    widened or narrowed by how erratic each series has been. Band '10-90' should thus hold the
-    outcome eight times in ten; ``actual_vhi`` is given where it is known, to check that.
+    The bands are the percentiles of the model's errors in earlier seasons at the same lead. Band
+    '10-90' thus holds the outcome eight times in ten over many years, though less often in a year
+    unlike any before. ``actual_vhi`` is given where it is known, to check that.
     """
     if not 1 <= as_of_week < SEASON_LAST_WEEK:
         raise ValueError(f"The season has no weeks left after week {as_of_week}")
     as_of = iso_monday(year, as_of_week)
     leads = range(1, SEASON_LAST_WEEK - as_of_week + MAX_STALE_WEEKS + 1)
-    forecasts = materialize(predict_ahead(weekly, year, leads, in_season("target_week")))
+    forecasts = predict_ahead(weekly, year, leads, in_season("target_week"))
 
-    errors = forecasts.where("is_example").select(
-        *SERIES_KEY, "lead", (clipped(F.col("actual_vhi")) - F.col("forecast_vhi")).alias("error")
-    )
-    scales = materialize(_error_scales(errors))
     edges = band_edges(ALL_BANDS)
-    offsets = F.percentile_approx(F.col("error") / F.col("scale"), [edge / 100 for edge in edges])
-    spreads = errors.join(scales, list(SERIES_KEY)).groupBy(*_MODEL_KEY).agg(offsets.alias("offsets"))
+    error = clipped(F.col("actual_vhi")) - F.col("forecast_vhi")
+    offsets = F.percentile_approx(error, [edge / 100 for edge in edges])
+    spreads = forecasts.where("is_example").groupBy(*_MODEL_KEY).agg(offsets.alias("offsets"))
 
     starts = forecasts.where(
         F.col("week_start").between(as_of - dt.timedelta(weeks=MAX_STALE_WEEKS), as_of)
@@ -140,7 +139,6 @@ def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
     ).withColumn("last_observed", F.max("week_start").over(Window.partitionBy(*SERIES_KEY)))
     outlook = (
         starts.where("week_start = last_observed")
-        .join(scales, list(SERIES_KEY), "left")
         .join(F.broadcast(spreads), _MODEL_KEY, "left")
         .select(
             *SERIES_KEY,
@@ -149,21 +147,9 @@ def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
             "forecast_vhi",
             "actual_vhi",
             *(
-                clipped(F.expr(f"forecast_vhi + nvl(scale, 1) * offsets[{i}]")).alias(f"p{edge}")
+                clipped(F.expr(f"forecast_vhi + offsets[{i}]")).alias(f"p{edge}")
                 for i, edge in enumerate(edges)
             ),
         )
     )
     return bands_as_rows(outlook, ALL_BANDS)
-
-
-def _error_scales(errors: DataFrame) -> DataFrame:
-    """Each series' mean absolute error relative to its collection's, shrunk towards 1."""
-    typical = errors.groupBy("collection").agg(F.avg(F.abs("error")).alias("typical"))
-    relative = F.coalesce(F.try_divide(F.abs("error"), "typical"), F.lit(1.0))
-    scale = (F.sum(relative) + _SCALE_PRIOR_EXAMPLES) / (F.count("*") + _SCALE_PRIOR_EXAMPLES)
-    return (
-        errors.join(F.broadcast(typical), "collection")
-        .groupBy(*SERIES_KEY)
-        .agg(scale.alias("scale"))
-    )

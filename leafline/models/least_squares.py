@@ -1,4 +1,9 @@
-"""One linear regression per group, as an aggregation and a few projections."""
+"""One linear regression per group, as an aggregation and a few projections.
+
+Only moments are shuffled, so a group may be of any size. The normal equations are then solved by
+elimination on those columns. ``ridge`` times the squared slopes is added to the squared error that
+is minimised, and to ``rmse``. Features and target must hold no nulls.
+"""
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -18,27 +23,71 @@ def fit_least_squares(
     *extras: Column,
     ridge: float = 0.0,
 ) -> DataFrame:
-    """Per group: ``n_values``, ``intercept``, ``slope_<feature>``, ``rmse`` and the ``extras``.
-
-    Only means and covariances are shuffled, so a group may be of any size, and the normal
-    equations are solved by elimination on those columns. ``ridge`` times the squared slopes is
-    added to the squared error that is minimised, and to ``rmse``. Rows must hold no nulls.
-    """
-    names, last = [*features, target], len(features)
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    fit = rows.groupBy(*keys).agg(
+    """Per group: ``n_values``, ``intercept``, ``slope_<feature>``, ``rmse`` and the ``extras``."""
+    names = [*features, target]
+    moments = rows.groupBy(*keys).agg(
         F.count("*").alias("n_values"),
         *extras,
         *(F.expr(f"avg({name}) as _mean{i}") for i, name in enumerate(names)),
-        *(F.expr(f"covar_pop({names[i]}, {names[j]}) as _c{i}_{j}") for i, j in pairs),
+        *(F.expr(f"covar_pop({names[i]}, {names[j]}) as _c{i}_{j}") for i, j in _pairs(features)),
+    )
+    return _solve(moments, features, ridge)
+
+
+def fit_on_other_folds(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: str,
+    features: Sequence[str],
+    target: str,
+    is_example: Column,
+    ridge: float = 0.0,
+) -> DataFrame:
+    """Per group and ``fold``, the fit to the examples of the group's other folds, if it has any.
+
+    Sums are taken once per fold and subtracted from the group's, so no row is read twice.
+    """
+    names, pairs = [*features, target], _pairs(features)
+    terms = {"n_values": "1", **{f"_s{i}": name for i, name in enumerate(names)}}
+    terms |= {f"_s{i}_{j}": f"{names[i]} * {names[j]}" for i, j in pairs}
+    group = f"partition by {', '.join(keys)}"
+    moments = (
+        rows.withColumn("_is_example", is_example)
+        .groupBy(*keys, fold)
+        .agg(*(F.expr(f"sum(if(_is_example, {term}, 0)) as {name}") for name, term in terms.items()))
+        .selectExpr(*keys, fold, *(f"sum({name}) over ({group}) - {name} as {name}" for name in terms))
+        .where("n_values > 0")
+        .selectExpr(
+            *keys,
+            fold,
+            "n_values",
+            *(f"_s{i} / n_values as _mean{i}" for i in range(len(names))),
+            *(f"(_s{i}_{j} - _s{i} * _s{j} / n_values) / n_values as _c{i}_{j}" for i, j in pairs),
+        )
     )
+    return _solve(moments, features, ridge)
+
+
+def linear_prediction(features: Sequence[str]) -> Column:
+    """The fitted value on rows that hold both the features and their group's fit."""
+    return F.expr("intercept" + "".join(f" + slope_{name} * {name}" for name in features))
+
+
+def _pairs(features: Sequence[str]) -> list[tuple[int, int]]:
+    """The upper triangle of the covariance matrix, whose last row and column are the target's."""
+    return list(combinations_with_replacement(range(len(features) + 1), 2))
+
+
+def _solve(moments: DataFrame, features: Sequence[str], ridge: float) -> DataFrame:
+    """Turn the means ``_mean<i>`` and the covariances ``_c<i>_<j>`` into coefficients."""
+    fit, last = moments, len(features)
     for k in range(last):
         pivot = f"(_c{k}_{k} + {ridge}d / n_values)"
         fit = fit.selectExpr("*", f"if({pivot} > {_MIN_VARIANCE}, 1 / {pivot}, 0) as _inverse{k}")
         fit = fit.withColumns(
             {
                 f"_c{i}_{j}": F.expr(f"_c{i}_{j} - _c{k}_{i} * _c{k}_{j} * _inverse{k}")
-                for i, j in pairs
+                for i, j in _pairs(features)
                 if i > k
             }
         )
@@ -51,8 +100,3 @@ def fit_least_squares(
         f"_mean{last}{explained} as intercept",
         f"sqrt(greatest(_c{last}_{last}, 0)) as rmse",
     )
-
-
-def linear_prediction(features: Sequence[str]) -> Column:
-    """The fitted value on rows that hold both the features and their group's fit."""
-    return F.expr("intercept" + "".join(f" + slope_{name} * {name}" for name in features))

@@ -44,7 +44,7 @@ def cluster_shapes(timeline: DataFrame, year: int, k: int = 4, restarts: int = 2
     # A fixed order of rows makes the seeded choice of starting centres repeatable.
     shapes = materialize(
         monthly_profiles(timeline.where(before_year(year)))
-        .selectExpr("*", "aggregate(profile, 0d, (total, mean) -> total + mean) / size(profile) as level")
+        .withColumn("level", F.expr("aggregate(profile, 0d, (a, b) -> a + b) / size(profile)"))
         .selectExpr("region", "level", "transform(profile, mean -> mean - level) as shape")
         .sortWithinPartitions("region")
     ).withColumn("features", array_to_vector("shape"))
@@ -52,7 +52,9 @@ def cluster_shapes(timeline: DataFrame, year: int, k: int = 4, restarts: int = 2
     if shapes.isEmpty():
         members = shapes.withColumn("prediction", F.lit(0))
     else:
-        fits = (KMeans(k=k, seed=seed, initSteps=k, maxIter=100).fit(shapes) for seed in range(restarts))
+        # The block solver fails when there are fewer than k distinct points.
+        search = KMeans(k=k, initSteps=k, maxIter=100, solver="row")
+        fits = (search.fit(shapes, {search.seed: seed}) for seed in range(restarts))
         members = min(fits, key=lambda fit: fit.summary.trainingCost).transform(shapes)
 
     clusters = (

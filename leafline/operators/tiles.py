@@ -68,3 +68,10 @@ def mark_repeated_regions(tile_lines: DataFrame) -> DataFrame:
     """Add ``is_repeated``: whether another tile line, in any file, has the same region."""
     repeats = tile_lines.groupBy("region").agg((F.count("*") > 1).alias("is_repeated"))
     return join_on(tile_lines, repeats, ["region"])
+
+
+def tiles_from_layout(lines: DataFrame) -> DataFrame:
+    """The labelled map that layout lines describe. A repeated region takes its first line."""
+    first_line = F.min(F.struct("layout_file", "line_no", *TILE_COLUMNS))
+    regions = parse_layout(lines).where("is_tile").groupBy("region").agg(first_line.alias("line"))
+    return regions.select("region", *(f"line.{name}" for name in TILE_COLUMNS))

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from leafline.operators.timeline import build_timeline
 from leafline.sources.inputs import SCHEMAS
 
 NAN = math.nan
@@ -56,6 +57,10 @@ def input_frame(spark, name: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(input_table(name, rows), SCHEMAS[name])
 
 
+def timeline_of(spark, readings: list[tuple]) -> DataFrame:
+    return build_timeline(input_frame(spark, "observations", readings))
+
+
 def write_inputs(folder: Path, **tables: list[tuple]) -> str:
     """Write a folder of input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -80,10 +85,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
         return value
 
     rows = (frame.select(*columns) if columns else frame).collect()
-    ordered = sorted(rows, key=lambda row: [(v is not None, v != v, v) for v in row])
+    ordered = sorted(rows, key=lambda row: [(v is not None, v != v, plain(v)) for v in row])
     return [tuple(map(plain, row)) for row in ordered]
 
 
+def assert_same_frame(actual: DataFrame, expected: DataFrame) -> None:
+    """The same columns, in any order, and the same multiset of rows."""
+    assert sorted(actual.columns) == sorted(expected.columns)
+    assert_same_table(actual.select(*expected.columns).toArrow(), expected.toArrow())
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and multiset of rows, with numbers equal to about 1e-6."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]

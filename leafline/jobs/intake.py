@@ -65,9 +65,15 @@ def compact_observations(observations: DataFrame, output: str) -> DataFrame:
         ),
         f"{output}/archive_summary",
     )
-    expected = rows.groupBy("collection", "year").count()
-    # Both sides have one row per folder.
-    wrong = set(expected.collect()) ^ set(summary.select("collection", "year", "n_rows").collect())
-    if wrong:
-        raise ArchiveMismatch(f"Row counts of input and archive differ: {wrong}")
+    archived = summary.selectExpr("collection", "year", "-n_rows as lost_rows")
+    mismatch = (
+        rows.selectExpr("collection", "year", "1L as lost_rows")
+        .union(archived)
+        .groupBy("collection", "year")
+        .agg(F.sum("lost_rows").alias("lost_rows"))
+        .where("lost_rows != 0")
+        .first()
+    )
+    if mismatch:
+        raise ArchiveMismatch(f"The archive's row counts differ from the input's: {mismatch}")
     return summary

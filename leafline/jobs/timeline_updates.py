@@ -1,24 +1,35 @@
 """Changing a stored timeline without rebuilding it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.domain import PASS_KEY
 from leafline.operators.joins import join_on
 from leafline.operators.revisions import newest_versions, replace_files
-from leafline.operators.timeline import build_timeline, usable_readings, with_calendar
+from leafline.operators.timeline import usable_readings, with_calendar
 from leafline.sources.pruning import on_dates_of
 from leafline.sources.scratch import materialize
 from leafline.sources.timeline_store import updatable_timeline
 
-_CHANGE_COLUMNS = (*PASS_KEY, "change", "old_vhi", "vhi")
+# The totals behind a pass's mean, which later loads add to: their type, what a single reading
+# contributes, and how contributions combine.
+_TOTALS = {
+    "vhi_sum": ("double", "vhi_mean", F.sum),
+    "n_values": ("bigint", "bigint(vhi_mean is not null)", F.sum),
+    "n_rows": ("bigint", "1L", F.sum),
+    "updated_at": ("timestamp_ntz", "published_at", F.max),
+}
 
 
-def _totals(observations: DataFrame) -> DataFrame:
-    """The timeline with the sum and count behind each mean, which later loads add to."""
-    return build_timeline(
-        observations, F.sum("vhi_mean").alias("vhi_sum"), F.count("vhi_mean").alias("n_values")
-    )
+def _contributions(observations: DataFrame) -> DataFrame:
+    shares = (f"{share} as {name}" for name, (_, share, _) in _TOTALS.items())
+    return usable_readings(observations).selectExpr(*PASS_KEY, *shares)
+
+
+def _add_up(contributions: DataFrame, *extras: str) -> DataFrame:
+    totals = (combine(name).alias(name) for name, (_, _, combine) in _TOTALS.items())
+    passes = contributions.groupBy(*PASS_KEY).agg(*totals, *map(F.expr, extras))
+    return with_calendar(passes).withColumn("vhi", F.try_divide("vhi_sum", "n_values"))
 
 
 class IncrementalTimeline:
@@ -29,33 +40,33 @@ class IncrementalTimeline:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = updatable_timeline(
-            spark, path, "vhi_sum double", "n_values bigint", "change string", "old_vhi double"
-        )
+        totals = (f"{name} {kind}" for name, (kind, _, _) in _TOTALS.items())
+        self.table = updatable_timeline(spark, path, *totals, "old_vhi double")
 
     def create(self, observations: DataFrame) -> None:
         """Store the timeline of ``observations`` as load 0."""
-        rows = _totals(observations).selectExpr("*", "'insert' as change", "double(null) as old_vhi")
-        self.table.store(rows, batch=0)
+        self.table.store(_add_up(_contributions(observations), "double(null) as old_vhi"), batch=0)
 
     def merge_load(self, observations: DataFrame, load_no: int) -> DataFrame:
         """Add newly published rows, however old their passes, and return the changed passes."""
-        added = materialize(_totals(observations))
-        merged = self._beside_stored(added, load_no, on_dates_of(added)).withColumns(
-            {
-                "vhi_sum": F.expr("nvl(vhi_sum, 0) + nvl(old_sum, 0)"),
-                "n_values": F.expr("n_values + nvl(old_n, 0)"),
-                "change": F.expr("if(old_n is null, 'insert', 'update')"),
-            }
+        added = _contributions(observations).withColumn("is_new", F.lit(True))
+        stored = self.table.read(before=load_no, where=on_dates_of(with_calendar(added)))
+        stored = stored.selectExpr(*PASS_KEY, *_TOTALS, "false as is_new", "vhi")
+        passes = _add_up(
+            added.unionByName(stored, allowMissingColumns=True),
+            "bool_or(is_new) as is_touched",
+            "if(every(is_new), 'insert', 'update') as change",
+            "max(vhi) as old_vhi",
         )
-        self.table.upsert(merged.withColumn("vhi", F.try_divide("vhi_sum", "n_values")), load_no)
-        return self.table.changes(load_no).select(*_CHANGE_COLUMNS)
+        return self._apply(passes.where("is_touched"), load_no)
 
-    def apply_downloads(self, observations: DataFrame, fetches: DataFrame, load_no: int) -> DataFrame:
+    def apply_downloads(
+        self, observations: DataFrame, fetches: DataFrame, load_no: int
+    ) -> DataFrame:
         """Replace files by their newest download and return the changed passes.
 
         ``observations`` are the rows that the table reflects so far; for the next call those are
-        ``replace_files(observations, newest_versions(fetches))``. The touched passes are averaged
+        ``replace_files(observations, newest_versions(fetches))``. The touched passes are added up
         afresh, since a NaN cannot be subtracted from a sum again.
         """
         versions = materialize(newest_versions(fetches))
@@ -65,18 +76,14 @@ class IncrementalTimeline:
         touched = materialize(with_calendar(moved.select(*PASS_KEY).distinct()))
         on_touched_dates = on_dates_of(touched)
 
-        afterwards = _totals(replace_files(observations, versions)).where(on_touched_dates)
-        passes = join_on(touched, afterwards.drop("date", "day_of_year"), PASS_KEY, "left")
-        change = (
-            "case when n_values is null then 'delete' when old_n is null then 'insert'"
-            " else 'update' end as change"
-        )
-        changes = self._beside_stored(passes, load_no, on_touched_dates).selectExpr("*", change)
-        self.table.upsert(changes, load_no, deleted=F.col("change") == "delete")
-        return self.table.changes(load_no).select(*_CHANGE_COLUMNS)
+        before = self.table.read(before=load_no, where=on_touched_dates)
+        before = before.selectExpr(*PASS_KEY, "vhi as old_vhi", "n_rows as old_rows")
+        after = _add_up(_contributions(replace_files(observations, versions)))
+        after = after.where(on_touched_dates).select(*PASS_KEY, *_TOTALS, "vhi")
+        passes = join_on(join_on(touched, before, PASS_KEY, "left"), after, PASS_KEY, "left")
+        change = F.when(F.isnull("n_rows"), "delete").when(F.isnull("old_rows"), "insert")
+        return self._apply(passes.withColumn("change", change.otherwise("update")), load_no)
 
-    def _beside_stored(self, passes: DataFrame, load_no: int, on_their_dates: Column) -> DataFrame:
-        stored = self.table.read(before=load_no, where=on_their_dates).selectExpr(
-            *PASS_KEY, "vhi as old_vhi", "vhi_sum as old_sum", "n_values as old_n"
-        )
-        return join_on(passes, stored, PASS_KEY, "left")
+    def _apply(self, changes: DataFrame, load_no: int) -> DataFrame:
+        self.table.apply(changes, load_no)
+        return self.table.changes(load_no).select(*PASS_KEY, "change", "old_vhi", "vhi")

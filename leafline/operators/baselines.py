@@ -65,9 +65,21 @@ def days_against_history(timeline: DataFrame, year: int) -> DataFrame:
 def weeks_against_history(
     timeline: DataFrame, year: int, bands: Sequence[Band] = ALL_BANDS
 ) -> DataFrame:
-    """Each week of ``year`` with the percentiles of its week number, null without history."""
-    baseline = weekly_baseline(timeline, year, bands).drop("n_values")
-    return join_on(report_weeks(timeline, year), baseline, WEEK_KEY, "left")
+    """Each week of ``year`` with the percentiles of its week number, null without history.
+
+    The year's mean and the earlier years' percentiles come from one aggregation, without a join.
+    """
+    passes = with_week_of_year(timeline.where(before_year(year + 1)))
+    weeks = exact_percentiles(
+        passes,
+        WEEK_KEY,
+        F.when(before_year(year), F.col("vhi")),
+        band_edges(bands),
+        count_passes(passes),
+        vhi=F.avg(F.when(in_year(year), nan_to_null("vhi"))),
+        is_reported=F.bool_or(in_year(year)),
+    )
+    return weeks.where("is_reported").drop("is_reported", "n_values")
 
 
 def bands_as_rows(rows: DataFrame, bands: Sequence[Band]) -> DataFrame:

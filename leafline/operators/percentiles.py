@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.health import nan_to_null
+from leafline.operators.joins import join_on
 from leafline.operators.ordering import with_positions
 
 # The most values of one group that are sorted inside one task.
@@ -15,30 +16,35 @@ MAX_VALUES_IN_TASK = 2_000_000
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
-    value: str,
+    value: Column | str,
     percents: Sequence[int],
     largest_group: int | None = None,
     weight: str | None = None,
+    **extras: Column,
 ) -> DataFrame:
-    """One row per group with ``n_values`` and a column ``p<percent>`` per percent.
+    """One row per group with the ``extras``, ``n_values`` and a column ``p<percent>`` per percent.
+
+    Null and NaN values are skipped; a group without other values has null percentiles. With
+    ``weight``, a row stands for as many equal values as that column says. ``extras`` are further
+    aggregates of the same groups.
 
-    Null and NaN values are skipped; a group without other values has null percentiles.
     ``largest_group`` is an upper bound on the rows of a group, if the caller has one. Groups known
     to be small are each sorted in one task. Otherwise the values are ranked across the cluster.
-    With ``weight``, a row stands for as many equal values as that column says.
     """
-    copies = F.col(weight) if weight else F.lit(1)
-    values = rows.select(*keys, nan_to_null(value).alias("_value"), copies.alias("_copies"))
+    values = rows.withColumn("_value", nan_to_null(value))
+    aggregates = [aggregate.alias(name) for name, aggregate in extras.items()]
     if not weight and largest_group is not None and largest_group <= MAX_VALUES_IN_TASK:
-        brackets = _brackets_by_sorting(values, keys, percents)
+        brackets = _brackets_by_sorting(values, keys, percents, aggregates)
     else:
-        brackets = _brackets_by_ranking(values, keys, percents)
+        brackets = _brackets_by_ranking(values, keys, percents, weight)
+        if aggregates:
+            brackets = join_on(brackets, values.groupBy(*keys).agg(*aggregates), keys)
     interpolated = (
         f"if(low{p} = high{p}, low{p},"
         f" low{p} + (high{p} - low{p}) * ((n_values - 1) * {p} % 100) / 100) as p{p}"
         for p in percents
     )
-    return brackets.selectExpr(*keys, "n_values", *interpolated)
+    return brackets.selectExpr(*keys, *extras, "n_values", *interpolated)
 
 
 def _bracket_positions(count: str, percents: Sequence[int]) -> dict[str, str]:
@@ -51,26 +57,26 @@ def _bracket_positions(count: str, percents: Sequence[int]) -> dict[str, str]:
 
 
 def _brackets_by_sorting(
-    values: DataFrame, keys: Sequence[str], percents: Sequence[int]
+    values: DataFrame, keys: Sequence[str], percents: Sequence[int], extras: Sequence[Column]
 ) -> DataFrame:
     # Collecting values shrinks nothing before the shuffle, so the plain rows are shuffled.
     groups = (
         values.repartition(*keys)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+        .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"), *extras)
         .withColumn("n_values", F.size("_sorted").cast("bigint"))
     )
     picks = (
         f"get(_sorted, int({position})) as {name}"
         for name, position in _bracket_positions("n_values", percents).items()
     )
-    return groups.selectExpr(*keys, "n_values", *picks)
+    return groups.selectExpr("*", *picks)
 
 
 def _brackets_by_ranking(
-    values: DataFrame, keys: Sequence[str], percents: Sequence[int]
+    values: DataFrame, keys: Sequence[str], percents: Sequence[int], weight: str | None
 ) -> DataFrame:
-    copies = F.expr("sum(if(_value is null, 0, _copies))")
+    copies = F.expr(f"sum(if(_value is null, 0, {weight or 1}))")
     distinct = values.groupBy(*keys, "_value").agg(copies.alias("_copies"))
     ranked = with_positions(distinct, keys, ["_value"], weight="_copies")
     picks = (

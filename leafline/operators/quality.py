@@ -111,7 +111,6 @@ def repeated_files(observations: DataFrame) -> DataFrame:
 
 def monthly_publication_lag(observations: DataFrame, late_hours: float = 72) -> DataFrame:
     """Hours from pass to publication per collection and month, with exact percentiles."""
-    month = ["collection", "month_start"]
     lags = materialize(
         routed_readings(observations)
         .where(F.isnotnull("obs_time"))
@@ -123,15 +122,18 @@ def monthly_publication_lag(observations: DataFrame, late_hours: float = 72) ->
         .agg(F.count("*").alias("n"))
     )
     hours = F.col("hours")
-    counts = lags.groupBy(*month).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(hours < 0, F.col("n")).otherwise(0)).alias("n_negative"),
-        F.sum(F.when(hours > late_hours, F.col("n")).otherwise(0)).alias("n_late"),
-    )
-    spread = exact_percentiles(lags.where(hours >= 0), month, "hours", [50, 95, 100], weight="n")
-    return counts.join(spread, month, "left").selectExpr(
-        *counts.columns, "p50 as median_hours", "p95 as p95_hours", "p100 as max_hours"
+    months = exact_percentiles(
+        lags,
+        ["collection", "month_start"],
+        F.when(hours >= 0, hours),
+        [50, 95, 100],
+        weight="n",
+        n_rows=F.sum("n"),
+        n_negative=F.sum(F.when(hours < 0, F.col("n")).otherwise(0)),
+        n_late=F.sum(F.when(hours > late_hours, F.col("n")).otherwise(0)),
     )
+    names = {"p50": "median_hours", "p95": "p95_hours", "p100": "max_hours"}
+    return months.drop("n_values").withColumnsRenamed(names)
 
 
 def sweep_availability(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from leafline.functions.health import is_present, is_usable, settled
 from leafline.functions.windows import up_to_current
 from leafline.operators.joins import join_on
-from leafline.sources.inputs import READING_COLUMNS
 
 _DOWNLOAD = ("fetched_at", "fetch_id")
 
@@ -19,11 +18,11 @@ def newest_versions(fetches: DataFrame) -> DataFrame:
 
 
 def replace_files(observations: DataFrame, versions: DataFrame) -> DataFrame:
-    """The readings after each file in ``versions`` has taken the place of its namesake."""
-    columns = ["file_name", *READING_COLUMNS]
+    """The observations after each file in ``versions`` has taken the place of its namesake."""
     names = versions.select("file_name").distinct()
     untouched = join_on(observations, names, ["file_name"], "left_anti")
-    return untouched.select(*columns).unionByName(versions.select(*columns))
+    downloaded = versions.withColumnRenamed("fetched_at", "published_at")
+    return untouched.unionByName(downloaded.select(*observations.columns))
 
 
 def value_history(fetches: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 10_000
+CHUNK_ROWS = 250_000
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ change and not as much as the table. A finished batch is never written again, an
 half-way is invisible until it is, because its folder lacks Spark's success marker.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -16,6 +17,8 @@ from leafline.operators.joins import equal_keys, join_on
 from leafline.sources.filesystem import finished_subfolders, is_finished
 from leafline.sources.tables import replace_table
 
+log = logging.getLogger(__name__)
+
 
 class AppendTable:
     """A table whose batches add rows. ``cluster_by`` sorts files so that scans can skip them."""
@@ -55,8 +58,7 @@ class AppendTable:
     def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
         folder = f"{self.path}/{kind}/batch={batch}"
         if is_finished(self.spark, folder):
-            # Nothing is stored, but a stream commits its state only once it has computed the rows.
-            rows.write.format("noop").mode("append").save()
+            log.warning("Batch %d of %s is finished already and stays as it is", batch, self.path)
             return
         last = self.last_batch()
         if last is not None and (batch < last or (batch == last and kind == "changes")):
@@ -77,7 +79,7 @@ class AppendTable:
         return full, [number for number in finished("changes") if not full or number > full[0]]
 
     def _scan(self, full: list[int], changes: list[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("is_deleted", "boolean").add("batch", "long")
+        schema = StructType([*self.schema, *StructType.fromDDL("change string, batch bigint")])
         scans = [
             self.spark.read.schema(schema)
             .option("basePath", f"{self.path}/{kind}")
@@ -86,8 +88,8 @@ class AppendTable:
             if numbers
         ]
         if not scans:
-            nulls = (f"cast(null as {field.dataType.simpleString()}) {field.name}" for field in schema)
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         return reduce(DataFrame.unionByName, scans)
 
 
@@ -105,18 +107,20 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema, cluster_by)
         self.key = list(key)
 
-    def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | Column | None = None) -> None:
-        """Replace the stored rows of every key in ``rows``.
+    def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key in ``rows``, and delete the other ``deleted`` keys."""
+        changes = rows.selectExpr(*self.columns, "'update' as change")
+        if deleted is not None:
+            gone = deleted.selectExpr(*self.key, "'delete' as change")
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self.apply(changes, batch)
+
+    def apply(self, changes: DataFrame, batch: int) -> None:
+        """Store rows whose ``change`` is 'insert', 'update' or 'delete'.
 
-        ``deleted`` is either a frame of further keys, which go unless ``rows`` brings them back,
-        or a condition that marks those of ``rows`` that stand for a deletion.
+        An insert is a promise that the key is new, which spares reads from looking for older rows.
         """
-        marker = deleted if isinstance(deleted, Column) else F.lit(False)
-        changes = rows.select(*self.columns, marker.alias("is_deleted"))
-        if isinstance(deleted, DataFrame):
-            gone = deleted.select(*self.key, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._write(changes, "changes", batch)
+        self._write(changes.select(*self.columns, "change"), "changes", batch)
 
     def read(
         self, before: int | None = None, where: Column | None = None, among: DataFrame | None = None
@@ -132,14 +136,15 @@ class KeyedTable(AppendTable):
             return rows if among is None else join_on(rows, among, among.columns, "left_semi")
 
         full, changes = self._batches(before)
-        rows = scan(full, changes).where("is_deleted is not true")
+        rows = scan(full, changes).where("change is distinct from 'delete'")
         later = changes if full else changes[1:]
         if later:
-            newest = scan([], later).groupBy(*self.key).agg(F.max("batch").alias("batch"))
+            replacing = scan([], later).where("change != 'insert'")
+            newest = replacing.groupBy(*self.key).agg(F.max("batch").alias("batch"))
             superseded = equal_keys("old", "new", self.key) & F.expr("old.batch < new.batch")
             rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
         return rows.select(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
-        """What one batch wrote, with deletions marked by ``is_deleted``."""
+        """What one batch wrote, each row with its ``change``."""
         return self._scan([], [batch]).drop("batch")

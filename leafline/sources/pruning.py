@@ -3,20 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_RANGES = 64
+MAX_DATES = 50_000
+MAX_RANGES = 32
 
 
-def on_dates_of(rows: DataFrame, column: str = "date") -> Column:
-    """A condition that holds for all dates in ``rows`` and that Parquet scans can push down.
+def on_dates_of(rows: DataFrame) -> Column:
+    """A condition that holds for every ``date`` in ``rows`` and that Parquet scans can push down.
 
-    It is one range per calendar year, so that a late or misdated row does not drag in all the
-    years in between. If the rows span too many years for that, the condition is always true.
+    The dates are covered by a few ranges that leave out the widest gaps, so a late file does not
+    drag in everything since its pass. Beyond ``MAX_DATES`` dates the condition is always true.
     """
-    spans = rows.groupBy(F.year(column)).agg(F.min(column), F.max(column)).take(MAX_RANGES + 1)
-    if len(spans) > MAX_RANGES:
+    found = [day for (day,) in rows.select(F.unix_date("date")).distinct().take(MAX_DATES + 1)]
+    if len(found) > MAX_DATES:
         return F.lit(True)
+    days = sorted(day for day in found if day is not None)
+    gaps = [(later - day, day, later) for day, later in zip(days, days[1:]) if later - day > 1]
+    widest = sorted(gaps, reverse=True)[: MAX_RANGES - 1]
+    ends = sorted([*days[:1], *days[-1:], *(day for gap in widest for day in gap[1:])])
     conditions = [
-        f"{column} is null" if first is None else f"{column} between date'{first}' and date'{last}'"
-        for _, first, last in spans
+        f"date between date_from_unix_date({first}) and date_from_unix_date({last})"
+        for first, last in zip(ends[::2], ends[1::2])
     ]
+    if None in found:
+        conditions.append("date is null")
     return F.expr(" or ".join(conditions) or "false")

@@ -1,12 +1,12 @@
 """Alerts that open at severe stress and close only once a region is back to normal."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from leafline.domain import PASS_KEY, SERIES_KEY, SEVERE_BELOW, STRESSED_BELOW
 from leafline.functions.health import is_present, settled
-from leafline.functions.windows import along_series, before_current, up_to_current
+from leafline.functions.windows import before_current, up_to_current
 from leafline.operators.timeline import usable_readings
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.scratch import cached
@@ -71,12 +71,15 @@ class StressAlerts(StreamJob):
         return self.alerts.read()
 
 
+def _in_arrival_order() -> WindowSpec:
+    return Window.partitionBy(*SERIES_KEY).orderBy("published_at", "obs_time")
+
+
 def _fresh_readings(rows: DataFrame) -> DataFrame:
     """The readings that were their series' newest pass when they were published.
 
     Only a pass's first publication can be, so the window sees at most one row per pass.
     """
-    in_arrival_order = Window.partitionBy(*SERIES_KEY).orderBy("published_at", "obs_time")
     return (
         rows.groupBy(*PASS_KEY, "published_at")
         .agg(F.sum("vhi_sum").alias("vhi_sum"), F.sum("n_values").alias("n_values"))
@@ -85,7 +88,7 @@ def _fresh_readings(rows: DataFrame) -> DataFrame:
             F.min("published_at").alias("published_at"),
             *(F.min_by(name, "published_at").alias(name) for name in ("vhi_sum", "n_values")),
         )
-        .withColumn("newest_before", F.max("obs_time").over(before_current(in_arrival_order)))
+        .withColumn("newest_before", F.max("obs_time").over(before_current(_in_arrival_order())))
         .where("newest_before is null or obs_time > newest_before")
         .select(*_READING, settled(F.col("vhi_sum") / F.col("n_values")).alias("vhi"))
     )
@@ -94,16 +97,16 @@ def _fresh_readings(rows: DataFrame) -> DataFrame:
 def _with_alert(readings: DataFrame) -> DataFrame:
     """Add ``opened_at`` to the readings of an alert, the closing one included.
 
-    Every normal reading ends a stretch, and a stretch's alert opens at its first severe reading.
+    An alert is open if the last reading that was either severe or normal was severe.
     """
-    stretch = F.count_if("is_normal").over(before_current(along_series("obs_time")))
-    so_far = up_to_current(along_series("obs_time", keys=[*SERIES_KEY, "stretch"]))
-    severe_at = F.when(F.col("vhi") < SEVERE_BELOW, F.col("obs_time"))
-    return (
-        readings.withColumn("is_normal", F.col("vhi") >= STRESSED_BELOW)
-        .withColumn("stretch", stretch)
-        .withColumn("opened_at", F.min(severe_at).over(so_far))
-    )
+    is_severe, is_normal = F.col("vhi") < SEVERE_BELOW, F.col("vhi") >= STRESSED_BELOW
+    verdict = F.when(is_severe | is_normal, is_severe)
+    was_open = F.last(verdict, ignorenulls=True).over(before_current(_in_arrival_order()))
+    opens_at = F.when(is_severe & ~F.col("was_open"), F.col("obs_time"))
+    last_opened_at = F.max(opens_at).over(up_to_current(_in_arrival_order()))
+    return readings.withColumns(
+        {"is_normal": is_normal, "was_open": F.coalesce(was_open, F.lit(False))}
+    ).withColumn("opened_at", F.when(is_severe | F.col("was_open"), last_opened_at))
 
 
 def _tails(readings: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""Streams on the way into the mirror: the download queue, current files and distinct readings.
-
-Their memory is the stored table itself. A streaming ``dropDuplicates`` would keep a second copy
-of it as state, and would send all copies of a row to one task without combining them first.
-"""
+"""Streams on the way into the mirror: the download queue, current files and distinct readings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +88,11 @@ class CurrentFiles(StreamJob):
 
 
 class DistinctReadings(StreamJob):
-    """Appends to ``readings`` each reading once, however far apart its copies arrive."""
+    """Appends to ``readings`` each reading once, however far apart its copies arrive.
+
+    A streaming ``dropDuplicates`` would keep a second copy of the table as state, and would send
+    all copies of a row to one task without combining them first.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -109,7 +109,13 @@ class DistinctReadings(StreamJob):
     def append_new(self, readings: DataFrame, batch: int) -> None:
         """Append the readings of one batch that the table lacks."""
         stored = self.readings.read(before=batch).where(on_dates_of(readings))
-        unseen = join_on(readings.distinct(), stored, READING_COLUMNS, "left_anti")
+        unseen = (
+            readings.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .groupBy(*readings.columns)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+        )
         self.readings.append(unseen, batch)
 
     def result(self) -> DataFrame:

@@ -1,4 +1,8 @@
-"""What all streaming jobs share: checkpoints, state store settings and ways to run."""
+"""What all streaming jobs share: checkpoints and ways to run.
+
+Files may come years late, so most jobs can have no watermark. Their memory is therefore the stored
+table, which each batch reads only where it has to, and not a state store that would grow for ever.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -9,15 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from leafline.sources.inputs import SCHEMAS
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# Most of these jobs accept rows however late they come, so their state must live on disk.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -50,7 +46,7 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         arrivals = reader.parquet(landing, recursiveFileLookup=True)
-        with _state_defaults(self.spark):
+        with _partitions_for_state(self.spark):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.output}/checkpoints/{name}"
@@ -70,16 +66,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    # State partitions are fixed for a query's life and are not coalesced, so they follow the cores.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    wanted = {**_STATE_SETTINGS, **partitions}
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, let queries that start now use one partition per core.
+
+    The partitions of a query's state are fixed for its life, and are never coalesced.
+    """
+    is_unset = spark.conf.get(_PARTITIONS, None) is None
+    if is_unset:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        if is_unset:
+            spark.conf.unset(_PARTITIONS)

@@ -9,7 +9,7 @@ from leafline.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_betwe
 from leafline.functions.health import is_usable
 from leafline.operators.timeline import routed_readings
 from leafline.sources.batched_tables import KeyedTable
-from leafline.sources.scratch import cached
+from leafline.sources.pruning import on_dates_of
 from leafline.streaming.job import StreamJob
 
 
@@ -53,10 +53,18 @@ class AvailabilityWindows(StreamJob):
         )
         others = rows.where(F.isnotnull("reason")).writeStream.format("parquet")
         return {
-            "windows": windows.writeStream.outputMode("update").foreachBatch(self.windows.upsert),
+            "windows": windows.writeStream.outputMode("update").foreachBatch(self.store),
             "not_on_time": others.option("path", f"{self.output}/not_on_time"),
         }
 
+    def store(self, windows: DataFrame, batch: int) -> None:
+        """Store the windows that one batch changed."""
+        if self.windows.last_batch() == batch:
+            # Stored before a stop. Spark commits the state only once the rows are computed again.
+            windows.write.format("noop").mode("append").save()
+        else:
+            self.windows.upsert(windows, batch)
+
     def result(self) -> DataFrame:
         return self.windows.read()
 
@@ -64,24 +72,31 @@ class AvailabilityWindows(StreamJob):
 class MissingCounterparts(StreamJob):
     """Keeps ``findings``: passes that one collection delivered late or has not delivered yet.
 
-    Both collections feed one aggregation of first arrivals. Unlike a join of two streams, that
-    keeps one small row per pass whatever the repeats, and can report a pass before giving up on it.
+    Both collections feed one table of ``first_arrivals``. Unlike a join of two streams, that keeps
+    one small row per pass whatever the repeats, and can report a pass without giving up on it.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_hours_apart: float = 24):
         super().__init__(spark, output)
         self.max_hours_apart = max_hours_apart
+        self.key = ["region", "obs_time"]
         schema = (
             "region bigint, obs_time timestamp_ntz, forest_at timestamp_ntz,"
             " vegetation_at timestamp_ntz, status string"
         )
-        self.findings = KeyedTable(spark, f"{output}/findings", schema, key=["region", "obs_time"])
+        self.findings = KeyedTable(spark, f"{output}/findings", schema, self.key)
+        self.first_arrivals = KeyedTable(
+            spark, f"{output}/first_arrivals", f"{schema}, date date", self.key, cluster_by=["date"]
+        )
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        first_arrivals = (
-            F.expr(f"min(if(collection = '{name}', published_at, null)) as {name}_at")
-            for name in COLLECTIONS
-        )
+        sides = (f"if(collection = '{name}', published_at, null) {name}_at" for name in COLLECTIONS)
+        rows = routed_readings(arrivals).dropna(subset=self.key)
+        rows = rows.selectExpr(*self.key, "date(obs_time) as date", *sides, "true as is_new")
+        return {"findings": rows.writeStream.foreachBatch(self.match)}
+
+    def match(self, rows: DataFrame, batch: int) -> None:
+        """Match one batch with the earlier arrivals, and add, revise or delete findings."""
         hours = micros_between("forest_at", "vegetation_at") / MICROS_PER_HOUR
         status = (
             F.when(F.isnull("forest_at"), "forest_missing")
@@ -89,21 +104,21 @@ class MissingCounterparts(StreamJob):
             .when(hours < -self.max_hours_apart, "forest_late")
             .when(hours > self.max_hours_apart, "vegetation_late")
         )
+        stored = self.first_arrivals.read(before=batch, where=on_dates_of(rows))
         passes = (
-            routed_readings(arrivals)
-            .dropna(subset=self.findings.key)
-            .groupBy(*self.findings.key)
-            .agg(*first_arrivals)
-            .withColumn("status", status)
+            rows.unionByName(stored.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+            .groupBy(*self.key, "date")
+            .agg(
+                *(F.min(f"{name}_at").alias(f"{name}_at") for name in COLLECTIONS),
+                F.bool_or("is_new").alias("is_touched"),
+                F.expr("if(every(is_new), 'insert', 'update') as change"),
+            )
         )
-        return {"findings": passes.writeStream.outputMode("update").foreachBatch(self.revise)}
-
-    def revise(self, passes: DataFrame, batch: int) -> None:
-        """Store the findings among the changed passes and withdraw those that are settled."""
-        with cached(passes):
-            settled = passes.where(F.isnull("status")).select(*self.findings.key)
-            withdrawn = self.findings.read(before=batch, among=settled)
-            self.findings.upsert(passes.where(F.isnotnull("status")), batch, deleted=withdrawn)
+        self.first_arrivals.apply(passes.where("is_touched").withColumn("status", status), batch)
+
+        changed = self.first_arrivals.changes(batch).where("status is not null or change = 'update'")
+        change = F.expr("if(status is null, 'delete', change)")
+        self.findings.apply(changed.withColumn("change", change), batch)
 
     def result(self) -> DataFrame:
         return self.findings.read()

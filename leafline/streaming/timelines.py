@@ -1,8 +1,4 @@
-"""The live timeline, and the weekly views that follow it.
-
-The mean per pass is a streaming aggregation without a watermark, since files may come years late.
-Each batch hands over only the passes that it changed.
-"""
+"""The live timeline, and the weekly views that follow it."""
 
 from abc import abstractmethod
 
@@ -12,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leafline.domain import SERIES_KEY
 from leafline.functions.dates import in_season_of, in_year, monday_of
+from leafline.jobs.timeline_updates import IncrementalTimeline
 from leafline.operators.baselines import OUTER_BAND, WEEK_KEY, weekly_baseline, with_week_of_year
 from leafline.operators.segments import season_pieces
-from leafline.operators.timeline import build_timeline, weekly_means
+from leafline.operators.timeline import weekly_means
 from leafline.sources.batched_tables import KeyedTable
+from leafline.sources.pruning import on_dates_of
 from leafline.sources.tables import replace_table
-from leafline.sources.timeline_store import updatable_timeline
 from leafline.streaming.job import StreamJob
 
 _BAND_TOLERANCE = 1e-6
@@ -28,18 +25,17 @@ class LiveTimeline(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.timeline = updatable_timeline(
-            spark, f"{output}/timeline", "n_rows bigint", "updated_at timestamp_ntz"
-        )
+        self.timeline = IncrementalTimeline(spark, f"{output}/timeline")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        passes = build_timeline(
-            arrivals, F.count("*").alias("n_rows"), F.max("published_at").alias("updated_at")
-        )
-        return {"timeline": passes.writeStream.outputMode("update").foreachBatch(self.timeline.upsert)}
+        return {"timeline": arrivals.writeStream.foreachBatch(self.merge)}
+
+    def merge(self, observations: DataFrame, batch: int) -> None:
+        """Add one batch. Load 0 is left for ``timeline.create``, which can seed the table."""
+        self.timeline.merge_load(observations, load_no=batch + 1)
 
     def result(self) -> DataFrame:
-        return self.timeline.read().select(
+        return self.timeline.table.read().select(
             *SERIES_KEY, "obs_time", "date", "day_of_year", "n_rows", "vhi", "updated_at"
         )
 
@@ -51,17 +47,15 @@ class _TimelineView(StreamJob):
         super().__init__(spark, output)
         self.year = year
         self.on_dates = on_dates
-        self.passes = updatable_timeline(spark, f"{output}/passes", "week_start date")
+        self.passes = IncrementalTimeline(spark, f"{output}/passes")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         dated = arrivals.withColumn("date", F.col("obs_time").cast("date"))
-        passes = build_timeline(dated.where(self.on_dates & F.isnotnull("region_nr")))
-        passes = passes.withColumn("week_start", monday_of("date"))
-        return {"passes": passes.writeStream.outputMode("update").foreachBatch(self._apply)}
+        relevant = dated.where(self.on_dates & F.isnotnull("region_nr"))
+        return {"passes": relevant.writeStream.foreachBatch(self._apply)}
 
-    def _apply(self, changed: DataFrame, batch: int) -> None:
-        self.passes.upsert(changed, batch)
-        self.revise(self.passes.changes(batch), batch)
+    def _apply(self, observations: DataFrame, batch: int) -> None:
+        self.revise(self.passes.merge_load(observations, batch), batch)
 
     @abstractmethod
     def revise(self, changed: DataFrame, batch: int) -> None:
@@ -85,8 +79,12 @@ class LiveWeeks(_TimelineView):
         replace_table(baseline, f"{self.output}/baseline")
 
     def revise(self, changed: DataFrame, batch: int) -> None:
-        touched = changed.select(*self.weeks.key).distinct()
-        weeks = with_week_of_year(weekly_means(self.passes.read(among=touched)), "week_start")
+        week_start = monday_of(F.col("obs_time").cast("date")).alias("week_start")
+        touched = changed.select(*SERIES_KEY, week_start).distinct()
+        mondays = changed.select(week_start).distinct()
+        days = mondays.selectExpr("explode(transform(sequence(0, 6), n -> week_start + n)) as date")
+        weeks = weekly_means(self.passes.table.read(where=on_dates_of(days)))
+        weeks = with_week_of_year(weeks.join(touched, self.weeks.key, "left_semi"), "week_start")
         side = (
             f"case when p10 - vhi > {_BAND_TOLERANCE} then 'below'"
             f" when vhi - p90 > {_BAND_TOLERANCE} then 'above'"
@@ -114,7 +112,7 @@ class LiveSeasonLines(_TimelineView):
 
     def revise(self, changed: DataFrame, batch: int) -> None:
         touched = changed.select(*SERIES_KEY).distinct()
-        pieces = season_pieces(self.passes.read(among=touched), self.year)
+        pieces = season_pieces(self.passes.table.read(among=touched), self.year)
         self.pieces.upsert(pieces, batch, deleted=touched)
 
     def result(self) -> DataFrame:

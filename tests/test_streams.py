@@ -101,7 +101,6 @@ def test_a_repeated_replay_doubles_nothing_and_serves_the_report(spark, odd_dir,
     first = rows_of(stream_timeline(spark, odd_dir, str(tmp_path)))
     assert rows_of(stream_timeline(spark, odd_dir, str(tmp_path))) == first
     assert_same_frame(read_timeline(spark, f"{tmp_path}/timeline"), load_timeline(spark, odd_dir))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_late_data_withdraw_pieces(spark, tmp_path):

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.domain import COLLECTIONS, FOREST
 from leafline.jobs.refresh import publish_timeline, run_refresh
 from leafline.jobs.report import run_report
+from leafline.jobs.sync import plan_sync
+from leafline.operators.catalog import parse_pages
 from leafline.operators.tiles import labelled_tiles, tiles_from_layout
 from leafline.plans.registry import named_queries
 from leafline.session import build_session
-from leafline.sources.inputs import SCHEMAS
+from leafline.sources.inputs import read_declared
 from leafline.sources.layouts import read_layout_files
-from leafline.sources.mirror import read_mirror
+from leafline.sources.mirror import list_mirror, read_mirror
+from leafline.sources.scratch import materialize
 from leafline.sources.tables import replace_table
 from leafline.streaming.alerts import StressAlerts
 from leafline.streaming.files import CurrentFiles, DistinctReadings
@@ -37,6 +40,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run_refresh(spark, options.data, options.output)
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
+    pages = materialize(parse_pages(read_declared(spark, options.pages, "catalog_pages")))
+    plan_sync(pages, list_mirror(spark, options.mirror), options.output)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_timeline(read_mirror(spark, options.mirror), options.output)
 
@@ -53,7 +61,7 @@ def _chosen_tiles(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     if options.layout:
         return tiles_from_layout(read_layout_files(spark, options.layout))
     if options.tiles:
-        return labelled_tiles(spark.read.schema(SCHEMAS["region_tiles"]).parquet(options.tiles))
+        return labelled_tiles(read_declared(spark, options.tiles, "region_tiles"))
     return None
 
 
@@ -89,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "plan the sync, rebuild the timeline and export it")
     refresh.add_argument("--data", required=True, help="folder of the input tables")
 
+    sync = command("sync", _sync, "write the list of files that a mirror has to fetch")
+    sync.add_argument("--pages", required=True, help="Parquet table of landed catalog pages")
+    sync.add_argument("--mirror", required=True, help="the mirror's root folder")
+
     build = command("build", _build, "rebuild and export the timeline from a mirror's files")
     build.add_argument("--mirror", required=True, help="folder with one subfolder per collection")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leafline.domain import SEASON_FIRST_WEEK, SEASON_LAST_WEEK
 
+EPOCH = dt.date(1970, 1, 1)
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -22,7 +23,7 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970 of a zone-free time."""
-    return micros_between(utc_time(dt.date(1970, 1, 1)), time)
+    return micros_between(utc_time(EPOCH), time)
 
 
 def before_year(year: int, column: str = "date") -> Column:

@@ -62,7 +62,8 @@ def find_breaks(
     levels = {}
     for name, (first, last, min_weeks) in _PERIODS.items():
         period = within_days("week_start", first, last)
-        levels[name] = F.when(F.count("*").over(period) >= min_weeks, F.avg("residual").over(period))
+        is_observed = F.count("*").over(period) >= min_weeks
+        levels[name] = F.when(is_observed, F.avg("residual").over(period))
 
     series = Window.partitionBy(*SERIES_KEY)
     noise = F.greatest(_MAD_TO_SD * F.median(F.abs("drop_vhi")).over(series), F.lit(_MIN_NOISE))

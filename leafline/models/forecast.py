@@ -71,7 +71,8 @@ def predict_ahead(
             "outcome": clipped(F.col("actual_vhi")) - F.col("target_normal"),
         }
     )
-    models = fit_on_other_folds(folds, _MODEL_KEY, "year", _FEATURES, "outcome", F.col("is_example"))
+    is_example = F.col("is_example")
+    models = fit_on_other_folds(folds, _MODEL_KEY, "year", _FEATURES, "outcome", is_example)
     # One model per collection, lead and year. Without one, the present anomaly persists.
     forecast = F.col("target_normal") + F.coalesce(linear_prediction(_FEATURES), "anomaly")
     return folds.join(F.broadcast(models), [*_MODEL_KEY, "year"], "left").select(

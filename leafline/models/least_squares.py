@@ -50,12 +50,14 @@ def fit_on_other_folds(
     names, pairs = [*features, target], _pairs(features)
     terms = {"n_values": "1", **{f"_s{i}": name for i, name in enumerate(names)}}
     terms |= {f"_s{i}_{j}": f"{names[i]} * {names[j]}" for i, j in pairs}
+    own_sums = (F.expr(f"sum(if(_is_example, {term}, 0)) {name}") for name, term in terms.items())
     group = f"partition by {', '.join(keys)}"
+    other_sums = (f"sum({name}) over ({group}) - {name} as {name}" for name in terms)
     moments = (
         rows.withColumn("_is_example", is_example)
         .groupBy(*keys, fold)
-        .agg(*(F.expr(f"sum(if(_is_example, {term}, 0)) as {name}") for name, term in terms.items()))
-        .selectExpr(*keys, fold, *(f"sum({name}) over ({group}) - {name} as {name}" for name in terms))
+        .agg(*own_sums)
+        .selectExpr(*keys, fold, *other_sums)
         .where("n_values > 0")
         .selectExpr(
             *keys,

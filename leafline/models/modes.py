@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.domain import FOREST
@@ -33,7 +33,7 @@ def leading_modes(
         .withColumn("anomaly", F.col("vhi") - F.avg("vhi").over(same_week))
         .groupBy("region")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(unix_date(week_start), anomaly))) as cells"),
+            F.expr("map_from_entries(collect_list((unix_date(week_start), anomaly))) as cells"),
             F.expr("sum(anomaly * anomaly) as squares"),
         )
     )
@@ -41,9 +41,11 @@ def leading_modes(
     if total is None or not total > _NEGLIGIBLE:
         return weekly.sparkSession.createDataFrame([], _SCHEMA)
 
-    days = sorted(day for (day,) in rows.select(F.explode(F.map_keys("cells"))).distinct().collect())
-    dense = f"transform(array({', '.join(map(str, days))}), day -> nvl(try_element_at(cells, day), 0))"
-    matrix = materialize(rows.selectExpr("region", f"{dense} as anomalies"))
+    mondays = rows.select(F.explode(F.map_keys("cells"))).distinct().collect()
+    zeros = ", ".join(f"{monday}, 0d" for (monday,) in sorted(mondays))
+    dense = f"map_zip_with(map({zeros}), cells, (monday, zero, anomaly) -> nvl(anomaly, zero))"
+    matrix = rows.selectExpr("region", f"map_values({dense}) as anomalies")
+    pairs = _singular_pairs(matrix, min(n_modes, len(mondays)), len(mondays) <= max_gram_weeks)
 
     modes = [
         F.struct(
@@ -51,12 +53,11 @@ def leading_modes(
             F.lit(float(value**2 / total)).alias("explained_share"),
             _dot("anomalies", pattern / value).alias("loading"),
         )
-        for number, (value, pattern) in enumerate(
-            _singular_pairs(matrix, min(n_modes, len(days)), len(days) <= max_gram_weeks), start=1
-        )
+        for number, (value, pattern) in enumerate(pairs, start=1)
         if value**2 > _NEGLIGIBLE * total
     ]
     loadings = matrix.select("region", F.inline(F.array(*modes)))
+    # A singular vector has no sign of its own; its largest entry is made positive.
     strongest = "max_by(loading, struct(round(abs(loading), 12), ~region))"
     signs = loadings.groupBy("mode").agg(F.expr(f"sign({strongest}) as sign"))
     return loadings.join(F.broadcast(signs), "mode").selectExpr(
@@ -75,7 +76,7 @@ def _singular_pairs(matrix: DataFrame, count: int, by_gram: bool) -> list[tuple[
     return list(zip(decomposition.s.toArray(), decomposition.V.toArray().T))
 
 
-def _dot(array: str, weights: np.ndarray):
+def _dot(array: str, weights: np.ndarray) -> Column:
     literal = ", ".join(f"{weight!r}d" for weight in weights.tolist())
     products = f"zip_with({array}, array({literal}), (cell, weight) -> cell * weight)"
     return F.expr(f"aggregate({products}, 0d, (total, product) -> total + product)")

@@ -6,7 +6,7 @@ week 1 of their own year. Percentiles are taken over single passes, never over w
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import PASS_KEY, SERIES_KEY
@@ -15,6 +15,7 @@ from leafline.functions.health import nan_to_null, settled
 from leafline.operators.joins import join_on
 from leafline.operators.percentiles import exact_percentiles
 from leafline.operators.timeline import count_passes, valid_values, weekly_means_of
+from leafline.sources.scratch import materialize
 
 Band = tuple[int, int]
 
@@ -39,10 +40,12 @@ def with_week_of_year(rows: DataFrame, date: str = "date") -> DataFrame:
     return rows.withColumn("week_of_year", F.weekofyear(date))
 
 
-def daily_baseline(timeline: DataFrame, year: int, bands: Sequence[Band] = OUTER_BAND) -> DataFrame:
-    """Percentiles per series and day of year over the years before ``year``."""
-    history = timeline.where(before_year(year))
-    return exact_percentiles(history, DAY_KEY, "vhi", band_edges(bands), count_passes(history))
+def daily_baseline(
+    timeline: DataFrame, year: int, bands: Sequence[Band] = OUTER_BAND, **extras: Column
+) -> DataFrame:
+    """Percentiles, and any ``extras``, per series and day of year before ``year``."""
+    history, edges = timeline.where(before_year(year)), band_edges(bands)
+    return exact_percentiles(history, DAY_KEY, "vhi", edges, count_passes(history), **extras)
 
 
 def weekly_baseline(timeline: DataFrame, year: int, bands: Sequence[Band] = ALL_BANDS) -> DataFrame:
@@ -109,24 +112,20 @@ def baseline_bands(timeline: DataFrame, year: int) -> DataFrame:
 
 def seasons_against_their_past(timeline: DataFrame, only_year: int | None = None) -> DataFrame:
     """Every season week of every year with the inner bands of the years before that one."""
-    passes = with_week_of_year(timeline.where(F.isnotnull("region") & in_season()))
+    season = timeline.where(F.isnotnull("region") & in_season()).select(*PASS_KEY, "date", "vhi")
+    passes = with_week_of_year(materialize(season))
     reported = passes if only_year is None else passes.where(in_year(only_year))
-    weeks = reported.groupBy(*WEEK_KEY, F.year("date").alias("year")).agg(
-        F.avg(nan_to_null("vhi")).alias("vhi")
-    )
-    # A pass is history to each later year, so it is repeated at most once per calendar year.
-    history = join_on(passes, weeks.drop("vhi"), WEEK_KEY).where(F.year("date") < F.col("year"))
-    key = [*WEEK_KEY, "year"]
-    edges = band_edges(INNER_BANDS)
-    baselines = exact_percentiles(history, key, "vhi", edges, count_passes(passes))
-    return weeks.join(baselines, key, "left").select(
-        *SERIES_KEY,
-        "year",
-        "week_of_year",
-        "vhi",
-        F.zeroifnull("n_values").alias("n_history"),
-        *(f"p{edge}" for edge in edges),
-    )
+    weeks = reported.select(*WEEK_KEY, F.year("date").alias("year")).distinct()
+    # A pass serves its own year and each later one, so it is repeated once per year at most.
+    years_earlier = F.col("year") - F.year("date")
+    return exact_percentiles(
+        join_on(passes, weeks, WEEK_KEY).where(years_earlier >= 0),
+        [*SERIES_KEY, "year", "week_of_year"],
+        F.when(years_earlier > 0, F.col("vhi")),
+        band_edges(INNER_BANDS),
+        count_passes(passes),
+        vhi=F.avg(F.when(years_earlier == 0, nan_to_null("vhi"))),
+    ).withColumnRenamed("n_values", "n_history")
 
 
 def band_breaches(timeline: DataFrame, year: int) -> DataFrame:
@@ -134,7 +133,7 @@ def band_breaches(timeline: DataFrame, year: int) -> DataFrame:
     baseline = daily_baseline(timeline, year, [(0, 100), *OUTER_BAND])
     vhi = F.col("vhi")
 
-    def outside(low: str, high: str):
+    def outside(low: str, high: str) -> Column:
         below, above = F.col(low) - vhi > _TOLERANCE, vhi - F.col(high) > _TOLERANCE
         return F.when(below, "below").when(above, "above")
 

@@ -98,3 +98,29 @@ def trailing_levels(daily: DataFrame) -> DataFrame:
         F.count("vhi").over(quarter).cast("int").alias("n_90"),
         F.avg("vhi").over(quarter).alias("mean_90"),
     )
+
+
+def find_stuck_runs(daily: DataFrame, min_days: int = 5) -> DataFrame:
+    """Runs of at least ``min_days`` successive daily means with exactly the same value.
+
+    Dates without a mean do not end a run. A run ``is_ongoing`` if no later mean follows it.
+    """
+    by_date = along_series("date")
+    starts_run = ~F.col("vhi").eqNullSafe(F.lag("vhi").over(by_date))
+    return (
+        daily.withColumns(
+            {
+                "start": F.when(starts_run, F.col("date")),
+                "is_last": F.lead("date").over(by_date).isNull(),
+            }
+        )
+        .withColumn("first_date", F.max("start").over(up_to_current(by_date)))
+        .groupBy(*SERIES_KEY, "first_date")
+        .agg(
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_days"),
+            F.min("vhi").alias("vhi"),
+            F.bool_or("is_last").alias("is_ongoing"),
+        )
+        .where(F.col("n_days") >= min_days)
+    )

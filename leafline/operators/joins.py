@@ -11,7 +11,9 @@ def equal_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     return F.expr(" and ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, left_semi or left_anti equi-join in which null keys match each other.
 
     Adaptive execution can always split a hot key of ``left`` in this join. It cannot in a plain
@@ -21,4 +23,5 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     joined = left.alias("lhs").join(right.alias("rhs"), equal_keys("lhs", "rhs", keys), how)
     if how in ("left_semi", "left_anti"):
         return joined
-    return joined.selectExpr("lhs.*", *(f"rhs.{name}" for name in right.columns if name not in keys))
+    added = (f"rhs.{name}" for name in right.columns if name not in keys)
+    return joined.selectExpr("lhs.*", *added)

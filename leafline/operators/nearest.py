@@ -28,8 +28,9 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
     # Points with one vector are a site and search once. The search is for k + 1 points, of which
     # each point later drops itself, so a site needs to offer no more than its k + 1 smallest ids.
     wanted = k + 1
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     sites = materialize(
-        points.withColumn("copy_no", F.row_number().over(Window.partitionBy("vector").orderBy("id")))
+        points.withColumn("copy_no", copy_no)
         .where(F.col("copy_no") <= wanted)
         .groupBy("vector")
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from leafline.domain import PASS_KEY, SERIES_KEY
 from leafline.functions.dates import MICROS_PER_HOUR, micros_between
-from leafline.functions.health import is_present, is_routed, nan_to_null
+from leafline.functions.health import (
+    class_rank,
+    is_present,
+    is_routed,
+    is_usable,
+    nan_to_null,
+    settled,
+)
 from leafline.functions.parsing import read_integer, read_number, read_plain_time
 from leafline.operators.joins import join_on
 from leafline.operators.percentiles import exact_percentiles
 from leafline.operators.spreading import explode_range
-from leafline.operators.timeline import routed_readings
+from leafline.operators.timeline import routed_readings, usable_readings
 from leafline.sources.inputs import READING_COLUMNS
 from leafline.sources.scratch import materialize
 
@@ -161,3 +168,61 @@ def sweep_availability(
         .agg(F.expr(f"array({per_series}) as outcomes"))
         .select(*SERIES_KEY, F.inline("outcomes"))
     )
+
+
+def find_silent_series(observations: DataFrame, longer_than: int = 30) -> DataFrame:
+    """The series without a value for more than ``longer_than`` days up to the newest publication.
+
+    The ``cause`` is 'unusable' if observations still came in that time, else 'not_delivered'.
+    Passes dated after their own publication are no sign of life.
+    """
+    date = F.when(F.col("obs_time") <= F.col("published_at"), F.col("obs_time").cast("date"))
+    series = materialize(
+        routed_readings(observations)
+        .where(F.isnotnull("region"))
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.max(F.when(is_usable() & is_present("vhi_mean"), date)).alias("last_value_date"),
+            F.max(date).alias("last_pass_date"),
+            F.max("published_at").cast("date").alias("last_published"),
+        )
+    )
+    # One row per collection.
+    newest = F.broadcast(series.groupBy("collection").agg(F.max("last_published").alias("as_of")))
+    is_delivered = F.datediff("as_of", "last_pass_date") <= longer_than
+    return (
+        series.join(newest, "collection")
+        .select(
+            *SERIES_KEY,
+            "last_value_date",
+            "last_pass_date",
+            F.datediff("as_of", "last_value_date").alias("silent_days"),
+            F.when(is_delivered, "unusable").otherwise("not_delivered").alias("cause"),
+        )
+        .where(F.isnull("silent_days") | (F.col("silent_days") > longer_than))
+    )
+
+
+def find_republished_passes(observations: DataFrame) -> DataFrame:
+    """The passes whose latest publication disagrees with their first.
+
+    The timeline blends all publications into ``vhi``. ``changes_class`` says whether trusting only
+    the latest one would put the pass in another health class.
+    """
+    mean = settled(F.col("total") / F.col("n"))
+    return (
+        usable_readings(observations)
+        .where(is_present("vhi_mean"))
+        .dropna(subset=list(PASS_KEY))
+        .groupBy(*PASS_KEY, "published_at")
+        .agg(F.sum("vhi_mean").alias("total"), F.count("*").alias("n"))
+        .groupBy(*PASS_KEY)
+        .agg(
+            F.count("*").alias("n_publications"),
+            F.min_by(mean, "published_at").alias("first_vhi"),
+            F.max_by(mean, "published_at").alias("latest_vhi"),
+            settled(F.sum("total") / F.sum("n")).alias("vhi"),
+        )
+        .where("first_vhi != latest_vhi")
+        .withColumn("changes_class", class_rank(F.col("latest_vhi")) != class_rank(F.col("vhi")))
+    )

@@ -1,6 +1,6 @@
 """A batch of catalog searches by time, answered as one range join."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.dates import epoch_micros
@@ -76,7 +76,7 @@ def answer_searches(searches: DataFrame, pages: DataFrame) -> DataFrame:
     order = ["moment", "role", "item_id", "search_id"]
     ordered = materialize(with_positions(events, ["catalog_name"], order, weight="n_features"))
 
-    def bucket(position: str):
+    def bucket(position: str) -> Column:
         return F.expr(f"{position} div {_FEATURES_PER_BUCKET}")
 
     runs = (

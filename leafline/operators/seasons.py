@@ -35,8 +35,8 @@ def rank_seasons(timeline: DataFrame) -> DataFrame:
 
 def nearest_years(timeline: DataFrame, year: int, top: int = 3) -> DataFrame:
     """The ``top`` earlier years whose season weeks lie closest to those of ``year``."""
-    weeks = weekly_means(timeline.where(in_season() & before_year(year + 1))).select(
-        *SERIES_KEY, F.year("week_start").alias("year"), F.weekofyear("week_start").alias("week"), "vhi"
+    weeks = weekly_means(timeline.where(in_season() & before_year(year + 1))).withColumns(
+        {"year": F.year("week_start"), "week": F.weekofyear("week_start")}
     )
     is_report_year = F.col("year") == year
     same_week = Window.partitionBy(*SERIES_KEY, "week")

@@ -55,7 +55,7 @@ def merge_summaries(summaries: DataFrame, period_years: int = 5) -> DataFrame:
         F.max("max_vhi").over(period).alias("max_vhi"),
         F.kll_merge_agg_double("sketch", KLL_SIZE).over(period).alias("sketch"),
     )
-    estimates = (f"kll_sketch_get_quantile_double(sketch, {p / 100}d) as p{p}" for p in (10, 50, 90))
+    estimates = (f"kll_sketch_get_quantile_double(sketch, {p / 100}d) p{p}" for p in (10, 50, 90))
     return merged.selectExpr("*", *estimates).drop("sketch")
 
 

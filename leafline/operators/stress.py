@@ -14,7 +14,7 @@ from leafline.domain import (
 )
 from leafline.functions.dates import before_year
 from leafline.functions.health import class_rank
-from leafline.functions.windows import along_series, within_days
+from leafline.functions.windows import along_series, up_to_current, within_days
 from leafline.operators.tiles import place_on_map
 
 MAP_KEY = ["collection", "week_start"]
@@ -49,6 +49,29 @@ def find_spells(weekly: DataFrame) -> DataFrame:
     )
 
 
+def spell_survival(spells: DataFrame) -> DataFrame:
+    """Per collection, the share of spells that last beyond ``n_weeks`` (Kaplan-Meier).
+
+    A spell that runs into a clouded week is ``n_lost``: it counts as long as it was seen to go on,
+    and not as a recovery, which would make stress look shorter than it is.
+    """
+    by_length = Window.partitionBy("collection").orderBy("n_weeks")
+    longer = F.sum("n_spells").over(by_length.rowsBetween(1, Window.unboundedFollowing))
+    goes_on = 1 - F.zeroifnull(F.try_divide("n_recovered", "n_at_risk"))
+    return (
+        spells.groupBy("collection", "n_weeks")
+        .agg(F.count("*").alias("n_spells"), F.count_if("recovered").alias("n_recovered"))
+        .select(
+            "collection",
+            "n_weeks",
+            (F.coalesce(longer, F.lit(0)) + F.col("n_recovered")).alias("n_at_risk"),
+            "n_recovered",
+            (F.col("n_spells") - F.col("n_recovered")).alias("n_lost"),
+        )
+        .withColumn("still_stressed_share", F.product(goes_on).over(up_to_current(by_length)))
+    )
+
+
 def _with_transition(weekly: DataFrame) -> DataFrame:
     """Add ``from_rank`` and, where the next week has a mean, ``to_rank``."""
     return with_next_week(weekly).withColumns(
@@ -133,7 +156,7 @@ def worst_regions(weekly: DataFrame, tiles: DataFrame, top: int = 10) -> DataFra
 
 def count_regions_by_class(weekly: DataFrame) -> DataFrame:
     """The number of regions in each class per week, and the stressed share then and a week ago."""
-    per_class = (F.expr(f"count_if(rank = {each.rank}) as n_{each.slug}") for each in HEALTH_CLASSES)
+    per_class = (F.expr(f"count_if(rank = {each.rank}) n_{each.slug}") for each in HEALTH_CLASSES)
     n_stressed = sum(F.col(f"n_{each.slug}") for each in STRESSED_CLASSES)
     week_before = within_days("week_start", -7, -7, keys=["collection"])
     return (

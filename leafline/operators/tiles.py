@@ -31,8 +31,8 @@ def place_on_map(rows: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def weekly_maps(tiles: DataFrame, year: int, monday: str) -> DataFrame:
     """Each tile once per collection and Monday of ``year``, the latter in column ``monday``."""
-    collection = F.explode(F.lit(list(COLLECTIONS)))
-    return tiles.withColumn("collection", collection).withColumn(monday, F.explode(mondays_of(year)))
+    maps = tiles.withColumn("collection", F.explode(F.lit(list(COLLECTIONS))))
+    return maps.withColumn(monday, F.explode(mondays_of(year)))
 
 
 def map_coverage(timeline: DataFrame, tiles: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.jobs import sync
 from leafline.operators import manifest
-from leafline.operators.catalog import list_assets
+from leafline.operators.catalog import list_assets, summarise_crawls
 from leafline.operators.page_walk import walk_pages
 from leafline.operators.search import answer_searches
 from leafline.plans.common import load_pages, output_folder, scan_pages
@@ -45,6 +45,11 @@ def catalog_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each crawl what it fetched, what failed and whether the sync can use it."""
+    return summarise_crawls(scan_pages(spark, data_dir))
+
+
 def catalog_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each crawl's chain of next links and say how it ends."""
     return walk_pages(scan_pages(spark, data_dir))

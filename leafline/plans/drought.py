@@ -22,6 +22,11 @@ def stress_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stress.find_spells(load_weekly(spark, data_dir))
 
 
+def stress_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long stress lasts once it has begun, allowing for spells lost to cloud."""
+    return stress.spell_survival(stress.find_spells(load_weekly(spark, data_dir)))
+
+
 def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often regions move between health classes from one week to the next."""
     return stress.count_transitions(load_weekly(spark, data_dir))

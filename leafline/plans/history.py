@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.jobs.history import StoredBaseline, backfill_seasons
 from leafline.operators import baselines, seasons, sketches
 from leafline.plans.common import REPORT_YEAR, load_timeline, load_weekly, output_folder
-from leafline.sources.scratch import materialize
 from leafline.sources.tables import replace_table
 
 
@@ -26,7 +25,7 @@ def baseline_rollover(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Add the finished year to the stored daily baseline and show how the bands moved."""
-    timeline = materialize(load_timeline(spark, data_dir))
+    timeline = load_timeline(spark, data_dir)
     baseline = StoredBaseline(spark, f"{output_folder(spark, output)}/daily_baseline")
     baseline.create(timeline, year)
     return baseline.roll_over(timeline, year + 1)

@@ -71,6 +71,21 @@ def timeline_spikes(spark: SparkSession, data_dir: str, min_jump: float = 25) ->
     return daily.find_spikes(load_daily(spark, data_dir), min_jump)
 
 
+def stuck_readings(spark: SparkSession, data_dir: str, min_days: int = 5) -> DataFrame:
+    """Find series that repeat one value day after day, as a frozen upstream product does."""
+    return daily.find_stuck_runs(load_daily(spark, data_dir), min_days)
+
+
+def silent_series(spark: SparkSession, data_dir: str, longer_than: int = 30) -> DataFrame:
+    """Find series whose values have stopped, which no gap between two values can reveal."""
+    return quality.find_silent_series(load_observations(spark, data_dir), longer_than)
+
+
+def republished_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find passes that were published again with other values, which the timeline blends."""
+    return quality.find_republished_passes(load_observations(spark, data_dir))
+
+
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the files, regions and region-days with usable data by month, year and in all."""
     return estimate_coverage(load_observations(spark, data_dir))

@@ -6,7 +6,8 @@ WITH filters AS (
     FROM (SELECT *, if(json_valid(params_json), params_json, NULL) AS params FROM catalog_searches)
 ), ranges AS (
     SELECT *,
-           regexp_replace(text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)', '@', 'g') AS form,
+           regexp_replace(text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)', '@', 'g')
+               AS form,
            epoch_us(try_cast(string_split(text, '/')[1] AS TIMESTAMPTZ)) AS low,
            epoch_us(try_cast(string_split(text, '/')[-1] AS TIMESTAMPTZ)) AS high
     FROM filters

@@ -108,7 +108,7 @@ class KeyedTable(AppendTable):
         self.key = list(key)
 
     def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
-        """Replace the stored rows of every key in ``rows``, and delete the other ``deleted`` keys."""
+        """Replace the stored rows of every key in ``rows``; remove the other ``deleted`` keys."""
         changes = rows.selectExpr(*self.columns, "'update' as change")
         if deleted is not None:
             gone = deleted.selectExpr(*self.key, "'delete' as change")

@@ -19,3 +19,16 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` has completed."""
     store, marker = locate(spark, f"{folder}/_SUCCESS")
     return store.exists(marker)
+
+
+def check_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise unless ``location`` is free or holds nothing but the output of a Spark write."""
+    store, path = locate(spark, location)
+    if not store.exists(path):
+        return
+
+    def count(pattern: str) -> int:
+        return len(store.globStatus(locate(spark, f"{location}/{pattern}")[1]))
+
+    if store.getFileStatus(path).isFile() or count("[^._]*") > count("part-*") + count("*=*"):
+        raise FileExistsError(f"{location} holds other files than a table's and is not replaced")

@@ -31,6 +31,17 @@ SCHEMAS = {
 READING_COLUMNS = ("collection", "region_nr", "obs_time", "vhi_mean", "availability_percentage")
 
 
+def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of input table ``name``."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    # A declared schema reads an absent column as nulls, so one footer is checked first.
+    stored = {column.lower() for column in spark.read.parquet(path).columns}
+    absent = [column for column in table.columns if column not in stored]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return table
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the input table ``<data_dir>/<name>.parquet``."""
+    return read_declared(spark, f"{data_dir}/{name}.parquet", name)

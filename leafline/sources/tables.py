@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from leafline.sources.filesystem import check_replaceable
+
 
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` in place of any earlier table at ``path`` and return the stored rows."""
+    check_replaceable(frame.sparkSession, path)
     (
         frame.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

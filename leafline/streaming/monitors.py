@@ -28,7 +28,8 @@ class AvailabilityWindows(StreamJob):
             "collection string, window_start date, n_rows bigint, n_usable bigint,"
             " usable_share double"
         )
-        self.windows = KeyedTable(spark, f"{output}/windows", schema, ["collection", "window_start"])
+        key = ["collection", "window_start"]
+        self.windows = KeyedTable(spark, f"{output}/windows", schema, key)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         lag = micros_between("obs_time", "published_at")
@@ -116,9 +117,12 @@ class MissingCounterparts(StreamJob):
         )
         self.first_arrivals.apply(passes.where("is_touched").withColumn("status", status), batch)
 
-        changed = self.first_arrivals.changes(batch).where("status is not null or change = 'update'")
-        change = F.expr("if(status is null, 'delete', change)")
-        self.findings.apply(changed.withColumn("change", change), batch)
+        findings = (
+            self.first_arrivals.changes(batch)
+            .where("status is not null or change = 'update'")
+            .withColumn("change", F.expr("if(status is null, 'delete', change)"))
+        )
+        self.findings.apply(findings, batch)
 
     def result(self) -> DataFrame:
         return self.findings.read()

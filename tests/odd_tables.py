@@ -5,7 +5,7 @@ import json
 import random
 
 from leafline.domain import PARQUET_MEDIA_TYPE
-from tests.support import NAN, at
+from tests.support import NAN, at, reading
 
 # Two regions have no tile, one tile has no data, and the map straddles row and column 64.
 REGIONS = [1, 2, 3, 4, 5, 6, 7, -8, 2**40]
@@ -38,7 +38,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     observations = _observations(chance)
     moment = at("2024-08-01")
-    stored = ["forest/a_forest.parquet", "forest/e_current_forest.parquet", "Forest/b_forest.parquet"]
+    stored = [f"forest/{FILE_NAMES[0]}", f"forest/{FILE_NAMES[4]}", f"Forest/{FILE_NAMES[1]}"]
     return {
         "observations": observations,
         "current_fetches": _fetches(chance, observations),
@@ -65,7 +65,7 @@ def _observations(chance: random.Random) -> list[tuple]:
     for time in [*chance.sample(times, 330), None, at("1970-01-01"), at("2099-12-31")]:
         for collection in ("forest", "vegetation", chance.choice([None, "", "Forest"])):
             for region in [*chance.sample(REGIONS, 6), chance.choice([None, 1])]:
-                hours = chance.choices([5, 0, -3, 29, 29.5, 72, 73, 9000], [30, 1, 1, 1, 1, 1, 1, 1])
+                hours = chance.choices([5, 0, -3, 29, 29.5, 72, 73, 9000], [30] + 7 * [1])
                 published = min(time or at("2022-02-02"), at("2026-01-01"))
                 rows.append(
                     (
@@ -78,6 +78,8 @@ def _observations(chance: random.Random) -> list[tuple]:
                     )
                 )
     rows += chance.choices(rows, k=300)
+    # A region that sticks at one value, breaks out once, sticks again and falls silent.
+    rows += [reading(day, 31 if n == 6 else 30, region=50) for n, day in enumerate(days[:39:3])]
     content = chance.sample(rows, 3)
     for name, copies in (("z", content), ("é", content[::-1]), ("Z", content), ("y", content * 2)):
         rows += [(name, *row[1:]) for row in copies]
@@ -93,7 +95,8 @@ def _numbers(chance: random.Random) -> tuple[float | None, float | None]:
 
 
 def _fetches(chance: random.Random, observations: list[tuple]) -> list[tuple]:
-    places = [row[1:4] for row in chance.sample(observations, 8)] + [("forest", 77, at("2025-02-02"))]
+    places = [row[1:4] for row in chance.sample(observations, 8)]
+    places.append(("forest", 77, at("2025-02-02")))
     rows = []
     for fetch_id in chance.sample(range(100), 30):
         name = chance.choice([*FILE_NAMES[4:6], "new_current_forest.parquet"])
@@ -105,7 +108,8 @@ def _fetches(chance: random.Random, observations: list[tuple]) -> list[tuple]:
 
 
 def _text_observations(chance: random.Random) -> list[tuple]:
-    regions = ["7", " 007 ", "+7", "-7", "", None, "７", "7.0", "7\n", "\t7", str(2**63), str(-(2**63))]
+    regions = ["7", " 007 ", "+7", "-7", "", None]
+    regions += ["７", "7.0", "7\n", "\t7", str(2**63), str(-(2**63))]
     times = ["2015-03-08", "2015-03-08 00:00:00", "2015-03-08T02:30:00Z", " 2016-02-29 ", "", None]
     times += ["2015-02-29", "2015-03-08Z", "2015-03-08 24:00:00", "08.03.2015", "2015-3-8"]
     numbers = ["55", "+4.1e1", " 40 ", "-1", "NaN", "", None, "nan", "4,5", "50%", "1d", "Infinity"]
@@ -168,7 +172,8 @@ def _pages(chance: random.Random) -> list[tuple]:
             status, body = 200, json.dumps({"features": features, "links": links})
             if chance.random() < 0.15:
                 damaged = [body[:-1], body + "}", f"[{body}]", "null", "", None, "<html>", "{}"]
-                status, body = chance.choice([(503, body), (None, None), *((200, b) for b in damaged)])
+                answers = [(503, body), (None, None), *((200, text) for text in damaged)]
+                status, body = chance.choice(answers)
             fetched_at = start + dt.timedelta(seconds=(number + chance.randrange(2)) // 2)
             rows.append((next(page_ids), crawl_id, catalog, f"p{number}", fetched_at, status, body))
     return rows
@@ -177,8 +182,8 @@ def _pages(chance: random.Random) -> list[tuple]:
 def _searches(chance: random.Random) -> list[tuple]:
     def text():
         a, b = chance.choices(INSTANTS, k=2)
-        forms = [a, f"{a}/{b}", f"{a}/..", f"../{b}", "../..", "..", f"{a}/", f"{a}/{a}/{a}", "", None]
-        return chance.choice(forms)
+        forms = [a, f"{a}/{b}", f"{a}/..", f"../{b}", "../..", "..", f"{a}/", f"{a}/{a}/{a}"]
+        return chance.choice([*forms, "", None])
 
     def params():
         override = json.dumps({"limit": 1, "datetime": text()})

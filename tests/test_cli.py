@@ -23,6 +23,16 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in lines] == list(named_queries())
 
 
+def test_sync_plans_against_the_files_of_a_mirror(spark, odd_dir, tmp_path):
+    mirror, pages = tmp_path / "the mirror", f"{odd_dir}/catalog_pages.parquet"
+    for path in run_sql(odd_dir, "FROM stored_files")["file_path"].to_pylist():
+        (mirror / path).parent.mkdir(parents=True, exist_ok=True)
+        (mirror / path).write_text("content")
+    main(["sync", "--pages", pages, "--mirror", f"{mirror}/", "--output", f"{tmp_path}/sync"])
+    manifest = spark.read.parquet(f"{tmp_path}/sync/manifest").drop("listed")
+    assert_same_table(manifest.toArrow(), run_sql(odd_dir, equivalent_sql("catalog_sync")))
+
+
 def test_build_then_report(spark, odd_dir, tmp_path):
     lay_out_mirror(load_observations(spark, odd_dir), f"{tmp_path}/mirror")
     main(["build", "--mirror", f"{tmp_path}/mirror", "--output", f"{tmp_path}/data"])

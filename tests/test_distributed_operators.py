@@ -95,8 +95,9 @@ def random_map(chance, size, share):
 
 def edge_neighbours(places):
     regions = {place: region for region, place in places.items()}
+    steps = ((-1, 0), (1, 0), (0, -1), (0, 1))
     return {
-        region: [regions[p] for p in ((r - 1, c), (r + 1, c), (r, c - 1), (r, c + 1)) if p in regions]
+        region: [regions[r + a, c + b] for a, b in steps if (r + a, c + b) in regions]
         for region, (r, c) in places.items()
     }
 
@@ -121,11 +122,12 @@ def test_patches_are_joined_across_blocks(spark, through_time, stressed_share):
 
     def neighbours(cell):
         week, region = cell
-        steps = (-7, 7) if through_time else ()
-        return [(week, r) for r in beside[region]] + [(week + dt.timedelta(n), region) for n in steps]
+        in_time = [(week + dt.timedelta(days), region) for days in (-7, 7) if through_time]
+        return [(week, other) for other in beside[region]] + in_time
 
     expected = smallest_connected({cell for cell in means if means[cell] < 40}, neighbours)
-    patches = label_patches(*frames(spark, means, places), through_time, block_tiles=4, block_weeks=3)
+    weekly, tiles = frames(spark, means, places)
+    patches = label_patches(weekly, tiles, through_time, block_tiles=4, block_weeks=3)
     found = rows_of(patches, "week_start", "region", "patch.first_week", "patch.first_region")
     assert found == sorted((*cell, *first) for cell, first in expected.items())
 
@@ -136,7 +138,8 @@ def test_values_spread_across_blocks_and_passes(spark):
     seeds = {region: chance.uniform(0, 100) for region in chance.sample(sorted(places), 3)}
     beside, filled = edge_neighbours(places), {region: (vhi, 0) for region, vhi in seeds.items()}
     for number in range(1, len(places)):
-        sources = {r: [filled[n][0] for n in beside[r] if n in filled] for r in places.keys() - filled}
+        empty = places.keys() - filled
+        sources = {r: [filled[n][0] for n in beside[r] if n in filled] for r in empty}
         filled |= {r: (np.mean(values), number) for r, values in sources.items() if values}
     assert max(number for _, number in filled.values()) > 6 and len(filled) < len(places)
 
@@ -161,5 +164,6 @@ def test_nearest_neighbours_are_exact_despite_copies_ties_and_outliers(spark, n_
         others = [other for other in np.argsort(distances, kind="stable") if other != point]
         expected += [(point, n, o, round(distances[o], 6)) for n, o in enumerate(others[:5], 1)]
 
-    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    rows = list(enumerate(vectors.tolist()))
+    points = spark.createDataFrame(rows, "id long, vector array<double>")
     assert rows_of(nearest_neighbours(points, 5, cell_points=12)) == expected

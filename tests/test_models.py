@@ -82,7 +82,7 @@ def test_merged_summaries_describe_five_years(spark, data_dir):
 
 def test_summaries_of_a_huge_series_stay_small_and_accurate(spark):
     timeline = spark.range(300_000, numPartitions=6).selectExpr(
-        "'forest' as collection", "1L as region", "make_date(2020 + id % 3, 1, 1) date", "id / 1 vhi"
+        "'forest' collection", "1L region", "make_date(2020 + id % 3, 1, 1) date", "id / 1 vhi"
     )
     summaries = summarise_years(timeline)
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 25_000
@@ -202,8 +202,8 @@ def with_later_mean(weeks, days):
 
 def test_the_forecast_beats_repeating_the_present_value(spark, sample):
     forecasts = as_pandas(models.four_week_forecast(spark, sample), *SERIES, "week_start")
-    expected = with_later_mean(weeks_in(sample), 28)
-    assert np.allclose(forecasts[["vhi", "actual_vhi"]], expected[["vhi", "vhi_later"]], equal_nan=True)
+    expected = with_later_mean(weeks_in(sample), 28)[["vhi", "vhi_later"]]
+    assert np.allclose(forecasts[["vhi", "actual_vhi"]], expected, equal_nan=True)
     assert forecasts["forecast_vhi"].between(0, 100).all()
     errors = forecasts[["forecast_vhi", "vhi"]].sub(forecasts["actual_vhi"], axis=0).abs().mean()
     assert errors["forecast_vhi"] <= 0.9 * errors["vhi"]
@@ -260,7 +260,8 @@ def test_outlook_bands_nest_and_cover_their_share_of_held_out_seasons(spark, sam
     assert (np.diff(bands["band_high"].to_numpy().reshape(-1, 4)) <= 0).all()
     known = bands.dropna()
     covered = known["actual_vhi"].between(known["band_low"], known["band_high"])
-    assert list(covered.groupby(known["band"]).mean()) == pytest.approx([0.8, 0.6, 0.4, 0.2], abs=0.08)
+    coverage = covered.groupby(known["band"]).mean()
+    assert list(coverage) == pytest.approx([0.8, 0.6, 0.4, 0.2], abs=0.08)
 
 
 def test_estimated_forest_beats_copying_and_never_sees_this_years_forest(spark, sample):

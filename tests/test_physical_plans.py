@@ -38,7 +38,7 @@ def plan_of(capsys, configure):
         timeline.region_status_as_of,
     ],
 )
-def test_plans_need_no_cross_join_broadcast_or_python(spark, odd_dir, many_partitions, plan_of, query):
+def test_no_cross_join_broadcast_or_python(spark, odd_dir, many_partitions, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
     assert not re.search("Cartesian|Broadcast|Python|Pandas|SinglePartition", plan)
 

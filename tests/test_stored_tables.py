@@ -14,6 +14,7 @@ from leafline.operators.timeline import build_timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.inputs import read_input
+from leafline.sources.pruning import on_dates_of
 from leafline.sources.scratch import materialize
 from leafline.sources.timeline_store import read_timeline
 from tests.support import assert_same_frame, rows_of
@@ -58,6 +59,18 @@ def test_a_stopped_batch_is_invisible_and_a_finished_one_is_final(spark, table):
         table.upsert(frame(spark, (1, "c")), 3)
 
 
+def test_pruning_keeps_every_date_and_leaves_out_the_widest_gaps(spark):
+    def dates(numbers):
+        days = spark.createDataFrame([(n,) for n in numbers], "n int")
+        return days.withColumn("date", F.date_from_unix_date("n"))
+
+    touched = [None, -9000, *range(0, 200, 2), 5000, 5001]
+    kept = dates([None, *range(-9001, 5003)]).where(on_dates_of(dates(touched)))
+    kept = {n for (n,) in rows_of(kept, "n")}
+    assert set(touched) <= kept <= {*touched, *range(200)}
+    assert dates(touched).where(on_dates_of(dates([]))).isEmpty()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -84,7 +97,8 @@ def test_successive_downloads_equal_a_rebuild_from_the_newest_files(spark, odd_d
     assert {change for change, *_ in changes} == {"insert", "update", "delete"}
 
     for number, applied in ((2, early), (2, early), (3, fetches)):
-        timeline.apply_downloads(replace_files(observations, newest_versions(applied)), fetches, number)
+        reflected = replace_files(observations, newest_versions(applied))
+        timeline.apply_downloads(reflected, fetches, number)
     rebuilt = build_timeline(replace_files(observations, newest_versions(fetches)))
     assert_same_frame(read_timeline(spark, str(tmp_path)), rebuilt)
 
@@ -119,7 +133,8 @@ def test_clean_and_quarantined_rows_are_the_input(spark, odd_dir, tmp_path):
     observations = load_observations(spark, odd_dir)
     intake.validate_observations(observations, load_tiles(spark, odd_dir), str(tmp_path))
     clean, quarantine = (
-        spark.read.parquet(f"{tmp_path}/validated/verdict={name}") for name in ("clean", "quarantine")
+        spark.read.parquet(f"{tmp_path}/validated/verdict={name}")
+        for name in ("clean", "quarantine")
     )
     assert clean.count() == clean.distinct().where("size(failed_rules) = 0").count()
     assert quarantine.where("size(failed_rules) = 0").isEmpty()

@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_frame,
     assert_same_table,
     at,
+    input_frame,
     input_table,
     reading,
     rows_of,
@@ -103,6 +104,13 @@ def test_a_repeated_replay_doubles_nothing_and_serves_the_report(spark, odd_dir,
     assert_same_frame(read_timeline(spark, f"{tmp_path}/timeline"), load_timeline(spark, odd_dir))
 
 
+def test_a_live_timeline_can_start_from_a_batch_build(spark, tmp_path):
+    job = LiveTimeline(spark, str(tmp_path))
+    job.timeline.create(input_frame(spark, "observations", [reading("2020-01-01", 10)]))
+    timeline = Landing(job, tmp_path).deliver([reading("2020-01-01", 30), reading("2024-01-01", 5)])
+    assert rows_of(timeline, "n_rows", "vhi") == [(1, 5), (2, 20)]
+
+
 def test_late_data_withdraw_pieces(spark, tmp_path):
     landing = Landing(LiveSeasonLines(spark, str(tmp_path), 2024), tmp_path)
     weeks = [iso_monday(2024, week) for week in (20, 21, 22)]

@@ -5,12 +5,13 @@ import datetime as dt
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from leafline.jobs.refresh import publish_timeline
 from leafline.operators.timeline import build_timeline, classify_passes, weekly_means
 from leafline.sources.csv_export import read_numbered_exports
 from leafline.sources.inputs import read_input
-from leafline.sources.mirror import MirrorError, read_mirror
+from leafline.sources.mirror import MirrorError, lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import read_timeline, store_timeline
 from tests.support import NAN, at, day, input_frame, reading, rows_of, timeline_of, write_inputs
 
@@ -41,7 +42,8 @@ def test_passes_stay_apart_and_days_are_not_leap_adjusted(spark):
 
 
 def test_weekly_means_weigh_passes_alike_from_monday_to_sunday(spark):
-    rows = [*3 * [reading("2024-12-30", 10)], reading("2025-01-05 23:00", 30), reading("2025-01-06", 9)]
+    rows = 3 * [reading("2024-12-30", 10)]
+    rows += [reading("2025-01-05 23:00", 30), reading("2025-01-06", 9)]
     weekly = weekly_means(timeline_of(spark, rows))
     assert rows_of(weekly, "week_start", "vhi") == [(day("2024-12-30"), 20), (day("2025-01-06"), 9)]
 
@@ -49,7 +51,8 @@ def test_weekly_means_weigh_passes_alike_from_monday_to_sunday(spark):
 def test_a_value_on_a_threshold_and_a_missing_value_take_the_higher_class(spark):
     values = [19.99, 20 - 1e-12, 40, 60, 80, None, NAN]
     rows = [reading("2024-01-01", vhi, region) for region, vhi in enumerate(values)]
-    classes = rows_of(classify_passes(timeline_of(spark, rows)), "region", "class_rank", "is_missing")
+    passes = classify_passes(timeline_of(spark, rows))
+    classes = rows_of(passes, "region", "class_rank", "is_missing")
     assert [rank for _, rank, _ in classes] == [1, 2, 3, 4, 5, 5, 5]
     assert [region for region, _, is_missing in classes if is_missing] == [5, 6]
 
@@ -92,6 +95,21 @@ def test_a_missing_folder_or_column_fails_the_build(spark, tmp_path):
         read_mirror(spark, str(tmp_path))
 
 
+def test_a_single_file_without_a_column_fails_the_build(spark, tmp_path):
+    columns = {"region_nr": [1], "date": [day("2024-05-01")], "vhi_mean": [1.0]}
+    write_mirror(tmp_path, **columns, availability_percentage=[90.0])
+    pq.write_table(pa.table(columns), tmp_path / "forest" / "zz.parquet")
+    with pytest.raises(SparkRuntimeException, match="zz.parquet lacks the column availability"):
+        build_timeline(read_mirror(spark, str(tmp_path))).collect()
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    write_mirror(tmp_path, region_nr=[1])
+    with pytest.raises(FileExistsError):
+        lay_out_mirror(input_frame(spark, "observations", []), str(tmp_path))
+    assert (tmp_path / "forest" / "pass.parquet").exists()
+
+
 def test_storing_replaces_every_collection(spark, tmp_path, configure):
     configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     path = str(tmp_path / "timeline")

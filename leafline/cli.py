@@ -75,6 +75,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     job = STREAM_JOBS[options.job](spark, options.output)
+    if options.compact:
+        job.compact()
     if options.every is None:
         job.catch_up(options.landing, options.max_files)
     else:
@@ -122,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder in which Parquet files land")
     follow.add_argument("--max-files", type=int, help="most files per batch")
     follow.add_argument("--every", help="keep running, e.g. '5 minutes'; by default catch up once")
+    follow.add_argument("--compact", action="store_true", help="fold earlier batches first")
     return parser
 
 

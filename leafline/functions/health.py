@@ -1,5 +1,7 @@
 """Expressions on the vegetation health index (vhi) and on how much of a region was seen."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,8 +59,10 @@ def class_columns(rank: Column) -> dict[str, Column]:
     }
 
 
-def crossed_thresholds(start: Column, end: Column) -> Column:
-    """The class thresholds strictly between two values, in the order a line meets them."""
+def crossed_thresholds(
+    start: Column, end: Column, thresholds: Sequence[float] = CLASS_THRESHOLDS
+) -> Column:
+    """The thresholds strictly between two values, in the order a line meets them."""
     low, high = F.least(start, end), F.greatest(start, end)
-    crossed = F.filter(F.lit(list(CLASS_THRESHOLDS)), lambda t: (t > low) & (t < high))
+    crossed = F.filter(F.lit(sorted(thresholds)), lambda t: (t > low) & (t < high))
     return F.when(end < start, F.reverse(crossed)).otherwise(crossed)

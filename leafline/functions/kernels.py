@@ -15,14 +15,15 @@ def seasonal_trends(years: pd.Series, weeks: pd.Series, values: pd.Series) -> pd
     """Per series, the count, sign sum and median of the slopes between equal week numbers."""
     trends = []
     for year, week, vhi in zip(years, weeks, values):
-        distinct_years, row = np.unique(year, return_inverse=True)
-        table = np.full((len(distinct_years), 53), np.nan)
-        table[row, week - 1] = vhi
-        earlier, later = np.triu_indices(len(distinct_years), 1)
-        elapsed = distinct_years[later] - distinct_years[earlier]
-        slopes = (table[later] - table[earlier]) / elapsed[:, None]
-        slopes = slopes[~np.isnan(slopes)]
-        trends.append((slopes.size, int(np.sign(slopes).sum()), np.median(slopes)))
+        order = np.lexsort((year, week))
+        year, week, vhi = year[order], week[order], vhi[order]
+        by_distance = []
+        for distance in range(1, np.bincount(week).max()):
+            earlier = np.flatnonzero(week[:-distance] == week[distance:])
+            later = earlier + distance
+            by_distance.append((vhi[later] - vhi[earlier]) / (year[later] - year[earlier]))
+        slopes = np.concatenate(by_distance)
+        trends.append((slopes.size, (slopes > 0).sum() - (slopes < 0).sum(), np.median(slopes)))
     return pd.DataFrame(trends, columns=["n_pairs", "kendall_s", "sen_slope"])
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import FOREST
@@ -63,7 +63,9 @@ def cluster_shapes(timeline: DataFrame, year: int, k: int = 4, restarts: int = 2
             F.min("region").alias("first_region"),
             F.array(*(F.expr(f"avg(shape[{month}])") for month in months)).alias("centre"),
         )
-        .withColumn("cluster", F.row_number().over(Window.orderBy("first_region")) - 1)
+        .agg(F.expr("sort_array(collect_list((first_region, prediction, centre))) as ordered"))
+        .selectExpr("posexplode(ordered) as (cluster, found)")
+        .select("cluster", "found.*")
     )
     squares = " + ".join(f"pow(shape[{month}] - centre[{month}], 2)" for month in months)
     return members.join(F.broadcast(clusters), "prediction").selectExpr(

@@ -48,8 +48,14 @@ def find_gaps(observations: DataFrame, longer_than: int = 14) -> DataFrame:
 def find_spikes(daily: DataFrame, min_jump: float = 25) -> DataFrame:
     """Daily means more than ``min_jump`` away from the median of the days around them."""
     surroundings = within_days("date", -SPIKE_RADIUS_DAYS, SPIKE_RADIUS_DAYS)
-    days = daily.withColumn("around", F.sort_array(F.collect_list("vhi").over(surroundings)))
     vhi = F.col("vhi")
+    # Most days are not that far from any neighbour, and need no median.
+    widest_jump = F.greatest(F.array_max("around") - vhi, vhi - F.array_min("around"))
+    days = (
+        daily.withColumn("around", F.collect_list("vhi").over(surroundings))
+        .where(widest_jump > min_jump - 1e-6)
+        .withColumn("around", F.sort_array("around"))
+    )
 
     def neighbour(position: str) -> Column:
         """The sorted values hold the day's own, so positions from there on shift by one."""
@@ -88,15 +94,16 @@ def interpolate_gaps(daily: DataFrame, max_gap_days: int = 14) -> DataFrame:
 def trailing_levels(daily: DataFrame) -> DataFrame:
     """Each daily mean with the count and mean of the 30 and the 90 days up to it."""
     month, quarter = within_days("date", -29, 0), within_days("date", -89, 0)
+    n_30, n_90 = F.count("*").over(month), F.count("*").over(quarter)
     return daily.select(
         *SERIES_KEY,
         "date",
         "vhi",
-        F.count("vhi").over(month).cast("int").alias("n_30"),
-        F.avg("vhi").over(month).alias("mean_30"),
+        n_30.cast("int").alias("n_30"),
+        (F.sum("vhi").over(month) / n_30).alias("mean_30"),
         F.min("vhi").over(month).alias("min_30"),
-        F.count("vhi").over(quarter).cast("int").alias("n_90"),
-        F.avg("vhi").over(quarter).alias("mean_90"),
+        n_90.cast("int").alias("n_90"),
+        (F.sum("vhi").over(quarter) / n_90).alias("mean_90"),
     )
 
 

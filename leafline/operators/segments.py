@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.domain import HEALTH_CLASSES, SERIES_KEY
+from leafline.domain import CLASS_THRESHOLDS, HEALTH_CLASSES, SERIES_KEY
 from leafline.functions.dates import in_season, in_season_of
 from leafline.functions.health import class_rank, crossed_thresholds, settled
 from leafline.functions.windows import along_series
@@ -24,11 +24,13 @@ def pair_with_next(points: DataFrame, keys: Sequence[str], x: str) -> DataFrame:
     ).where("vhi is not null and vhi_end is not null")
 
 
-def cut_at_thresholds(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut each pair of weeks into pieces that lie in one health class each, left to right."""
+def cut_at_thresholds(
+    pairs: DataFrame, keys: Sequence[str], thresholds: Sequence[float] = CLASS_THRESHOLDS
+) -> DataFrame:
+    """Cut each pair of weeks at the thresholds it crosses; a piece has its midpoint's class."""
     start, end = F.col("vhi"), F.col("vhi_end")
     first_week, last_week = F.col("week_of_year"), F.col("week_of_year_end")
-    pieces = pairs.withColumn("cuts", crossed_thresholds(start, end)).withColumn(
+    pieces = pairs.withColumn("cuts", crossed_thresholds(start, end, thresholds)).withColumn(
         "piece_no", F.explode(F.sequence(F.lit(1), F.size("cuts") + 1))
     )
     # The first piece has no cut on its left, and the last has none on its right.

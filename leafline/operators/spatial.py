@@ -23,7 +23,9 @@ MIN_CONTRAST_NEIGHBOURS = 2
 _PLACE = ["tile_row", "tile_col"]
 
 
-def with_neighbour_mean(weekly: DataFrame, tiles: DataFrame, value: str) -> DataFrame:
+def with_neighbour_mean(
+    weekly: DataFrame, tiles: DataFrame, value: str, block_tiles: int = 64
+) -> DataFrame:
     """The weekly rows of mapped regions with ``n_neighbours`` and their ``neighbour_mean``.
 
     Neighbours are the up to eight surrounding tiles that have a row in the same week.
@@ -32,11 +34,19 @@ def with_neighbour_mean(weekly: DataFrame, tiles: DataFrame, value: str) -> Data
     surroundings = tiles.selectExpr("*", f"inline(array({steps})) as (down, across)").selectExpr(
         "region", "tile_row + down as tile_row", "tile_col + across as tile_col"
     )
-    # Each region reports to its neighbours and to itself, so one aggregation gives both sides.
-    reports_to = surroundings.join(tiles.selectExpr("region as centre", *_PLACE), _PLACE)
+    # Each region reports to its neighbours and to itself, so one aggregation gives both sides. A
+    # row is shuffled once per block that it reports to, and only there copied for each tile.
+    block = F.xxhash64(*(F.floor(F.col(axis) / block_tiles) for axis in _PLACE)).alias("block")
+    audiences = (
+        surroundings.join(tiles.selectExpr("region as centre", *_PLACE), _PLACE)
+        .groupBy("region", block)
+        .agg(F.collect_list("centre").alias("centres"))
+    )
     return (
-        weekly.join(reports_to.select("region", "centre"), "region")
-        .groupBy("collection", "centre", "week_start")
+        weekly.join(audiences, "region")
+        .repartition(*MAP_KEY, "block")
+        .withColumn("centre", F.explode("centres"))
+        .groupBy("collection", "centre", "week_start", "block")
         .agg(
             F.expr(f"max({value}) filter (where region = centre) as {value}"),
             F.expr("int(count_if(region != centre)) as n_neighbours"),
@@ -44,6 +54,7 @@ def with_neighbour_mean(weekly: DataFrame, tiles: DataFrame, value: str) -> Data
         )
         .where(F.isnotnull(value))
         .withColumnRenamed("centre", "region")
+        .drop("block")
     )
 
 

@@ -7,7 +7,7 @@ share of the observations shrinks to one row per pass in the first stage.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.domain import MIN_AVAILABILITY, PASS_KEY, SERIES_KEY
+from leafline.domain import COLLECTIONS, MIN_AVAILABILITY, PASS_KEY, SERIES_KEY
 from leafline.functions.dates import monday_bounds, monday_of
 from leafline.functions.health import (
     class_columns,
@@ -40,13 +40,21 @@ def with_calendar(passes: DataFrame) -> DataFrame:
 def build_timeline(
     observations: DataFrame, *extras: Column, min_availability: float = MIN_AVAILABILITY
 ) -> DataFrame:
-    """One row per collection, region and pass with its mean ``vhi``, from a batch or a stream.
+    """One row per collection, region and pass with its mean ``vhi``.
 
     Null regions and times form groups, repeated rows count each time, and ``vhi`` is null without
     values and NaN if any value is. ``extras`` are further aggregates over each pass's readings.
     """
-    passes = usable_readings(observations, min_availability).groupBy(*PASS_KEY)
-    return with_calendar(passes.agg(F.avg("vhi_mean").alias("vhi"), *extras))
+    # This is the largest shuffle of most jobs, so the collection crosses it as a flag, not as text.
+    first, second = COLLECTIONS
+    passes = (
+        usable_readings(observations, min_availability)
+        .withColumn("collection", F.col("collection").eqNullSafe(first))
+        .groupBy(*PASS_KEY)
+        .agg(F.avg("vhi_mean").alias("vhi"), *extras)
+        .withColumn("collection", F.when(F.col("collection"), first).otherwise(second))
+    )
+    return with_calendar(passes)
 
 
 def of_collection(rows: DataFrame, collection: str) -> DataFrame:

@@ -8,8 +8,7 @@ from leafline.domain import PASS_KEY, SERIES_KEY, SEVERE_BELOW, STRESSED_BELOW
 from leafline.functions.health import is_present, settled
 from leafline.functions.windows import before_current, up_to_current
 from leafline.operators.timeline import usable_readings
-from leafline.sources.batched_tables import KeyedTable
-from leafline.sources.scratch import cached
+from leafline.sources.batched_tables import AppendTable, KeyedTable
 from leafline.streaming.job import StreamJob
 
 _READING = [*PASS_KEY, "published_at", "vhi_sum", "n_values"]
@@ -18,7 +17,7 @@ _READING = [*PASS_KEY, "published_at", "vhi_sum", "n_values"]
 class StressAlerts(StreamJob):
     """Keeps ``alerts``. Files must land in publication order; batches may end anywhere.
 
-    A series' state is its ``tails`` rows: the readings since it was last known for good to have no
+    A series' state is its tail in ``readings``: those since it was last known for good to have no
     alert. Each batch runs the tail and the new readings through the same windows, so a reading
     whose rows span two batches is corrected, along with any alert that it opened or closed.
     """
@@ -32,11 +31,12 @@ class StressAlerts(StreamJob):
             " n_readings bigint, min_vhi double",
             key=[*SERIES_KEY, "opened_at"],
         )
-        self.tails = KeyedTable(
+        self.readings = KeyedTable(
             spark,
-            f"{output}/tails",
+            f"{output}/readings",
             "collection string, region bigint, obs_time timestamp_ntz, published_at timestamp_ntz,"
-            " vhi_sum double, n_values bigint, opened_at timestamp_ntz",
+            " vhi_sum double, n_values bigint, vhi double, is_normal boolean,"
+            " opened_at timestamp_ntz, in_tail boolean",
             key=SERIES_KEY,
         )
 
@@ -51,21 +51,27 @@ class StressAlerts(StreamJob):
 
     def advance(self, rows: DataFrame, batch: int) -> None:
         """Carry the series that one batch touches forward."""
-        tails = self.tails.read(before=batch, among=rows.select(*SERIES_KEY).distinct())
+        touched = rows.select(*SERIES_KEY).distinct()
+        tails = self.readings.read(before=batch, where=F.col("in_tail"), among=touched)
         readings = _fresh_readings(tails.select(*_READING).unionByName(rows))
-        with cached(tails), cached(_with_alert(readings)) as readings:
-            alerts = (
-                readings.where(F.isnotnull("opened_at"))
-                .groupBy(*self.alerts.key)
-                .agg(
-                    F.expr("max(if(is_normal, obs_time, null)) as closed_at"),
-                    F.expr("count_if(not is_normal) as n_readings"),
-                    F.min("vhi").alias("min_vhi"),
-                )
+        readings = _with_tail(_with_alert(readings))
+        self.readings.upsert(readings.where("in_tail or opened_at is not null"), batch)
+
+        alerts = (
+            self.readings.changes(batch)
+            .where(F.isnotnull("opened_at"))
+            .groupBy(*self.alerts.key)
+            .agg(
+                F.expr("max(if(is_normal, obs_time, null)) as closed_at"),
+                F.expr("count_if(not is_normal) as n_readings"),
+                F.min("vhi").alias("min_vhi"),
             )
-            # An alert that opened within the tail stays only if it was found again.
-            self.alerts.upsert(alerts, batch, deleted=tails.where("opened_at = obs_time"))
-            self.tails.upsert(_tails(readings), batch)
+        )
+        # An alert that opened within the old tail stays only if it was found again.
+        self.alerts.upsert(alerts, batch, deleted=tails.where("opened_at = obs_time"))
+
+    def tables(self) -> list[AppendTable]:
+        return [self.readings, self.alerts]
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -109,8 +115,8 @@ def _with_alert(readings: DataFrame) -> DataFrame:
     ).withColumn("opened_at", F.when(is_severe | F.col("was_open"), last_opened_at))
 
 
-def _tails(readings: DataFrame) -> DataFrame:
-    """Each series' readings from the last one that is complete and leaves no alert open.
+def _with_tail(readings: DataFrame) -> DataFrame:
+    """Add ``in_tail``, from a series' last reading that is complete and leaves no alert open.
 
     The newest publication may still gain rows, so its readings are not complete.
     """
@@ -119,5 +125,5 @@ def _tails(readings: DataFrame) -> DataFrame:
     return (
         readings.withColumn("last_published", F.max("published_at").over(series))
         .withColumn("tail_start", F.max(F.when(all_clear, F.col("obs_time"))).over(series))
-        .where("tail_start is null or obs_time >= tail_start")
+        .withColumn("in_tail", F.expr("tail_start is null or obs_time >= tail_start"))
     )

@@ -61,6 +61,9 @@ class FetchQueue(StreamJob):
             )
             self.queue.append(due, batch)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.queue, self.set_aside]
+
     def result(self) -> DataFrame:
         return self.queue.read()
 
@@ -83,6 +86,9 @@ class CurrentFiles(StreamJob):
         stored = self.files.read(before=batch, among=fetches.select("file_name").distinct())
         self.files.upsert(newest_versions(stored.unionByName(fetches)), batch)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.files]
+
     def result(self) -> DataFrame:
         return self.files.read()
 
@@ -118,6 +124,9 @@ class DistinctReadings(StreamJob):
         )
         self.readings.append(unseen, batch)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.readings]
+
     def result(self) -> DataFrame:
         """The stored readings counted per collection and date."""
         days = self.readings.read().groupBy("collection", "date")

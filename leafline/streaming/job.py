@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leafline.sources.batched_tables import AppendTable
 from leafline.sources.inputs import SCHEMAS
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -36,6 +37,10 @@ class StreamJob(ABC):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries over ``arrivals``, by name and not yet started."""
 
+    @abstractmethod
+    def tables(self) -> list[AppendTable]:
+        """The tables that the job adds batches to."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored table as it stands."""
@@ -64,6 +69,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def compact(self) -> None:
+        """Fold the batches of all the job's tables. This must not overlap with a run."""
+        for table in self.tables():
+            table.compact()
+
 
 @contextmanager
 def _partitions_for_state(spark: SparkSession) -> Iterator[None]:

@@ -8,7 +8,7 @@ from leafline.domain import COLLECTIONS
 from leafline.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between
 from leafline.functions.health import is_usable
 from leafline.operators.timeline import routed_readings
-from leafline.sources.batched_tables import KeyedTable
+from leafline.sources.batched_tables import AppendTable, KeyedTable
 from leafline.sources.pruning import on_dates_of
 from leafline.streaming.job import StreamJob
 
@@ -66,6 +66,9 @@ class AvailabilityWindows(StreamJob):
         else:
             self.windows.upsert(windows, batch)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.windows]
+
     def result(self) -> DataFrame:
         return self.windows.read()
 
@@ -124,5 +127,8 @@ class MissingCounterparts(StreamJob):
         )
         self.findings.apply(findings, batch)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.first_arrivals, self.findings]
+
     def result(self) -> DataFrame:
         return self.findings.read()

@@ -12,7 +12,7 @@ from leafline.jobs.timeline_updates import IncrementalTimeline
 from leafline.operators.baselines import OUTER_BAND, WEEK_KEY, weekly_baseline, with_week_of_year
 from leafline.operators.segments import season_pieces
 from leafline.operators.timeline import weekly_means
-from leafline.sources.batched_tables import KeyedTable
+from leafline.sources.batched_tables import AppendTable, KeyedTable
 from leafline.sources.pruning import on_dates_of
 from leafline.sources.tables import replace_table
 from leafline.streaming.job import StreamJob
@@ -34,6 +34,9 @@ class LiveTimeline(StreamJob):
         """Add one batch. Load 0 is left for ``timeline.create``, which can seed the table."""
         self.timeline.merge_load(observations, load_no=batch + 1)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.timeline.table]
+
     def result(self) -> DataFrame:
         return self.timeline.table.read().select(
             *SERIES_KEY, "obs_time", "date", "day_of_year", "n_rows", "vhi", "updated_at"
@@ -95,6 +98,9 @@ class LiveWeeks(_TimelineView):
         # A late NaN can take a week's only value away, so touched weeks that are not rebuilt go.
         self.weeks.upsert(placed, batch, deleted=touched)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.passes.table, self.weeks]
+
     def result(self) -> DataFrame:
         return self.weeks.read()
 
@@ -115,5 +121,8 @@ class LiveSeasonLines(_TimelineView):
         pieces = season_pieces(self.passes.table.read(among=touched), self.year)
         self.pieces.upsert(pieces, batch, deleted=touched)
 
+    def tables(self) -> list[AppendTable]:
+        return [self.passes.table, self.pieces]
+
     def result(self) -> DataFrame:
         return self.pieces.read()

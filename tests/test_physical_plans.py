@@ -48,7 +48,7 @@ def test_chart_filters_reach_the_scan_of_raw_observations(spark, odd_dir, plan_o
     scans = [line for line in plan.splitlines() if "observations.parquet" in line]
     assert scans
     for scan in scans:
-        assert "EqualTo(collection,forest)" in scan and "LessThan(obs_time," in scan
+        assert "EqualNullSafe(collection,forest)" in scan and "LessThan(obs_time," in scan
         assert "file_name" not in scan and "published_at" not in scan
 
 

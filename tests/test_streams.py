@@ -74,7 +74,7 @@ class Landing:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_arbitrary_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_batches_crash_and_compaction_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
     make_job, order = JOBS[name]
     landing = Landing(make_job(spark, str(tmp_path), odd_dir), tmp_path)
     rows = pq.read_table(f"{odd_dir}/{landing.job.source}.parquet")
@@ -94,6 +94,7 @@ def test_arbitrary_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path,
         patch.setattr(batched_tables, "replace_table", write_and_crash)
         landing.deliver(rows[first_cut:second_cut])
 
+    landing.job.compact()
     result = landing.deliver(rows[second_cut:])
     assert_same_table(result.toArrow(), run_sql(odd_dir, equivalent_sql(name)))
 
@@ -141,7 +142,8 @@ def test_alerts_follow_readings_whose_rows_span_batches(spark, tmp_path):
     assert alerts_after((2, 25)) == [(days[1], None, 2, 5)]
     assert alerts_after((3, 40), (4, 30)) == [(days[1], days[3], 2, 5)]
     assert alerts_after((5, 19)) == [(days[1], days[3], 2, 5), (days[5], None, 1, 19)]
-    assert rows_of(landing.job.tails.read(), "obs_time") == [(days[4],), (days[5],)]
+    tail = landing.job.readings.read().where("in_tail")
+    assert rows_of(tail, "obs_time") == [(days[4],), (days[5],)]
 
 
 def test_a_counterpart_deletes_or_revises_its_finding(spark, tmp_path):

@@ -95,12 +95,15 @@ def test_a_missing_folder_or_column_fails_the_build(spark, tmp_path):
         read_mirror(spark, str(tmp_path))
 
 
-def test_a_single_file_without_a_column_fails_the_build(spark, tmp_path):
+def test_one_file_without_a_column_fails_the_build_and_spares_the_old_table(spark, tmp_path):
     columns = {"region_nr": [1], "date": [day("2024-05-01")], "vhi_mean": [1.0]}
     write_mirror(tmp_path, **columns, availability_percentage=[90.0])
+    publish_timeline(read_mirror(spark, str(tmp_path)), str(tmp_path))
+
     pq.write_table(pa.table(columns), tmp_path / "forest" / "zz.parquet")
     with pytest.raises(SparkRuntimeException, match="zz.parquet lacks the column availability"):
-        build_timeline(read_mirror(spark, str(tmp_path))).collect()
+        publish_timeline(read_mirror(spark, str(tmp_path)), str(tmp_path))
+    assert read_timeline(spark, f"{tmp_path}/timeline").count() == 2
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):

@@ -1,10 +1,12 @@
 """Lasting drops in a region's forest health, such as storm or pest damage."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.domain import FOREST, SERIES_KEY
-from leafline.functions.windows import within_days
+from leafline.functions.windows import along_series, within_days
 from leafline.models.curves import with_anomaly
 from leafline.models.least_squares import fit_least_squares, linear_prediction
 from leafline.operators.spatial import MIN_CONTRAST_NEIGHBOURS, with_neighbour_mean
@@ -14,9 +16,9 @@ from leafline.sources.scratch import materialize
 
 # The periods around a candidate week, in days from it, and the weekly means that each needs.
 _PERIODS = {"before": (-364, -7, 20), "after": (0, 175, 10), "later": (182, 357, 10)}
-# Turns a median absolute deviation into a standard deviation.
-_MAD_TO_SD = 1.4826
-_MIN_NOISE = 0.5
+_JUMP_MEANS = 4
+# Turns the mean absolute value of normal noise into its standard deviation.
+_TO_DEVIATION = math.sqrt(math.pi / 2)
 _LASTING_SHARE = 1 / 3
 
 
@@ -48,38 +50,31 @@ def local_anomalies(weekly: DataFrame, tiles: DataFrame) -> DataFrame:
 
 
 def find_breaks(
-    weekly: DataFrame, tiles: DataFrame, min_drop: float = 10, min_score: float = 3
+    weekly: DataFrame, tiles: DataFrame, min_drop: float = 10, min_score: float = 3.25
 ) -> DataFrame:
     """The weeks at which a region's local anomaly steps down and stays down.
 
-    ``drop_vhi`` is the mean of the year before less that of the half year after. A steady trend
-    adds the same amount to this difference in every week, so the region's median difference is
-    taken off. ``score`` is the drop in robust standard deviations of the region's differences. A
-    break is the deepest drop within a year on either side. It is 'confirmed' if a third of it is
-    still there in the second half year (``remaining_drop``), and 'provisional' while that half
-    year is unobserved.
+    ``drop_vhi`` is the level of the year before less that of the half year after. Damage is both
+    lasting and sudden, so ``score`` is the mean of two standard scores: of that drop, and of the
+    jump between the four means on either side. A break has the best score within a year on either
+    side. It is 'confirmed' if a third of it is still there in the second half year
+    (``remaining_drop``), and 'provisional' while that half year is unobserved.
     """
-    levels = {}
-    for name, (first, last, min_weeks) in _PERIODS.items():
-        period = within_days("week_start", first, last)
-        is_observed = F.count("*").over(period) >= min_weeks
-        levels[name] = F.when(is_observed, F.avg("residual").over(period))
-
-    series = Window.partitionBy(*SERIES_KEY)
-    noise = F.greatest(_MAD_TO_SD * F.median(F.abs("drop_vhi")).over(series), F.lit(_MIN_NOISE))
-    deepest_week = F.max_by("week_start", "drop_vhi").over(within_days("week_start", -364, 364))
+    steps = materialize(_measure_steps(local_anomalies(weekly, tiles)))
+    # A single row. One region's few years would give too shaky a measure of the noise.
+    noise = steps.groupBy("collection").agg(
+        F.expr(f"avg(abs(evidence)) * {_TO_DEVIATION}d as evidence_noise"),
+        F.expr(f"avg(abs(jump)) * {_TO_DEVIATION}d as jump_noise"),
+    )
+    score = (F.try_divide("evidence", "evidence_noise") + F.try_divide("jump", "jump_noise")) / 2
+    best_week = F.max_by("week_start", "score").over(within_days("week_start", -364, 364))
     breaks = (
-        local_anomalies(weekly, tiles)
-        .withColumns(levels)
-        .where("before is not null and after is not null")
-        .withColumn("drift", F.median(F.expr("before - after")).over(series))
-        .withColumn("drop_vhi", F.expr("round(before - after - drift, 6)"))
-        # The later period lies 65 weeks after the earlier one where the other lies 39 weeks after.
-        .withColumn("remaining_drop", F.expr("round(before - later - drift * 65 / 39, 6)"))
-        .withColumns({"score": F.col("drop_vhi") / noise, "break_week": deepest_week})
-        .where("week_start = break_week")
-        .where((F.col("drop_vhi") >= min_drop) & (F.col("score") >= min_score))
-        .where(F.isnull("later") | (F.col("remaining_drop") >= F.col("drop_vhi") * _LASTING_SHARE))
+        steps.join(F.broadcast(noise), "collection")
+        .withColumn("score", score)
+        .where(F.col("score") >= min_score)
+        .withColumn("break_week", best_week)
+        .where((F.col("week_start") == F.col("break_week")) & (F.col("drop_vhi") >= min_drop))
+        .where(F.nvl("remaining_drop", "drop_vhi") >= F.col("drop_vhi") * _LASTING_SHARE)
     )
     return breaks.join(tiles, "region", "left").selectExpr(
         "region",
@@ -88,5 +83,35 @@ def find_breaks(
         "drop_vhi",
         "remaining_drop",
         "score",
-        "if(later is null, 'provisional', 'confirmed') as status",
+        "if(remaining_drop is null, 'provisional', 'confirmed') as status",
+    )
+
+
+def _measure_steps(residuals: DataFrame) -> DataFrame:
+    """Each candidate week's drops and ``jump``; ``evidence`` weighs the drop by its means.
+
+    A steady trend adds the same amount to the drop of every week, so the median drop is taken off.
+    """
+    levels = {}
+    for name, (first, last, min_means) in _PERIODS.items():
+        period = within_days("week_start", first, last)
+        levels[f"n_{name}"] = F.count("*").over(period)
+        levels[name] = F.when(levels[f"n_{name}"] >= min_means, F.avg("residual").over(period))
+    by_week = along_series("week_start")
+    just_before = F.avg("residual").over(by_week.rowsBetween(-_JUMP_MEANS, -1))
+    just_after = F.avg("residual").over(by_week.rowsBetween(0, _JUMP_MEANS - 1))
+    drift = F.median(F.expr("before - after")).over(Window.partitionBy(*SERIES_KEY))
+    return (
+        residuals.withColumns({**levels, "jump": just_before - just_after})
+        .where("before is not null and after is not null")
+        .withColumn("drift", drift)
+        .selectExpr(
+            *SERIES_KEY,
+            "week_start",
+            "jump",
+            "before - after - drift as drop_vhi",
+            "(before - after - drift) / sqrt(1 / n_before + 1 / n_after) as evidence",
+            # From middle to middle, the later period is 65 weeks on and the other 39.
+            "before - later - drift * 65 / 39 as remaining_drop",
+        )
     )

@@ -21,6 +21,7 @@ from leafline.functions.windows import within_days
 from leafline.models.curves import normal_at, with_unseen_anomaly
 from leafline.models.least_squares import fit_on_other_folds, linear_prediction
 from leafline.operators.baselines import ALL_BANDS, band_edges, bands_as_rows
+from leafline.operators.percentiles import exact_percentiles
 from leafline.sources.scratch import materialize
 
 # An outlook starts from a series' last mean, if that is at most this many weeks old.
@@ -130,9 +131,9 @@ def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
     forecasts = predict_ahead(weekly, year, leads, in_season("target_week"))
 
     edges = band_edges(ALL_BANDS)
-    error = clipped(F.col("actual_vhi")) - F.col("forecast_vhi")
-    offsets = F.percentile_approx(error, [edge / 100 for edge in edges])
-    spreads = forecasts.where("is_example").groupBy(*_MODEL_KEY).agg(offsets.alias("offsets"))
+    # Errors in whole hundredths have few distinct values, which are counted before the shuffle.
+    error = F.rint(100 * (clipped(F.col("actual_vhi")) - F.col("forecast_vhi"))) / 100
+    spreads = exact_percentiles(forecasts.where("is_example"), _MODEL_KEY, error, edges)
 
     starts = forecasts.where(
         F.col("week_start").between(as_of - dt.timedelta(weeks=MAX_STALE_WEEKS), as_of)
@@ -147,10 +148,7 @@ def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
             F.col("lead").alias("weeks_ahead"),
             "forecast_vhi",
             "actual_vhi",
-            *(
-                clipped(F.expr(f"forecast_vhi + offsets[{i}]")).alias(f"p{edge}")
-                for i, edge in enumerate(edges)
-            ),
+            *(clipped(F.expr(f"forecast_vhi + p{edge}")).alias(f"p{edge}") for edge in edges),
         )
     )
     return bands_as_rows(outlook, ALL_BANDS)

@@ -77,16 +77,16 @@ def interpolate_gaps(daily: DataFrame, max_gap_days: int = 14) -> DataFrame:
     by_date = along_series("date")
     spans = daily.withColumns(
         {
-            "days_to_next": F.datediff(F.lead("date").over(by_date), "date"),
+            "span": F.datediff(F.lead("date").over(by_date), "date"),
             "next_vhi": F.lead("vhi").over(by_date),
         }
     )
-    gap = F.col("days_to_next") - 1
+    gap = F.col("span") - 1
     offsets = F.sequence(F.lit(0), F.when(gap <= max_gap_days, gap).otherwise(0))
     return spans.withColumn("offset", F.explode(offsets)).selectExpr(
         *SERIES_KEY,
         "date_add(date, offset) as date",
-        "if(offset = 0, vhi, vhi + (next_vhi - vhi) * offset / days_to_next) as vhi",
+        "if(offset = 0, vhi, (vhi * (span - offset) + next_vhi * offset) / span) as vhi",
         "offset > 0 as is_filled",
     )
 

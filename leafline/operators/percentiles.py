@@ -39,12 +39,12 @@ def exact_percentiles(
         brackets = _brackets_by_ranking(values, keys, percents, weight)
         if aggregates:
             brackets = join_on(brackets, values.groupBy(*keys).agg(*aggregates), keys)
-    interpolated = (
-        f"if(low{p} = high{p}, low{p},"
-        f" low{p} + (high{p} - low{p}) * ((n_values - 1) * {p} % 100) / 100) as p{p}"
-        for p in percents
-    )
-    return brackets.selectExpr(*keys, *extras, "n_values", *interpolated)
+    return brackets.selectExpr(*keys, *extras, "n_values", *map(_interpolated, percents))
+
+
+def _interpolated(p: int) -> str:
+    share = f"((n_values - 1) * {p} % 100 / 100)"
+    return f"if(low{p} = high{p}, low{p}, low{p} * (1 - {share}) + high{p} * {share}) as p{p}"
 
 
 def _bracket_positions(count: str, percents: Sequence[int]) -> dict[str, str]:

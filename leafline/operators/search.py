@@ -89,8 +89,9 @@ def answer_searches(searches: DataFrame, pages: DataFrame) -> DataFrame:
         "catalog_name", "item_id", "rows_before", bucket("rows_before").alias("bucket")
     )
     probes = explode_range(runs, bucket("first"), bucket("last"), "bucket")
+    # Broadcast probes would leave a busy catalog's matches to the few tasks that read it.
     return (
-        join_on(probes, numbered, ["catalog_name", "bucket"])
+        join_on(probes, numbered.hint("merge"), ["catalog_name", "bucket"])
         .where("rows_before between first and last")
         .select("search_id", "item_id")
         .distinct()

@@ -38,7 +38,9 @@ def cut_at_thresholds(
     left, right = F.coalesce(left_cut, start), F.coalesce(right_cut, end)
 
     def week_at(cut: Column) -> Column:
-        return first_week + F.try_divide(cut - start, end - start) * (last_week - first_week)
+        # A line that starts at infinity meets every threshold only at its end.
+        share = F.nanvl(F.try_divide(cut - start, end - start), F.lit(1.0))
+        return first_week + share * (last_week - first_week)
 
     return pieces.select(
         *keys,

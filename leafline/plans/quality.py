@@ -1,4 +1,4 @@
-"""Queries that take data in and judge its quality."""
+"""Queries that take data in and assess its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -2,7 +2,8 @@
 WITH around AS (
     SELECT a.region, b.region AS neighbour
     FROM tiles a
-    JOIN tiles b ON greatest(abs(a.tile_row - b.tile_row), abs(a.tile_col - b.tile_col)) = 1
+    JOIN tiles b ON greatest(abs(a.tile_row - b.tile_row), abs(a.tile_col - b.tile_col)) <= 1
+    WHERE a.region <> b.region
 )
 SELECT w.*, count(*)::INT AS n_neighbours, avg(n.vhi) AS neighbour_vhi,
        round(avg(n.vhi) - w.vhi, 6) AS shortfall

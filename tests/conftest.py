@@ -2,7 +2,7 @@ import pytest
 
 from leafline.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_inputs
+from tests.support import MANY_PARTITIONS, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -58,11 +58,4 @@ def configure(spark):
 
 @pytest.fixture
 def many_partitions(configure):
-    """Keep even tiny frames spread over several tasks and joined by shuffle, as large ones are."""
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(MANY_PARTITIONS)

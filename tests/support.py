@@ -17,6 +17,13 @@ from leafline.sources.inputs import SCHEMAS
 
 NAN = math.nan
 
+# Keeps even tiny frames spread over several tasks and joined by shuffle, as large ones are.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

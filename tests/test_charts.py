@@ -1,6 +1,7 @@
 """Baselines, classified pieces, tile maps and the report."""
 
 import datetime as dt
+import math
 import random
 from itertools import groupby, pairwise
 
@@ -53,6 +54,11 @@ def test_ends_on_a_threshold_are_not_cut(spark):
     assert pieces_of(spark, {20: 20, 21: 20, 22: 40}) == [(20, 21, 20, 20, 2), (21, 22, 20, 40, 2)]
 
 
+def test_an_infinite_value_leaves_the_weeks_of_its_pieces_finite(spark):
+    weeks = [piece[:2] for piece in pieces_of(spark, {20: 70, 21: math.inf, 22: 70})]
+    assert weeks == [(20, 20), (20, 21), (21, 22), (22, 22)]
+
+
 def test_gaps_are_bridged_but_not_season_edges_or_missing_values(spark):
     weeks = {19: 50, 20: 50, 23: 50, 24: NAN, 29: 50, 30: 50, 31: 50}
     assert pieces_of(spark, weeks) == [(20, 23, 50, 50, 3), (29, 30, 50, 50, 3)]

@@ -1,32 +1,46 @@
 """Every named query against its SQL equivalent, and on tables without any rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leafline.plans.equivalent_sql import equivalent_sql, names_with_sql
 from leafline.plans.registry import named_queries
-from tests.support import assert_same_table, run_sql, sample_dir
+from tests.support import MANY_PARTITIONS, assert_same_table, run_sql, sample_dir
 
 QUERIES = named_queries()
 
 
-def check_against_sql(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    expected = run_sql(data_dir, equivalent_sql(name))
-    assert expected.num_rows > 0
-    assert_same_table(result.toArrow(), expected)
+@pytest.fixture(scope="module")
+def folders(odd_dir, empty_dir):
+    return {"sample": sample_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", names_with_sql())
-def test_matches_sql_on_the_sample(spark, name):
-    check_against_sql(spark, name, sample_dir("sf0.01"))
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected cases as futures. Small queries are mostly planning, so several run at once."""
+    shuffling = spark.newSession()
+    for setting, value in MANY_PARTITIONS.items():
+        shuffling.conf.set(setting, value)
+
+    def run(name, tables):
+        return QUERIES[name](shuffling if tables == "odd" else spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_matches_sql_on_odd_rows(spark, name, odd_dir, many_partitions):
-    check_against_sql(spark, name, odd_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_matches_its_sql(runs, folders, tables, name):
+    expected = run_sql(folders[tables], equivalent_sql(name))
+    assert expected.num_rows > 0
+    assert_same_table(runs[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, name, empty_dir):
-    expected_rows = 50 if name == "class_transitions" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows
+@pytest.mark.parametrize("tables", ["empty"])
+def test_runs_without_any_rows(runs, tables, name):
+    assert runs[name, tables].result().num_rows == (50 if name == "class_transitions" else 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leafline.functions.health import nan_to_null
 from leafline.operators.joins import join_on
 from leafline.operators.ordering import with_positions
+from leafline.sources.scratch import materialize
 
 # The most values of one group that are sorted inside one task.
 MAX_VALUES_IN_TASK = 2_000_000
@@ -28,18 +29,32 @@ def exact_percentiles(
     ``weight``, a row stands for as many equal values as that column says. ``extras`` are further
     aggregates of the same groups.
 
-    ``largest_group`` is an upper bound on the rows of a group, if the caller has one. Groups known
-    to be small are each sorted in one task. Otherwise the values are ranked across the cluster.
+    By default the values are ranked across the cluster, which suits groups of any size. A caller
+    that expects small groups gives ``largest_group``, an upper bound on their rows. If that fits a
+    task, each group is sorted in one. If not, the groups are counted and the large ones ranked.
     """
     values = rows.withColumn("_value", nan_to_null(value))
     aggregates = [aggregate.alias(name) for name, aggregate in extras.items()]
-    if not weight and largest_group is not None and largest_group <= MAX_VALUES_IN_TASK:
-        brackets = _brackets_by_sorting(values, keys, percents, aggregates)
-    else:
-        brackets = _brackets_by_ranking(values, keys, percents, weight)
+    columns = [*keys, *extras, "n_values", *map(_interpolated, percents)]
+
+    def by_sorting(part: DataFrame) -> DataFrame:
+        return _brackets_by_sorting(part, keys, percents, aggregates).selectExpr(*columns)
+
+    def by_ranking(part: DataFrame) -> DataFrame:
+        brackets = _brackets_by_ranking(part, keys, percents, weight)
         if aggregates:
-            brackets = join_on(brackets, values.groupBy(*keys).agg(*aggregates), keys)
-    return brackets.selectExpr(*keys, *extras, "n_values", *map(_interpolated, percents))
+            brackets = join_on(brackets, part.groupBy(*keys).agg(*aggregates), keys)
+        return brackets.selectExpr(*columns)
+
+    if largest_group is None or weight:
+        return by_ranking(values)
+    if largest_group <= MAX_VALUES_IN_TASK:
+        return by_sorting(values)
+    large = materialize(values.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_IN_TASK))
+    if large.isEmpty():
+        return by_sorting(values)
+    small_groups = by_sorting(join_on(values, large, keys, "left_anti"))
+    return small_groups.union(by_ranking(join_on(values, large, keys, "left_semi")))
 
 
 def _interpolated(p: int) -> str:

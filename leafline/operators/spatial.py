@@ -7,7 +7,7 @@ large the map or the drought is, and only what crosses a block's edge takes a fu
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import SERIES_KEY, STRESSED_BELOW
@@ -181,16 +181,19 @@ def _spread_in_blocks(cells: DataFrame, fill_rounds: range, block_tiles: int) ->
     columns, margin = cells.columns, len(fill_rounds)
 
     def spread_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        is_own = (block["tile_row"] // block_tiles == block["tile_row_block"]) & (
-            block["tile_col"] // block_tiles == block["tile_col_block"]
-        )
-        if is_own.any():
-            block = spread_values(block, fill_rounds)
-        return block.loc[is_own, columns]
+        return spread_values(block, fill_rounds).loc[block["is_own"], columns]
+
+    def block_at(axis: str, distance: int) -> Column:
+        # The first block starts a margin before the map, so that no copies fall off that side.
+        return F.floor((F.col(axis) + margin + distance) / block_tiles)
 
-    copies = cells
+    copies, is_own = cells, F.lit(True)
     for axis in _PLACE:
-        first, last = (F.floor((F.col(axis) + shift) / block_tiles) for shift in (-margin, margin))
-        copies = copies.withColumn(f"{axis}_block", F.explode(F.sequence(first, last)))
-    blocks = copies.groupBy(*MAP_KEY, "tile_row_block", "tile_col_block")
-    return blocks.applyInPandas(spread_in_block, cells.schema)
+        in_reach = F.sequence(block_at(axis, -margin), block_at(axis, margin))
+        copies = copies.withColumn(f"{axis}_block", F.explode(in_reach))
+        is_own &= F.col(f"{axis}_block") == block_at(axis, 0)
+    return (
+        copies.withColumn("is_own", is_own)
+        .groupBy(*MAP_KEY, "tile_row_block", "tile_col_block")
+        .applyInPandas(spread_in_block, cells.schema)
+    )

@@ -15,7 +15,7 @@ from leafline.operators.ordering import with_positions
 from leafline.operators.spatial import fill_weekly_maps, label_patches
 from leafline.operators.spreading import explode_range
 from leafline.plans.equivalent_sql import equivalent_sql
-from leafline.plans.history import weekly_vs_history
+from leafline.plans.history import season_chart_backfill, weekly_vs_history
 from tests.support import NAN, assert_same_table, day, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -40,7 +40,7 @@ def test_positions_run_on_across_blocks(spark):
     assert rows_of(positions, "n", "rows_before", "group_rows") == expected
 
 
-@pytest.mark.parametrize("largest_group", [None, 1000], ids=["ranked", "sorted"])
+@pytest.mark.parametrize("largest_group", [None, 1000, 10**9], ids=["ranked", "sorted", "counted"])
 def test_percentiles_equal_numpy(spark, largest_group):
     chance, percents = random.Random(2), [0, 10, 33, 50, 95, 100]
     groups = {1: [7.0], 2: [1.0, 2.0], 3: [chance.randrange(40) / 4 for _ in range(500)]}
@@ -51,10 +51,11 @@ def test_percentiles_equal_numpy(spark, largest_group):
     assert rows_of(result) == [*expected, (4, 0, *[None] * len(percents))]
 
 
-def test_baselines_are_the_same_when_series_are_too_long_for_one_task(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(percentiles, "MAX_VALUES_IN_TASK", 10)
-    expected = run_sql(odd_dir, equivalent_sql("weekly_vs_history"))
-    assert_same_table(weekly_vs_history(spark, odd_dir).toArrow(), expected)
+@pytest.mark.parametrize("query", [weekly_vs_history, season_chart_backfill])
+def test_baselines_are_the_same_when_some_groups_exceed_a_task(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(percentiles, "MAX_VALUES_IN_TASK", 5)
+    expected = run_sql(odd_dir, equivalent_sql(query.__name__))
+    assert_same_table(query(spark, odd_dir).toArrow(), expected)
 
 
 def test_a_long_range_is_expanded_by_many_tasks(spark):

@@ -30,11 +30,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/leafline-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``frame`` to a new shared folder and read it back. The folder goes when Spark exits."""
     spark = frame.sparkSession
     folder = fresh_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder, compression=compression)
     store, path = locate(spark, folder)
     store.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = supersede(links, _small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.kernels import closest_points
 from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import materialize, supersede
 
 CELL_POINTS = 1024
 _SLABS = 4
@@ -36,12 +36,14 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
         .agg(F.min("id").alias("site"), F.collect_list("id").alias("ids"))
     )
     sites, levels = _assign_cells(sites, cell_points)
-    found = _search(sites.withColumn("reach", F.lit(float("inf"))), sites, wanted)
+    at_home = sites.withColumns({"reach": F.lit(float("inf")), "party": F.lit(0)})
+    found = _search(at_home, at_home, wanted)
     if levels:
         found = materialize(found)
         reach = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(float("inf"))
         queries = sites.join(found.groupBy("site").agg(reach.alias("reach")), "site")
-        found = found.union(_search(_other_cells_in_reach(queries, levels), sites, wanted))
+        visits = materialize(_other_cells_in_reach(queries, levels))
+        found = found.union(_search(*_in_parties(visits, sites, 4 * cell_points), wanted))
 
     closest_first = Window.partitionBy("site").orderBy("distance", "neighbour")
     answers = (
@@ -78,11 +80,10 @@ def _assign_cells(sites: DataFrame, cell_points: int) -> tuple[DataFrame, list[D
             .selectExpr("cell", "axis", "options[axis] as cuts")
         )
         slab = f"size(filter(cuts, cut -> cut < vector[axis] + {nudge}))"
-        sites = materialize(
-            join_on(sites, level, ["cell"]).selectExpr(
-                "site", "ids", "vector", f"cell * {_SLABS} + {slab} as cell"
-            )
+        divided = join_on(sites, level, ["cell"]).selectExpr(
+            "site", "ids", "vector", f"cell * {_SLABS} + {slab} as cell"
         )
+        sites = supersede(sites, divided)
         levels.append(level)
     return sites, levels
 
@@ -109,6 +110,15 @@ def _other_cells_in_reach(queries: DataFrame, levels: list[DataFrame]) -> DataFr
     return visits.where("cell != home")
 
 
+def _in_parties(visits: DataFrame, sites: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """Deal each cell's visitors to parties of about ``size``, and copy its sites for each party."""
+    parties = visits.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parties"))
+    return (
+        join_on(visits, parties, ["cell"]).selectExpr("*", "pmod(xxhash64(site), parties) party"),
+        sites.join(parties, "cell").selectExpr("*", "explode(sequence(0, parties - 1)) party"),
+    )
+
+
 def _search(queries: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
     """For each query, its ``wanted`` closest points within reach in the cell that it visits."""
 
@@ -129,10 +139,12 @@ def _search(queries: DataFrame, sites: DataFrame, wanted: int) -> DataFrame:
             }
         )
 
-    residents = sites.selectExpr("cell as home", "vector as position", "explode(ids) as id")
+    residents = sites.selectExpr(
+        "cell as home", "party as host", "vector as position", "explode(ids) as id"
+    )
     return (
-        queries.select("cell", "site", "vector", "reach")
-        .groupBy("cell")
-        .cogroup(residents.groupBy("home"))
+        queries.select("cell", "party", "site", "vector", "reach")
+        .groupBy("cell", "party")
+        .cogroup(residents.groupBy("home", "host"))
         .applyInPandas(search_cell, "site bigint, neighbour bigint, distance double")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import materialize, supersede
 
 
 def walk_pages(pages: DataFrame) -> DataFrame:
@@ -65,10 +65,11 @@ def _number_steps(chain: DataFrame) -> DataFrame:
             .agg((F.min("step") + stride).alias("reached_at"))
         )
         onward = chain.selectExpr("page_id as jump", "jump as double_jump")
-        chain = materialize(
+        chain = supersede(
+            chain,
             join_on(chain, onward, ["jump"], "left")
             .join(reached, "page_id", "left")
-            .selectExpr("page_id", "double_jump as jump", "coalesce(step, reached_at) as step")
+            .selectExpr("page_id", "double_jump as jump", "coalesce(step, reached_at) as step"),
         )
         stride *= 2
     return chain.where(F.isnotnull("step")).select("page_id", "step")

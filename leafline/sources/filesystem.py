@@ -9,10 +9,43 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders that a Spark write has completed."""
-    store, markers = locate(spark, f"{folder}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in store.globStatus(markers) or ()]
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its scheme."""
+    store, path = locate(spark, location)
+    return store.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    store, path = locate(spark, location)
+    return store.exists(path)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in or below a folder."""
+    store, path = locate(spark, folder)
+    return store.getContentSummary(path).getLength()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it is there."""
+    store, path = locate(spark, location)
+    store.mkdirs(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that is still free."""
+    store, path = locate(spark, target)
+    store.mkdirs(path.getParent())
+    if store.exists(path) or not store.rename(locate(spark, source)[1], path):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
+    store, paths = locate(spark, f"{folder}/{pattern}")
+    found = (status.getPath().toString() for status in store.globStatus(paths) or ())
+    return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

@@ -6,13 +6,20 @@ any executor, and gives the optimizer their true size when it picks a join strat
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafline.sources.filesystem import locate
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps_of_call: ContextVar[list[DataFrame]] = ContextVar("steps_of_call")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,19 +32,79 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing has used yet."""
-    return f"{_shared_root(spark)}/leafline-{label}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, label: str, keep: bool = True) -> str:
+    """A location in the shared folder that nothing has used yet.
+
+    Unless it is to be kept, it is created here and goes when Spark exits.
+    """
+    folder = f"{_shared_root(spark)}/leafline-{label}-{uuid.uuid4().hex}"
+    if not keep:
+        store, path = locate(spark, folder)
+        store.mkdirs(path)
+        store.deleteOnExit(path)
+    return folder
 
 
 def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``frame`` to a new shared folder and read it back. The folder goes when Spark exits."""
     spark = frame.sparkSession
-    folder = fresh_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(folder, compression=compression)
-    store, path = locate(spark, folder)
-    store.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = fresh_folder(spark, "step", keep=False)
+    frame.write.mode("append").parquet(folder, compression=compression)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    _step_folders[stored] = folder
+    _steps_of_call.get([]).append(stored)
+    return stored
+
+
+def supersede(earlier: DataFrame, frame: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, then free what ``materialize`` wrote for the last."""
+    stored = materialize(frame)
+    _free(earlier)
+    return stored
+
+
+def frees_its_steps(function: Callable) -> Callable:
+    """Free what ``function`` materialized when it returns. A resulting frame is stored first."""
+
+    @wraps(function)
+    def run(*arguments, **settings):
+        outer = _steps_of_call.set(steps := [])
+        try:
+            result = function(*arguments, **settings)
+        finally:
+            _steps_of_call.reset(outer)
+        if isinstance(result, DataFrame):
+            result = materialize(result)
+        for step in steps:
+            _free(step)
+        return result
+
+    return run
+
+
+def _free(stored: DataFrame) -> None:
+    if folder := _step_folders.pop(stored, None):
+        store, path = locate(stored.sparkSession, folder)
+        store.delete(path, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden location within ``parent``, for files that are then renamed into place."""
+    store, path = locate(spark, folder := f"{parent}/.leafline-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        store.delete(path, True)
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """``frame`` for several branches of one plan, which then share its scan and its shuffles.
+
+    Spark reuses a shuffle only if all below it is equal. A generator keeps each branch's own
+    filters and column choices from being pushed down there.
+    """
+    return frame.select(F.stack(F.lit(1), *frame.columns).alias(*frame.columns))
 
 
 @contextmanager

@@ -1,20 +1,42 @@
 """Plain Parquet tables that a job writes in full."""
 
-from collections.abc import Sequence
+import posixpath
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from leafline.sources.filesystem import check_replaceable
+from leafline.sources.filesystem import check_replaceable, exists, qualified, rename
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free location whose content takes the place of ``path`` if the block succeeds.
+
+    Nothing is deleted: what was at ``path`` stays beside it in a hidden ``.replaced`` folder.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    check_replaceable(spark, path)
+    parent, name = posixpath.split(qualified(spark, path))
+    beside = f"{parent}/.{name}.{time.time_ns()}"
+    yield f"{beside}.new"
+    rename(spark, path, f"{beside}.replaced")
+    try:
+        rename(spark, f"{beside}.new", path)
+    except Exception:
+        rename(spark, f"{beside}.replaced", path)
+        raise
 
 
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``frame`` in place of any earlier table at ``path`` and return the stored rows."""
-    check_replaceable(frame.sparkSession, path)
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    """Write ``frame`` in place of any earlier table at ``path`` and return the stored rows.
+
+    A write that fails leaves the earlier table as it was.
+    """
+    with replacing(frame.sparkSession, path) as folder:
+        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)

@@ -87,6 +87,29 @@ def test_published_files_are_read_whatever_their_column_types(spark, tmp_path, t
     ]
 
 
+def test_files_of_one_folder_may_differ_and_none_is_passed_over(spark, tmp_path):
+    columns = {"region_nr": [1], "date": [day("2024-05-01")], "vhi_mean": [-987654321.0]}
+    write_mirror(tmp_path, **columns, availability_percentage=[90.0])
+    text = {"Availability_Percentage": [90], "VHI_MEAN": [2.0], "date": ["2024-05-01T10:30:00.5"]}
+    for region, name in enumerate(["_current_x", ".dotted", "odd [1]{*} ?%20"], start=2):
+        table = pa.table(text | {"REGION_NR": [str(region)]})
+        pq.write_table(table, tmp_path / "forest" / f"{name}.parquet")
+    forest = read_mirror(spark, str(tmp_path)).where("collection = 'forest'")
+    assert rows_of(forest, "region_nr", "obs_time", "vhi_mean") == [
+        (1, at("2024-05-01"), -987654321),
+        *((region, at("2024-05-01 10:30:00.500"), 2) for region in (2, 3, 4)),
+    ]
+
+
+def test_an_unreadable_date_or_file_fails_by_name(spark, tmp_path):
+    write_mirror(tmp_path, region_nr=[1], date=["soon"], vhi_mean=[1], availability_percentage=[90])
+    with pytest.raises(SparkRuntimeException, match="pass.parquet holds an unreadable date: soon"):
+        read_mirror(spark, str(tmp_path)).collect()
+    (tmp_path / "forest" / "cut.parquet").touch()
+    with pytest.raises(MirrorError, match="cut.parquet is no Parquet file"):
+        read_mirror(spark, str(tmp_path))
+
+
 def test_a_missing_folder_or_column_fails_the_build(spark, tmp_path):
     with pytest.raises(MirrorError, match="No Parquet files"):
         read_mirror(spark, str(tmp_path))
@@ -101,7 +124,7 @@ def test_one_file_without_a_column_fails_the_build_and_spares_the_old_table(spar
     publish_timeline(read_mirror(spark, str(tmp_path)), str(tmp_path))
 
     pq.write_table(pa.table(columns), tmp_path / "forest" / "zz.parquet")
-    with pytest.raises(SparkRuntimeException, match="zz.parquet lacks the column availability"):
+    with pytest.raises(MirrorError, match="zz.parquet lacks the column availability"):
         publish_timeline(read_mirror(spark, str(tmp_path)), str(tmp_path))
     assert read_timeline(spark, f"{tmp_path}/timeline").count() == 2
 

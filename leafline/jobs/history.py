@@ -1,11 +1,12 @@
 """Stored history: the daily baseline from year to year, and the season chart of past years."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.functions.dates import before_year
 from leafline.functions.health import is_present
 from leafline.operators.baselines import DAY_KEY, daily_baseline, seasons_against_their_past
+from leafline.operators.joins import join_on
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.tables import replace_table
 
@@ -38,18 +39,17 @@ class StoredBaseline:
         if previous_year is None:
             raise ValueError(f"No baseline from before {year} is stored at {self.table.path}")
         key = list(DAY_KEY)
-        is_touched = F.bool_or(~before_year(previous_year) & is_present("vhi"))
-        rolled = self._build(timeline, year, is_touched=is_touched)
-        self.table.upsert(rolled.where("is_touched"), batch=year)
+        is_new = ~before_year(previous_year) & before_year(year) & is_present("vhi")
+        touched = timeline.where(is_new).select(*key).distinct()
+        self.table.upsert(self._build(join_on(timeline, touched, key, "left_semi"), year), year)
 
         old = self.table.read(before=year).toDF(*key, "old_n", "old_p10", "old_p90")
         changes = self.table.changes(year).join(old, key, "left").fillna({"old_n": 0})
         return changes.select(*old.columns, "n_values", "p10", "p90")
 
     @staticmethod
-    def _build(timeline: DataFrame, year: int, **extras: Column) -> DataFrame:
-        baseline = daily_baseline(timeline.where(F.isnotnull("region")), year, **extras)
-        return baseline.where("n_values > 0")
+    def _build(timeline: DataFrame, year: int) -> DataFrame:
+        return daily_baseline(timeline.where(F.isnotnull("region")), year).where("n_values > 0")
 
 
 def backfill_seasons(timeline: DataFrame, path: str, only_year: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ Years are calendar years while weeks are ISO week numbers, so the last days of D
 week 1 of their own year. Percentiles are taken over single passes, never over weekly means.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from leafline.functions.dates import before_year, in_season, in_year
 from leafline.functions.health import nan_to_null, settled
 from leafline.operators.joins import join_on
 from leafline.operators.percentiles import exact_percentiles
-from leafline.operators.timeline import count_passes, valid_values, weekly_means_of
-from leafline.sources.scratch import materialize
+from leafline.operators.timeline import valid_values, weekly_means_of
+from leafline.sources.scratch import computed_once, materialize
 
 Band = tuple[int, int]
 
@@ -40,18 +41,16 @@ def with_week_of_year(rows: DataFrame, date: str = "date") -> DataFrame:
     return rows.withColumn("week_of_year", F.weekofyear(date))
 
 
-def daily_baseline(
-    timeline: DataFrame, year: int, bands: Sequence[Band] = OUTER_BAND, **extras: Column
-) -> DataFrame:
-    """Percentiles, and any ``extras``, per series and day of year before ``year``."""
-    history, edges = timeline.where(before_year(year)), band_edges(bands)
-    return exact_percentiles(history, DAY_KEY, "vhi", edges, count_passes(history), **extras)
+def daily_baseline(timeline: DataFrame, year: int, bands: Sequence[Band] = OUTER_BAND) -> DataFrame:
+    """Percentiles per series and day of year over the years before ``year``."""
+    history = timeline.where(before_year(year)).select(*DAY_KEY, "vhi")
+    return exact_percentiles(history, DAY_KEY, "vhi", band_edges(bands), SERIES_KEY)
 
 
 def weekly_baseline(timeline: DataFrame, year: int, bands: Sequence[Band] = ALL_BANDS) -> DataFrame:
     """Percentiles per series and ISO week number over the years before ``year``."""
-    history = with_week_of_year(timeline.where(before_year(year)))
-    return exact_percentiles(history, WEEK_KEY, "vhi", band_edges(bands), count_passes(history))
+    history = with_week_of_year(timeline.where(before_year(year))).select(*WEEK_KEY, "vhi")
+    return exact_percentiles(history, WEEK_KEY, "vhi", band_edges(bands), SERIES_KEY)
 
 
 def report_weeks(timeline: DataFrame, year: int) -> DataFrame:
@@ -62,6 +61,7 @@ def report_weeks(timeline: DataFrame, year: int) -> DataFrame:
 
 def days_against_history(timeline: DataFrame, year: int) -> DataFrame:
     """Each pass of ``year`` with the outer band of its day of year, null without history."""
+    timeline = computed_once(timeline.where(before_year(year + 1)))
     return join_on(timeline.where(in_year(year)), daily_baseline(timeline, year), DAY_KEY, "left")
 
 
@@ -74,11 +74,11 @@ def weeks_against_history(
     """
     passes = with_week_of_year(timeline.where(before_year(year + 1)))
     weeks = exact_percentiles(
-        passes,
+        passes.select(*WEEK_KEY, "date", "vhi"),
         WEEK_KEY,
         F.when(before_year(year), F.col("vhi")),
         band_edges(bands),
-        count_passes(passes),
+        SERIES_KEY,
         vhi=F.avg(F.when(in_year(year), nan_to_null("vhi"))),
         is_reported=F.bool_or(in_year(year)),
     )
@@ -106,6 +106,7 @@ def baseline_bands(timeline: DataFrame, year: int) -> DataFrame:
             "band_high",
         )
 
+    timeline = computed_once(timeline.where(before_year(year)))
     days = long_form(daily_baseline(timeline, year), "day", OUTER_BAND)
     return days.unionByName(long_form(weekly_baseline(timeline, year), "week", ALL_BANDS))
 
@@ -123,13 +124,50 @@ def seasons_against_their_past(timeline: DataFrame, only_year: int | None = None
         [*SERIES_KEY, "year", "week_of_year"],
         F.when(years_earlier > 0, F.col("vhi")),
         band_edges(INNER_BANDS),
-        count_passes(passes),
+        SERIES_KEY,
         vhi=F.avg(F.when(years_earlier == 0, nan_to_null("vhi"))),
     ).withColumnRenamed("n_values", "n_history")
 
 
+def cross_validate_bands(timeline: DataFrame, year: int, tolerance: float = 1e-6) -> DataFrame:
+    """How often each series' weekly means before ``year`` lay in the bands of the other years.
+
+    A mean counts as outside if it misses its band by more than ``tolerance``. Infinite values are
+    left out, and so are weeks that no other year has.
+    """
+    history = valid_values(timeline.where(before_year(year))).where(F.abs("vhi") < math.inf)
+    values = computed_once(
+        with_week_of_year(history).select(*WEEK_KEY, F.year("date").alias("year"), "vhi")
+    )
+    # A value serves each year that has its week number, so it is repeated once per year at most.
+    folds = values.select(*WEEK_KEY, F.col("year").alias("left_out")).distinct()
+    is_case = F.col("year") == F.col("left_out")
+    cases = exact_percentiles(
+        join_on(values, folds, WEEK_KEY),
+        [*WEEK_KEY, "left_out"],
+        F.when(~is_case, F.col("vhi")),
+        band_edges(ALL_BANDS),
+        SERIES_KEY,
+        vhi=F.avg(F.when(is_case, F.col("vhi"))),
+    )
+    is_below = F.col("band_low") - F.col("vhi") > tolerance
+    is_above = F.col("vhi") - F.col("band_high") > tolerance
+    return (
+        bands_as_rows(cases.where("n_values > 0"), ALL_BANDS)
+        .groupBy(*SERIES_KEY, "band")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count_if(is_below).alias("n_below"),
+            F.count_if(is_above).alias("n_above"),
+            (F.count_if(~is_below & ~is_above) / F.count("*")).alias("coverage"),
+            F.avg(F.col("band_high") - F.col("band_low")).alias("mean_width"),
+        )
+    )
+
+
 def band_breaches(timeline: DataFrame, year: int) -> DataFrame:
     """The passes of ``year`` outside their day's outer band, and whether they set a record."""
+    timeline = computed_once(timeline.where(before_year(year + 1)))
     baseline = daily_baseline(timeline, year, [(0, 100), *OUTER_BAND])
     vhi = F.col("vhi")
 

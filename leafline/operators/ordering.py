@@ -2,27 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafline.functions.windows import before_current
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import computed_once, materialize
 
 
 def with_positions(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weight: str | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``rows_before`` and ``group_rows``: the rows of a group before each row, and in all.
 
     With ``weight``, a row counts as often as that column says. A window would sort each group in
     one task. Here the rows are cut into even blocks by range, so that a large group spans many
-    blocks, and only one total per block is accumulated per group.
+    blocks, and only one total per block is accumulated per group. If the caller has a ``block``
+    number that is never null and never falls along the order, nothing is sampled or stored.
     """
     counted = F.col(weight) if weight else F.lit(1)
-    # Range bounds are sampled, so the block numbers are stored before anything relies on them.
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
+    if block is None:
+        # Range bounds are sampled, so the block numbers are stored before anything relies on them.
+        ranges = rows.repartitionByRange(*keys, *order)
+        blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocks = computed_once(rows.withColumn("_block", block))
+    blocks = blocks.withColumn("_group", F.struct(*keys))
 
     group = Window.partitionBy("_group")
     offsets = (
@@ -35,8 +43,8 @@ def with_positions(
             F.sum("_rows").over(group).alias("group_rows"),
         )
     )
-    block = before_current(Window.partitionBy("_group", "_block").orderBy(*order))
-    rows_before = F.zeroifnull("_offset") + F.coalesce(F.sum(counted).over(block), F.lit(0))
+    in_block = before_current(Window.partitionBy("_group", "_block").orderBy(*order))
+    rows_before = F.zeroifnull("_offset") + F.coalesce(F.sum(counted).over(in_block), F.lit(0))
     return blocks.join(offsets, ["_group", "_block"]).select(
         *rows.columns, rows_before.alias("rows_before"), "group_rows"
     )

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from leafline.functions.health import nan_to_null
 from leafline.operators.joins import join_on
 from leafline.operators.ordering import with_positions
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import computed_once
 
 # The most values of one group that are sorted inside one task.
 MAX_VALUES_IN_TASK = 2_000_000
+# Distinct values are ranked in blocks that each span about a thousandth of their magnitude.
+_BLOCKS_PER_E_FOLD = 1024
 
 
 def exact_percentiles(
@@ -19,7 +21,7 @@ def exact_percentiles(
     keys: Sequence[str],
     value: Column | str,
     percents: Sequence[int],
-    largest_group: int | None = None,
+    small_within: Sequence[str] = (),
     weight: str | None = None,
     **extras: Column,
 ) -> DataFrame:
@@ -30,8 +32,9 @@ def exact_percentiles(
     aggregates of the same groups.
 
     By default the values are ranked across the cluster, which suits groups of any size. A caller
-    that expects small groups gives ``largest_group``, an upper bound on their rows. If that fits a
-    task, each group is sorted in one. If not, the groups are counted and the large ones ranked.
+    that expects few values for each combination of some of the keys names these ``small_within``.
+    Where that holds, each group is sorted in one task, and only the others are ranked. The counts
+    come from the same lazy plan, and adaptive execution drops the ranking if nothing needs it.
     """
     values = rows.withColumn("_value", nan_to_null(value))
     aggregates = [aggregate.alias(name) for name, aggregate in extras.items()]
@@ -46,15 +49,12 @@ def exact_percentiles(
             brackets = join_on(brackets, part.groupBy(*keys).agg(*aggregates), keys)
         return brackets.selectExpr(*columns)
 
-    if largest_group is None or weight:
+    if not small_within or weight:
         return by_ranking(values)
-    if largest_group <= MAX_VALUES_IN_TASK:
-        return by_sorting(values)
-    large = materialize(values.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_IN_TASK))
-    if large.isEmpty():
-        return by_sorting(values)
-    small_groups = by_sorting(join_on(values, large, keys, "left_anti"))
-    return small_groups.union(by_ranking(join_on(values, large, keys, "left_semi")))
+    values = computed_once(values)
+    large = values.groupBy(*small_within).count().where(F.col("count") > MAX_VALUES_IN_TASK)
+    small_groups = by_sorting(join_on(values, large, small_within, "left_anti"))
+    return small_groups.union(by_ranking(join_on(values, large, small_within, "left_semi")))
 
 
 def _interpolated(p: int) -> str:
@@ -93,7 +93,9 @@ def _brackets_by_ranking(
 ) -> DataFrame:
     copies = F.expr(f"sum(if(_value is null, 0, {weight or 1}))")
     distinct = values.groupBy(*keys, "_value").agg(copies.alias("_copies"))
-    ranked = with_positions(distinct, keys, ["_value"], weight="_copies")
+    magnitude = F.signum("_value") * F.log1p(F.least(F.abs("_value"), F.lit(1e300)))
+    block = F.coalesce(F.floor(magnitude * _BLOCKS_PER_E_FOLD), F.lit(-(2**62)))
+    ranked = with_positions(distinct, keys, ["_value"], weight="_copies", block=block)
     picks = (
         F.expr(f"max(if(rows_before <= {position}, _value, null)) as {name}")
         for name, position in _bracket_positions("group_rows", percents).items()

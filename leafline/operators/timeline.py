@@ -62,15 +62,6 @@ def of_collection(rows: DataFrame, collection: str) -> DataFrame:
     return rows.where(F.col("collection") == collection)
 
 
-def count_passes(timeline: DataFrame) -> int:
-    """The number of distinct pass times, which no series can exceed in rows.
-
-    The means are not needed for it, so Spark answers from a narrow scan even if the timeline is
-    not stored.
-    """
-    return timeline.select("obs_time").distinct().count()
-
-
 def valid_values(timeline: DataFrame) -> DataFrame:
     """The timeline rows that have a region, a date and a number."""
     return timeline.where(F.isnotnull("region") & F.isnotnull("date") & is_present("vhi"))

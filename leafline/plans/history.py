@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leafline.functions.dates import before_year
 from leafline.jobs.history import StoredBaseline, backfill_seasons
 from leafline.operators import baselines, seasons, sketches
 from leafline.plans.common import REPORT_YEAR, load_timeline, load_weekly, output_folder
+from leafline.sources.scratch import materialize
 from leafline.sources.tables import replace_table
 
 
@@ -25,7 +27,7 @@ def baseline_rollover(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Add the finished year to the stored daily baseline and show how the bands moved."""
-    timeline = load_timeline(spark, data_dir)
+    timeline = materialize(load_timeline(spark, data_dir).where(before_year(year + 1)))
     baseline = StoredBaseline(spark, f"{output_folder(spark, output)}/daily_baseline")
     baseline.create(timeline, year)
     return baseline.roll_over(timeline, year + 1)
@@ -44,6 +46,11 @@ def daily_band_breaches(spark: SparkSession, data_dir: str, year: int = REPORT_Y
     return baselines.band_breaches(load_timeline(spark, data_dir), year)
 
 
+def band_cross_validation(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Test whether the historical bands hold their share of weekly means, a year at a time."""
+    return baselines.cross_validate_bands(load_timeline(spark, data_dir), year)
+
+
 def weekly_anomalies(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Say how unusual each week is, as a standard score and a percentile rank within history."""
     return baselines.score_weeks(load_timeline(spark, data_dir), year)

@@ -40,14 +40,15 @@ def test_positions_run_on_across_blocks(spark):
     assert rows_of(positions, "n", "rows_before", "group_rows") == expected
 
 
-@pytest.mark.parametrize("largest_group", [None, 1000, 10**9], ids=["ranked", "sorted", "counted"])
-def test_percentiles_equal_numpy(spark, largest_group):
+@pytest.mark.parametrize("in_task", [None, 1000, 100], ids=["ranked", "sorted", "mixed"])
+def test_percentiles_equal_numpy(spark, monkeypatch, in_task):
+    monkeypatch.setattr(percentiles, "MAX_VALUES_IN_TASK", in_task)
     chance, percents = random.Random(2), [0, 10, 33, 50, 95, 100]
-    groups = {1: [7.0], 2: [1.0, 2.0], 3: [chance.randrange(40) / 4 for _ in range(500)]}
+    groups = {1: [7.0], 2: [1.0, 2.0], 3: [chance.randrange(-20, 40) / 4 for _ in range(500)]}
     rows = [(k, v) for k in (1, 2, 3, 4) for v in [*groups.get(k, []), None, NAN]]
     frame = spark.createDataFrame(rows, "k int, v double")
     expected = [(k, len(v), *np.percentile(v, percents).round(6)) for k, v in groups.items()]
-    result = percentiles.exact_percentiles(frame, ["k"], "v", percents, largest_group)
+    result = percentiles.exact_percentiles(frame, ["k"], "v", percents, ["k"] if in_task else [])
     assert rows_of(result) == [*expected, (4, 0, *[None] * len(percents))]
 
 

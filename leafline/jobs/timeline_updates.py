@@ -1,15 +1,18 @@
 """Changing a stored timeline without rebuilding it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.domain import PASS_KEY
 from leafline.operators.joins import join_on
-from leafline.operators.revisions import newest_versions, replace_files
+from leafline.operators.revisions import newest_versions
 from leafline.operators.timeline import usable_readings, with_calendar
+from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.pruning import on_dates_of
 from leafline.sources.scratch import materialize
-from leafline.sources.timeline_store import updatable_timeline
+from leafline.sources.timeline_store import PASS_SCHEMA, updatable_timeline
 
 # The totals behind a pass's mean, which later loads add to: their type, what a single reading
 # contributes, and how contributions combine.
@@ -19,16 +22,17 @@ _TOTALS = {
     "n_rows": ("bigint", "1L", F.sum),
     "updated_at": ("timestamp_ntz", "published_at", F.max),
 }
+_TOTAL_FIELDS = [f"{name} {kind}" for name, (kind, _, _) in _TOTALS.items()]
 
 
-def _contributions(observations: DataFrame) -> DataFrame:
+def _contributions(observations: DataFrame, keys: Sequence[str] = PASS_KEY) -> DataFrame:
     shares = (f"{share} as {name}" for name, (_, share, _) in _TOTALS.items())
-    return usable_readings(observations).selectExpr(*PASS_KEY, *shares)
+    return usable_readings(observations).selectExpr(*keys, *shares)
 
 
-def _add_up(contributions: DataFrame, *extras: str) -> DataFrame:
+def _add_up(contributions: DataFrame, *extras: str, keys: Sequence[str] = PASS_KEY) -> DataFrame:
     totals = (combine(name).alias(name) for name, (_, _, combine) in _TOTALS.items())
-    passes = contributions.groupBy(*PASS_KEY).agg(*totals, *map(F.expr, extras))
+    passes = contributions.groupBy(*keys).agg(*totals, *map(F.expr, extras))
     return with_calendar(passes).withColumn("vhi", F.try_divide("vhi_sum", "n_values"))
 
 
@@ -36,12 +40,12 @@ class IncrementalTimeline:
     """A stored timeline that takes numbered loads.
 
     A load is worked out against the table as it stood before that number and writes only the
-    passes it touches. Applying it again, whether it finished or not, changes nothing more.
+    passes it touches. Applying it again, whether it finished or not, changes nothing more; other
+    rows under a used number raise ``ChangedInput``.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        totals = (f"{name} {kind}" for name, (kind, _, _) in _TOTALS.items())
-        self.table = updatable_timeline(spark, path, *totals, "old_vhi double")
+        self.table = updatable_timeline(spark, path, *_TOTAL_FIELDS, "old_vhi double")
 
     def create(self, observations: DataFrame) -> None:
         """Store the timeline of ``observations`` as load 0."""
@@ -58,32 +62,71 @@ class IncrementalTimeline:
             "if(every(is_new), 'insert', 'update') as change",
             "max(vhi) as old_vhi",
         )
-        return self._apply(passes.where("is_touched"), load_no)
+        return _apply(self.table, passes.where("is_touched"), load_no)
+
+
+class RevisableTimeline:
+    """A stored timeline whose files can be replaced by newer downloads, in numbered loads.
+
+    Beside ``timeline`` it keeps ``contributions``, what each file adds to each pass, sorted by
+    date, and ``file_dates``, the dates that each file has. A load thus reads only its own dates.
+    """
+
+    _KEYS = ("file_name", *PASS_KEY)
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.table = IncrementalTimeline(spark, f"{output}/timeline").table
+        self.contributions = KeyedTable(
+            spark,
+            f"{output}/contributions",
+            ", ".join(["file_name string", PASS_SCHEMA, "date date", *_TOTAL_FIELDS]),
+            key=["file_name", "date"],
+            cluster_by=["date"],
+        )
+        self.file_dates = KeyedTable(
+            spark, f"{output}/file_dates", "file_name string, date date", key=["file_name"]
+        )
 
-    def apply_downloads(
-        self, observations: DataFrame, fetches: DataFrame, load_no: int
-    ) -> DataFrame:
+    def create(self, observations: DataFrame) -> None:
+        """Store the timeline of ``observations`` as load 0."""
+        self.contributions.store(self._by_file(observations), batch=0)
+        stored = self.contributions.read(before=1)
+        self.file_dates.store(stored.select("file_name", "date").distinct(), batch=0)
+        self.table.store(_add_up(stored, "double(null) as old_vhi"), batch=0)
+
+    def apply_downloads(self, fetches: DataFrame, load_no: int) -> DataFrame:
         """Replace files by their newest download and return the changed passes.
 
-        ``observations`` are the rows that the table reflects so far; for the next call those are
-        ``replace_files(observations, newest_versions(fetches))``. The touched passes are added up
-        afresh, since a NaN cannot be subtracted from a sum again.
+        The touched passes are added up afresh, since a NaN cannot be taken out of a sum again.
         """
         versions = materialize(newest_versions(fetches))
         names = versions.select("file_name").distinct()
-        removed = join_on(observations, names, ["file_name"], "left_semi")
-        moved = usable_readings(removed.unionByName(versions, allowMissingColumns=True))
-        touched = materialize(with_calendar(moved.select(*PASS_KEY).distinct()))
-        on_touched_dates = on_dates_of(touched)
-
-        before = self.table.read(before=load_no, where=on_touched_dates)
-        before = before.selectExpr(*PASS_KEY, "vhi as old_vhi", "n_rows as old_rows")
-        after = _add_up(_contributions(replace_files(observations, versions)))
-        after = after.where(on_touched_dates).select(*PASS_KEY, *_TOTALS, "vhi")
-        passes = join_on(join_on(touched, before, PASS_KEY, "left"), after, PASS_KEY, "left")
-        change = F.when(F.isnull("n_rows"), "delete").when(F.isnull("old_rows"), "insert")
-        return self._apply(passes.withColumn("change", change.otherwise("update")), load_no)
-
-    def _apply(self, changes: DataFrame, load_no: int) -> DataFrame:
-        self.table.apply(changes, load_no)
-        return self.table.changes(load_no).select(*PASS_KEY, "change", "old_vhi", "vhi")
+        added = materialize(self._by_file(versions.withColumnRenamed("fetched_at", "published_at")))
+        new_dates = added.select("file_name", "date").distinct()
+        old_dates = materialize(self.file_dates.read(before=load_no, among=names))
+        stored = self.contributions.read(load_no, where=on_dates_of(old_dates.union(new_dates)))
+
+        leaving = names.withColumn("fate", F.lit("removed"))
+        fates = join_on(stored, leaving, ["file_name"], "left").fillna("kept", ["fate"])
+        fates = fates.unionByName(added.withColumn("fate", F.lit("added")))
+        after = (f"if(fate != 'removed', {name}, null) as {name}" for name in _TOTALS)
+        before = (f"if(fate != 'added', {name}, null) as old_{name}" for name in _TOTALS)
+        passes = _add_up(
+            fates.selectExpr(*PASS_KEY, "fate", *after, *before),
+            "try_divide(sum(old_vhi_sum), sum(old_n_values)) as old_vhi",
+            "any(fate != 'kept') as is_touched",
+            "case when every(fate = 'added') then 'insert'"
+            " when every(fate = 'removed') then 'delete' else 'update' end as change",
+        )
+        self.contributions.upsert(added, load_no, deleted=old_dates)
+        self.file_dates.upsert(new_dates, load_no, deleted=names)
+        return _apply(self.table, passes.where("is_touched"), load_no)
+
+    def _by_file(self, observations: DataFrame) -> DataFrame:
+        totals = _add_up(_contributions(observations, self._KEYS), keys=self._KEYS)
+        return totals.select(*self.contributions.columns)
+
+
+def _apply(table: KeyedTable, changes: DataFrame, load_no: int) -> DataFrame:
+    table.apply(changes, load_no)
+    return table.changes(load_no).select(*PASS_KEY, "change", "old_vhi", "vhi")

@@ -17,14 +17,6 @@ def newest_versions(fetches: DataFrame) -> DataFrame:
     return join_on(fetches, versions, versions.columns, "left_semi")
 
 
-def replace_files(observations: DataFrame, versions: DataFrame) -> DataFrame:
-    """The observations after each file in ``versions`` has taken the place of its namesake."""
-    names = versions.select("file_name").distinct()
-    untouched = join_on(observations, names, ["file_name"], "left_anti")
-    downloaded = versions.withColumnRenamed("fetched_at", "published_at")
-    return untouched.unionByName(downloaded.select(*observations.columns))
-
-
 def value_history(fetches: DataFrame) -> DataFrame:
     """The successive values that each file gave a region and pass, with their validity.
 

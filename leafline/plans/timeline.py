@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafline.domain import SERIES_KEY
 from leafline.functions.dates import utc_time
 from leafline.jobs.refresh import publish_timeline, run_refresh
-from leafline.jobs.timeline_updates import IncrementalTimeline
+from leafline.jobs.timeline_updates import IncrementalTimeline, RevisableTimeline
 from leafline.operators import daily
 from leafline.operators.revisions import value_history
 from leafline.operators.status import status_each_monday
@@ -72,11 +72,9 @@ def timeline_current_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Carry the newest download of each current file into a stored timeline; list the changes."""
-    observations = load_observations(spark, data_dir)
-    fetches = read_input(spark, data_dir, "current_fetches")
-    timeline = IncrementalTimeline(spark, f"{output_folder(spark, output)}/timeline")
-    timeline.create(observations)
-    return timeline.apply_downloads(observations, fetches, load_no=1)
+    timeline = RevisableTimeline(spark, output_folder(spark, output))
+    timeline.create(load_observations(spark, data_dir))
+    return timeline.apply_downloads(read_input(spark, data_dir, "current_fetches"), load_no=1)
 
 
 def current_revision_history(

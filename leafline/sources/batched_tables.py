@@ -2,22 +2,42 @@
 
 Each numbered batch writes one folder and touches no other. A write therefore costs as much as the
 change and not as much as the table. A finished batch is never written again, and one that stopped
-half-way is invisible until it is, because its folder lacks Spark's success marker.
+half-way is invisible until it is, because its folder lacks Spark's success marker. Runs of batches
+can be folded into one further folder, which reads then open in their place.
 """
 
-import logging
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leafline.operators.comparing import same_rows
 from leafline.operators.joins import equal_keys, join_on
-from leafline.sources.filesystem import finished_subfolders, is_finished
+from leafline.sources.filesystem import is_finished, matching, stored_bytes
 from leafline.sources.tables import replace_table
 
-log = logging.getLogger(__name__)
+# ``tidy`` keeps the folders that a read opens below this number.
+MAX_OPEN_FOLDERS = 8
+
+
+class ChangedInput(Exception):
+    """A run was repeated on other input than its stored results came from."""
+
+
+class _Folder(NamedTuple):
+    """The whole table ('full'), one batch ('changes') or a run of them ('since-<first>')."""
+
+    kind: str
+    batch: int
+
+    @property
+    def first(self) -> float:
+        if self.kind == "full":
+            return float("-inf")
+        return self.batch if self.kind == "changes" else int(self.kind.removeprefix("since-"))
 
 
 class AppendTable:
@@ -40,52 +60,82 @@ class AppendTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before batch number ``before``."""
-        full, changes = self._batches(before)
-        return self._scan(full, changes).select(*self.columns)
+        return self._scan(self._folders(before)).select(*self.columns)
 
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the newest finished batch, or None if there is none."""
-        full, changes = self._batches(before)
-        return max(full + changes, default=None)
+        return max((folder.batch for folder in self._folders(before)), default=None)
 
     def compact(self) -> None:
         """Fold all batches into one folder, so that reads no longer open the older ones."""
-        _, changes = self._batches(None)
-        if changes:
-            rows = self.read()
-            self.store(rows.orderBy(*self.cluster_by) if self.cluster_by else rows, changes[-1])
+        folders = self._folders(None)
+        if folders and folders[-1].kind != "full":
+            self.store(self._clustered(self.read()), folders[-1].batch)
 
-    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
-        folder = f"{self.path}/{kind}/batch={batch}"
-        if is_finished(self.spark, folder):
-            log.warning("Batch %d of %s is finished already and stays as it is", batch, self.path)
+    def tidy(self) -> None:
+        """Once a read would open ``MAX_OPEN_FOLDERS``, fold the newest of them into one.
+
+        An older folder joins in only if it is at most twice as large as the newer ones together,
+        so that the bulk of a large table is seldom written again.
+        """
+        folders = self._folders(None)
+        if len(folders) < MAX_OPEN_FOLDERS:
             return
+        sizes = [stored_bytes(self.spark, self._location(folder)) for folder in folders]
+        start = len(folders) - 2
+        while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        if start:
+            rows = self._clustered(self._net_changes(folders[start:]))
+            self._write(rows, f"since-{folders[start].first}", folders[-1].batch)
+        else:
+            self.compact()
+
+    def _net_changes(self, folders: list[_Folder]) -> DataFrame:
+        return self._scan(folders).select(*self.columns)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.cluster_by) if self.cluster_by else rows.hint("rebalance")
+
+    def _write(self, rows: DataFrame, kind: str, batch: int) -> None:
+        folder = _Folder(kind, batch)
+        if is_finished(self.spark, self._location(folder)):
+            if same_rows(rows, self._scan([folder]).select(*rows.columns)):
+                return
+            raise ChangedInput(
+                f"Batch {batch} of {self.path} was made from other input. Add new rows under a"
+                " higher number, or start afresh in another folder."
+            )
         last = self.last_batch()
         if last is not None and (batch < last or (batch == last and kind == "changes")):
             raise ValueError(f"{self.path} is at batch {last}; a new batch needs a higher number")
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.cluster_by)
-        replace_table(rows, folder)
-
-    def _batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest full batch, if any, and the batches of changes that follow it."""
-
-        def finished(kind: str) -> list[int]:
-            names = finished_subfolders(self.spark, f"{self.path}/{kind}")
-            numbers = sorted(int(name.removeprefix("batch=")) for name in names)
-            return [number for number in numbers if before is None or number < before]
-
-        full = finished("full")[-1:]
-        return full, [number for number in finished("changes") if not full or number > full[0]]
-
-    def _scan(self, full: list[int], changes: list[int]) -> DataFrame:
+        replace_table(rows, self._location(folder))
+
+    def _location(self, folder: _Folder) -> str:
+        return f"{self.path}/{folder.kind}/batch={folder.batch}"
+
+    def _folders(self, before: int | None) -> list[_Folder]:
+        """The fewest finished folders that make up the table, oldest first."""
+        markers = (
+            name.split("/") for name in matching(self.spark, self.path, "*/batch=*/_SUCCESS")
+        )
+        finished = [_Folder(kind, int(name.removeprefix("batch="))) for kind, name, _ in markers]
+        chosen, limit = [], float("inf") if before is None else before
+        for folder in sorted(finished, key=lambda folder: (-folder.batch, folder.first)):
+            if folder.batch < limit:
+                chosen.append(folder)
+                limit = folder.first
+        return chosen[::-1]
+
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         schema = StructType([*self.schema, *StructType.fromDDL("change string, batch bigint")])
         scans = [
             self.spark.read.schema(schema)
             .option("basePath", f"{self.path}/{kind}")
-            .parquet(*(f"{self.path}/{kind}/batch={number}" for number in numbers))
-            for kind, numbers in (("full", full), ("changes", changes))
-            if numbers
+            .parquet(*(self._location(folder) for folder in folders if folder.kind == kind))
+            for kind in dict.fromkeys(folder.kind for folder in folders)
         ]
         if not scans:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
@@ -129,22 +179,27 @@ class KeyedTable(AppendTable):
 
         Both apply before versions are compared, so they must treat all versions of a key alike.
         """
+        rows = self._net_changes(self._folders(before), where, among)
+        return rows.where("change is distinct from 'delete'").select(*self.columns)
+
+    def changes(self, batch: int) -> DataFrame:
+        """What one batch wrote, each row with its ``change``."""
+        return self._scan([_Folder("changes", batch)]).drop("batch")
 
-        def scan(full: list[int], changes: list[int]) -> DataFrame:
-            rows = self._scan(full, changes)
+    def _net_changes(
+        self, folders: list[_Folder], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows and deletions in ``folders`` that no later one of them replaces."""
+
+        def scan(some: list[_Folder]) -> DataFrame:
+            rows = self._scan(some)
             rows = rows if where is None else rows.where(where)
             return rows if among is None else join_on(rows, among, among.columns, "left_semi")
 
-        full, changes = self._batches(before)
-        rows = scan(full, changes).where("change is distinct from 'delete'")
-        later = changes if full else changes[1:]
-        if later:
-            replacing = scan([], later).where("change != 'insert'")
+        rows = scan(folders)
+        if folders[1:]:
+            replacing = scan(folders[1:]).where("change != 'insert'")
             newest = replacing.groupBy(*self.key).agg(F.max("batch").alias("batch"))
             superseded = equal_keys("old", "new", self.key) & F.expr("old.batch < new.batch")
             rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
-        return rows.select(*self.columns)
-
-    def changes(self, batch: int) -> DataFrame:
-        """What one batch wrote, each row with its ``change``."""
-        return self._scan([], [batch]).drop("batch")
+        return rows.select(*self.columns, "change")

@@ -22,6 +22,8 @@ class StressAlerts(StreamJob):
     whose rows span two batches is corrected, along with any alert that it opened or closed.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.alerts = KeyedTable(
@@ -47,7 +49,7 @@ class StressAlerts(StreamJob):
             .where("region is not null and obs_time <= published_at")
             .selectExpr(*PASS_KEY, "published_at", "vhi_mean as vhi_sum", "1L as n_values")
         )
-        return {"alerts": rows.writeStream.foreachBatch(self.advance)}
+        return {"alerts": self.each_batch(rows, self.advance)}
 
     def advance(self, rows: DataFrame, batch: int) -> None:
         """Carry the series that one batch touches forward."""

@@ -21,6 +21,7 @@ class FetchQueue(StreamJob):
 
     source = "catalog_pages"
     arrival = "fetched_at"
+    needs_order = True
 
     def __init__(self, spark: SparkSession, output: str, stored_files: DataFrame):
         super().__init__(spark, output)
@@ -37,7 +38,7 @@ class FetchQueue(StreamJob):
         )
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"queue": arrivals.writeStream.foreachBatch(self.enqueue)}
+        return {"queue": self.each_batch(arrivals, self.enqueue)}
 
     def enqueue(self, landed: DataFrame, batch: int) -> None:
         """Queue what one batch of pages lists for the first time."""
@@ -65,7 +66,9 @@ class FetchQueue(StreamJob):
         return [self.queue, self.set_aside]
 
     def result(self) -> DataFrame:
-        return self.queue.read()
+        """The queue, less the dated files that the mirror has got since they were queued."""
+        stored = self.stored_files.selectExpr("file_path as target_path", "false as is_current")
+        return join_on(self.queue.read(), stored, stored.columns, "left_anti")
 
 
 class CurrentFiles(StreamJob):
@@ -79,7 +82,7 @@ class CurrentFiles(StreamJob):
         self.files = KeyedTable(spark, f"{output}/files", SCHEMAS[self.source], key=["file_name"])
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"files": arrivals.writeStream.foreachBatch(self.keep_newest)}
+        return {"files": self.each_batch(arrivals, self.keep_newest)}
 
     def keep_newest(self, fetches: DataFrame, batch: int) -> None:
         """Let stored and new rows compete, so that a version may also span batches."""
@@ -110,7 +113,7 @@ class DistinctReadings(StreamJob):
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         readings = arrivals.select(*READING_COLUMNS, F.col("obs_time").cast("date").alias("date"))
-        return {"readings": readings.writeStream.foreachBatch(self.append_new)}
+        return {"readings": self.each_batch(readings, self.append_new)}
 
     def append_new(self, readings: DataFrame, batch: int) -> None:
         """Append the readings of one batch that the table lacks."""

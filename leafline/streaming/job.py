@@ -5,8 +5,8 @@ table, which each batch reads only where it has to, and not a state store that w
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +28,9 @@ class StreamJob(ABC):
     #: The input table whose schema the landed files have, and the column they arrive by.
     source = "observations"
     arrival = "published_at"
+    #: Whether rows must land in the order of that column, and whether Spark keeps state for them.
+    needs_order = False
+    has_state = False
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -45,13 +48,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored table as it stands."""
 
+    def each_batch(
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """A writer that applies each numbered batch of ``rows`` and then tidies the tables."""
+
+        def apply_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+            apply(batch_rows, batch)
+            for table in self.tables():
+                table.tidy()
+
+        return rows.writeStream.foreachBatch(apply_and_tidy)
+
     def start(self, landing: str, max_files: int | None = None, **trigger) -> list[StreamingQuery]:
         """Follow the Parquet files under ``landing``, taking at most ``max_files`` per batch."""
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         arrivals = reader.parquet(landing, recursiveFileLookup=True)
-        with _partitions_for_state(self.spark):
+        with _partitions_for_state(self.spark) if self.has_state else nullcontext():
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.output}/checkpoints/{name}"

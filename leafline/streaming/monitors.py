@@ -21,6 +21,9 @@ class AvailabilityWindows(StreamJob):
     in publication order a watermark of the same delay never drops one of them.
     """
 
+    needs_order = True
+    has_state = True
+
     def __init__(self, spark: SparkSession, output: str, on_time_hours: int = 72):
         super().__init__(spark, output)
         self.on_time_hours = on_time_hours
@@ -54,7 +57,7 @@ class AvailabilityWindows(StreamJob):
         )
         others = rows.where(F.isnotnull("reason")).writeStream.format("parquet")
         return {
-            "windows": windows.writeStream.outputMode("update").foreachBatch(self.store),
+            "windows": self.each_batch(windows, self.store).outputMode("update"),
             "not_on_time": others.option("path", f"{self.output}/not_on_time"),
         }
 
@@ -97,7 +100,7 @@ class MissingCounterparts(StreamJob):
         sides = (f"if(collection = '{name}', published_at, null) {name}_at" for name in COLLECTIONS)
         rows = routed_readings(arrivals).dropna(subset=self.key)
         rows = rows.selectExpr(*self.key, "date(obs_time) as date", *sides, "true as is_new")
-        return {"findings": rows.writeStream.foreachBatch(self.match)}
+        return {"findings": self.each_batch(rows, self.match)}
 
     def match(self, rows: DataFrame, batch: int) -> None:
         """Match one batch with the earlier arrivals, and add, revise or delete findings."""

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.dates import utc_time
-from leafline.sources.filesystem import is_finished
-from leafline.sources.tables import replace_table
+from leafline.operators.spreading import explode_range
+from leafline.sources.batched_tables import ChangedInput
+from leafline.sources.filesystem import matching, rename
+from leafline.sources.scratch import materialize, temporary_folder
 from leafline.streaming.job import StreamJob
 
 
@@ -13,21 +15,40 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     """Land ``rows`` in equal spans of arrival time, let ``job`` catch up after each, and return
     its result.
 
-    This brings a new job up to date with the archive. The job stops and resumes from its
-    checkpoint between deliveries. A replay that is run again goes on where it stopped.
+    This brings a job up to date with the archive. The job stops and resumes from its checkpoint
+    between deliveries. A later replay lands only the rows that have not landed yet, so it goes on
+    after a stop and takes in a grown archive. It raises ``ChangedInput`` if rows have gone, or if
+    the job needs its rows in order and new ones belong among those that it has seen.
     """
-    arrival, landing = F.col(job.arrival), f"{job.output}/landing"
+    spark, arrival, landing = job.spark, F.col(job.arrival), f"{job.output}/landing"
+    n_landed = len(matching(spark, landing, "delivery-*"))
+    if n_landed:
+        job.catch_up(landing)
+        landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        rows = _not_landed(job, rows, landed)
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return job.result()
 
-    for number in range(deliveries):
-        start, end = (first + (last - first) * n / deliveries for n in (number, number + 1))
-        in_span = arrival >= utc_time(start)
-        if number < deliveries - 1:
-            in_span &= arrival < utc_time(end)
-        folder = f"{landing}/delivery-{number}"
-        if not is_finished(job.spark, folder):
-            replace_table(rows.where(in_span), folder)
-        job.catch_up(landing)
+    starts = (utc_time(first + (last - first) * n / deliveries) for n in range(deliveries))
+    span = F.format_string("%06d", sum((arrival >= start).cast("int") for start in starts))
+    with temporary_folder(spark, job.output) as staging:
+        rows.withColumn("span", span).write.parquet(staging, partitionBy="span")
+        for number, name in enumerate(matching(spark, staging, "span=*"), start=n_landed):
+            rename(spark, f"{staging}/{name}", f"{landing}/delivery-{number}")
+            job.catch_up(landing)
     return job.result()
+
+
+def _not_landed(job: StreamJob, rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The copies of each row beyond those that have landed."""
+    signed = rows.withColumn("copies", F.lit(1)).union(landed.withColumn("copies", F.lit(-1)))
+    surplus = materialize(
+        signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    )
+    fewest, first = surplus.agg(F.min("copies"), F.min(job.arrival)).first()
+    if fewest is not None and fewest < 0:
+        raise ChangedInput(f"Rows that landed in {job.output} are no longer in the input")
+    if first is not None and job.needs_order and first <= landed.agg(F.max(job.arrival)).first()[0]:
+        raise ChangedInput(f"New rows from {first} come too late for the job in {job.output}")
+    return explode_range(surplus, F.lit(1), F.col("copies"), "copy_no").select(*rows.columns)

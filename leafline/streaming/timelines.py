@@ -10,9 +10,10 @@ from leafline.domain import SERIES_KEY
 from leafline.functions.dates import in_season_of, in_year, monday_of
 from leafline.jobs.timeline_updates import IncrementalTimeline
 from leafline.operators.baselines import OUTER_BAND, WEEK_KEY, weekly_baseline, with_week_of_year
+from leafline.operators.comparing import same_rows
 from leafline.operators.segments import season_pieces
 from leafline.operators.timeline import weekly_means
-from leafline.sources.batched_tables import AppendTable, KeyedTable
+from leafline.sources.batched_tables import AppendTable, ChangedInput, KeyedTable
 from leafline.sources.pruning import on_dates_of
 from leafline.sources.tables import replace_table
 from leafline.streaming.job import StreamJob
@@ -28,7 +29,7 @@ class LiveTimeline(StreamJob):
         self.timeline = IncrementalTimeline(spark, f"{output}/timeline")
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"timeline": arrivals.writeStream.foreachBatch(self.merge)}
+        return {"timeline": self.each_batch(arrivals, self.merge)}
 
     def merge(self, observations: DataFrame, batch: int) -> None:
         """Add one batch. Load 0 is left for ``timeline.create``, which can seed the table."""
@@ -55,7 +56,7 @@ class _TimelineView(StreamJob):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         dated = arrivals.withColumn("date", F.col("obs_time").cast("date"))
         relevant = dated.where(self.on_dates & F.isnotnull("region_nr"))
-        return {"passes": relevant.writeStream.foreachBatch(self._apply)}
+        return {"passes": self.each_batch(relevant, self._apply)}
 
     def _apply(self, observations: DataFrame, batch: int) -> None:
         self.revise(self.passes.merge_load(observations, batch), batch)
@@ -79,7 +80,11 @@ class LiveWeeks(_TimelineView):
     def store_baseline(self, timeline: DataFrame) -> None:
         """Store the band of the earlier years. This must be done before the job starts."""
         baseline = weekly_baseline(timeline.where(F.isnotnull("region")), self.year, OUTER_BAND)
-        replace_table(baseline, f"{self.output}/baseline")
+        path = f"{self.output}/baseline"
+        if self.weeks.last_batch() is None:
+            replace_table(baseline, path)
+        elif not same_rows(baseline, self.spark.read.parquet(path)):
+            raise ChangedInput(f"The stored weeks were placed against another baseline: {path}")
 
     def revise(self, changed: DataFrame, batch: int) -> None:
         week_start = monday_of(F.col("obs_time").cast("date")).alias("week_start")

@@ -7,15 +7,18 @@ from leafline.domain import PASS_KEY
 from leafline.functions.dates import before_year, in_year
 from leafline.jobs import intake
 from leafline.jobs.history import StoredBaseline, backfill_seasons
-from leafline.jobs.timeline_updates import IncrementalTimeline
+from leafline.jobs.timeline_updates import IncrementalTimeline, RevisableTimeline
 from leafline.operators.quality import type_text_fields
-from leafline.operators.revisions import newest_versions, replace_files
+from leafline.operators.revisions import newest_versions
 from leafline.operators.timeline import build_timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
-from leafline.sources.batched_tables import KeyedTable
+from leafline.sources import batched_tables
+from leafline.sources.batched_tables import ChangedInput, KeyedTable
+from leafline.sources.filesystem import exists
 from leafline.sources.inputs import read_input
 from leafline.sources.pruning import on_dates_of
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import frees_its_steps, materialize
+from leafline.sources.tables import replace_table
 from leafline.sources.timeline_store import read_timeline
 from tests.support import assert_same_frame, rows_of
 
@@ -77,6 +80,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_only_the_result_of_a_call_outlives_it(spark):
+    given, steps = materialize(spark.range(3)), []
+
+    @frees_its_steps
+    def double(rows):
+        steps.append(materialize(rows.union(rows)))
+        return steps[0]
+
+    assert double(given).count() == 2 * given.count()
+    assert not any(exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_merged_loads_equal_a_rebuild_however_often_they_are_applied(spark, odd_dir, tmp_path):
     observations = load_observations(spark, odd_dir)
     loads = [observations.where(F.pmod(F.hash("file_name"), F.lit(3)) == n) for n in range(3)]
@@ -91,16 +106,52 @@ def test_successive_downloads_equal_a_rebuild_from_the_newest_files(spark, odd_d
     observations = load_observations(spark, odd_dir)
     fetches = read_input(spark, odd_dir, "current_fetches")
     early = fetches.where("fetched_at < '2024-09-04'")
-    timeline = IncrementalTimeline(spark, str(tmp_path))
+    timeline = RevisableTimeline(spark, str(tmp_path))
     timeline.create(observations)
-    changes = rows_of(timeline.apply_downloads(observations, early, 1), "change", *PASS_KEY)
+    changes = rows_of(timeline.apply_downloads(early, 1), "change", *PASS_KEY)
     assert {change for change, *_ in changes} == {"insert", "update", "delete"}
 
-    for number, applied in ((2, early), (2, early), (3, fetches)):
-        reflected = replace_files(observations, newest_versions(applied))
-        timeline.apply_downloads(reflected, fetches, number)
-    rebuilt = build_timeline(replace_files(observations, newest_versions(fetches)))
-    assert_same_frame(read_timeline(spark, str(tmp_path)), rebuilt)
+    for number in (2, 2, 3):
+        timeline.apply_downloads(fetches, number)
+    newest = newest_versions(fetches).drop("fetch_id")
+    rebuilt = build_timeline(observations.join(newest, "file_name", "left_anti").union(newest))
+    assert_same_frame(read_timeline(spark, f"{tmp_path}/timeline"), rebuilt)
+
+
+def test_tidying_bounds_the_folders_that_a_read_opens_and_spares_the_bulk(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr(batched_tables, "MAX_OPEN_FOLDERS", 4)
+    table.store(spark.range(100, 50_000).selectExpr("int(id) k", "md5(string(id)) v"), 0)
+    expected = {}
+    for batch in range(1, 8):
+        deleted = frame(spark, ((batch + 1) % 3, ""), (100 + batch, ""))
+        table.upsert(frame(spark, (batch % 3, str(batch))), batch, deleted=deleted)
+        table.tidy()
+        expected.pop((batch + 1) % 3, None)
+        expected[batch % 3] = str(batch)
+        opened = {file.rpartition("/")[0] for file in table.read().inputFiles()}
+        assert len(opened) < 4 and any(folder.endswith("full/batch=0") for folder in opened)
+    assert rows_of(table.read().where("k < 100")) == sorted(expected.items())
+    assert rows_of(table.read().where("k between 100 and 108"), "k") == [(100,), (108,)]
+
+
+def test_a_finished_batch_refuses_other_rows(spark, table):
+    table.upsert(frame(spark, (1, "a")), 0)
+    for rows in ([(1, "b")], [(1, "a"), (1, "a")], []):
+        with pytest.raises(ChangedInput):
+            table.upsert(frame(spark, *rows), 0)
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="lost power"):
+        replace_table(
+            spark.range(9).selectExpr("if(id < 8, id, raise_error('lost power')) id"), path
+        )
+    assert spark.read.parquet(path).count() == 3
+    assert replace_table(spark.range(5), path).count() == 5
 
 
 def test_a_rolled_baseline_equals_a_fresh_one(spark, odd_dir, tmp_path):

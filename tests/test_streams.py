@@ -105,6 +105,15 @@ def test_a_repeated_replay_doubles_nothing_and_serves_the_report(spark, odd_dir,
     assert_same_frame(read_timeline(spark, f"{tmp_path}/timeline"), load_timeline(spark, odd_dir))
 
 
+def test_the_folders_that_a_batch_opens_stop_growing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batched_tables, "MAX_OPEN_FOLDERS", 3)
+    landing = Landing(LiveTimeline(spark, str(tmp_path)), tmp_path)
+    for vhi in range(9):
+        timeline = landing.deliver([reading("2024-01-01", vhi)])
+        assert len({file.rpartition("/")[0] for file in timeline.inputFiles()}) < 3
+    assert rows_of(timeline, "n_rows", "vhi") == [(9, 4)]
+
+
 def test_a_live_timeline_can_start_from_a_batch_build(spark, tmp_path):
     job = LiveTimeline(spark, str(tmp_path))
     job.timeline.create(input_frame(spark, "observations", [reading("2020-01-01", 10)]))

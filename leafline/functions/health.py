@@ -1,5 +1,6 @@
 """Expressions on the vegetation health index (vhi) and on how much of a region was seen."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -43,6 +44,11 @@ def clipped(value: Column) -> Column:
     return F.when(value < 0, 0.0).when(value > 100, 100.0).otherwise(value)
 
 
+def finite(value: Column) -> Column:
+    """A value as it is, except that an infinite one becomes the nearest end of the range."""
+    return F.when(F.abs(value) == math.inf, clipped(value)).otherwise(value)
+
+
 def class_rank(vhi: Column) -> Column:
     """The health class from 1 (worst) to 5. Null and NaN are below nothing, so they rank 5."""
     rank = F.when(vhi < CLASS_THRESHOLDS[0], 1)

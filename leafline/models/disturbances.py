@@ -1,33 +1,26 @@
 """Lasting drops in a region's forest health, such as storm or pest damage."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import FOREST, SERIES_KEY
-from leafline.functions.windows import along_series, within_days
-from leafline.models.curves import with_anomaly
-from leafline.models.least_squares import fit_least_squares, linear_prediction
+from leafline.models.curves import HARMONICS, harmonic_terms, with_anomaly
+from leafline.models.steps import find_drops
 from leafline.operators.spatial import MIN_CONTRAST_NEIGHBOURS, with_neighbour_mean
 from leafline.operators.stress import MAP_KEY
 from leafline.operators.timeline import of_collection
 from leafline.sources.scratch import materialize
 
-# The periods around a candidate week, in days from it, and the weekly means that each needs.
-_PERIODS = {"before": (-364, -7, 20), "after": (0, 175, 10), "later": (182, 357, 10)}
-_JUMP_MEANS = 4
-# Turns the mean absolute value of normal noise into its standard deviation.
-_TO_DEVIATION = math.sqrt(math.pi / 2)
+_REGRESSORS = [*HARMONICS, "everywhere", "nearby"]
 _LASTING_SHARE = 1 / 3
+# Weeks are counted from this Monday.
+_ORIGIN = "date'1970-01-05'"
 
 
-def local_anomalies(weekly: DataFrame, tiles: DataFrame) -> DataFrame:
-    """What is left of each forest week (``residual``) after the season and the shared weather.
-
-    Shared weather is the mean anomaly of all regions and that of the neighbouring tiles. How
-    strongly a region follows either is fitted per region.
-    """
+def with_shared_weather(weekly: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each forest week's ``anomaly``, with the mean one ``everywhere`` and in tiles ``nearby``."""
     forest = materialize(of_collection(weekly, FOREST))
     weeks = materialize(with_anomaly(forest).drop("curve", "vhi"))
     # One row per calendar week.
@@ -37,81 +30,54 @@ def local_anomalies(weekly: DataFrame, tiles: DataFrame) -> DataFrame:
         .where(F.col("n_neighbours") >= MIN_CONTRAST_NEIGHBOURS)
         .drop("anomaly")
     )
-    weather = ("everywhere", "nearby")
-    explained = materialize(
+    return (
         weeks.join(everywhere, MAP_KEY)
         .join(nearby, [*SERIES_KEY, "week_start"], "left")
         .selectExpr(*weeks.columns, "everywhere", "nvl(neighbour_mean, everywhere) as nearby")
     )
-    responses = fit_least_squares(explained, SERIES_KEY, weather, "anomaly")
-    return explained.join(responses, list(SERIES_KEY)).select(
-        *SERIES_KEY, "week_start", (F.col("anomaly") - linear_prediction(weather)).alias("residual")
-    )
 
 
 def find_breaks(
-    weekly: DataFrame, tiles: DataFrame, min_drop: float = 10, min_score: float = 3.25
+    weekly: DataFrame, tiles: DataFrame, min_drop: float = 10, min_score: float = 4
 ) -> DataFrame:
-    """The weeks at which a region's local anomaly steps down and stays down.
+    """The weeks at which a region's forest health steps down and stays down.
 
-    ``drop_vhi`` is the level of the year before less that of the half year after. Damage is both
-    lasting and sudden, so ``score`` is the mean of two standard scores: of that drop, and of the
-    jump between the four means on either side. A break has the best score within a year on either
-    side. It is 'confirmed' if a third of it is still there in the second half year
-    (``remaining_drop``), and 'provisional' while that half year is unobserved.
+    Each region's season, trend, response to the shared weather and steps are fitted together (see
+    ``find_drops``). ``drop_vhi`` is a step's depth and ``score`` its size in standard errors. It is
+    'confirmed' if a third of it is still there in the second half year (``remaining_drop``), and
+    'provisional' while that half year is unobserved.
     """
-    steps = materialize(_measure_steps(local_anomalies(weekly, tiles)))
-    # A single row. One region's few years would give too shaky a measure of the noise.
-    noise = steps.groupBy("collection").agg(
-        F.expr(f"avg(abs(evidence)) * {_TO_DEVIATION}d as evidence_noise"),
-        F.expr(f"avg(abs(jump)) * {_TO_DEVIATION}d as jump_noise"),
-    )
-    score = (F.try_divide("evidence", "evidence_noise") + F.try_divide("jump", "jump_noise")) / 2
-    best_week = F.max_by("week_start", "score").over(within_days("week_start", -364, 364))
+
+    def drops_of(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("week")
+        regressors = np.column_stack([np.ones(len(series)), series[_REGRESSORS]])
+        weeks, anomalies = series["week"].to_numpy(), series["anomaly"].to_numpy()
+        drops = find_drops(weeks, anomalies, regressors, min_score)
+        return pd.DataFrame([(series["region"].iloc[0], *drop) for drop in drops])
+
+    # A region has one row per calendar week at most. The work per row is high, so the number of
+    # partitions is fixed rather than left to their size.
+    partitions = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     breaks = (
-        steps.join(F.broadcast(noise), "collection")
-        .withColumn("score", score)
-        .where(F.col("score") >= min_score)
-        .withColumn("break_week", best_week)
-        .where((F.col("week_start") == F.col("break_week")) & (F.col("drop_vhi") >= min_drop))
+        with_shared_weather(weekly, tiles)
+        .repartition(partitions, "region")
+        .withColumns(harmonic_terms("week_start"))
+        .selectExpr(
+            "region", f"datediff(week_start, {_ORIGIN}) div 7 week", "anomaly", *_REGRESSORS
+        )
+        .groupBy("region")
+        .applyInPandas(
+            drops_of, "region long, week int, drop_vhi double, remaining_drop double, score double"
+        )
+        .where(F.col("drop_vhi") >= min_drop)
         .where(F.nvl("remaining_drop", "drop_vhi") >= F.col("drop_vhi") * _LASTING_SHARE)
     )
     return breaks.join(tiles, "region", "left").selectExpr(
         "region",
         "coalesce(label, '') as label",
-        "break_week",
+        f"date_add({_ORIGIN}, 7 * week) as break_week",
         "drop_vhi",
         "remaining_drop",
         "score",
         "if(remaining_drop is null, 'provisional', 'confirmed') as status",
     )
-
-
-def _measure_steps(residuals: DataFrame) -> DataFrame:
-    """Each candidate week's drops and ``jump``; ``evidence`` weighs the drop by its means.
-
-    A steady trend adds the same amount to the drop of every week, so the median drop is taken off.
-    """
-    levels = {}
-    for name, (first, last, min_means) in _PERIODS.items():
-        period = within_days("week_start", first, last)
-        levels[f"n_{name}"] = F.count("*").over(period)
-        levels[name] = F.when(levels[f"n_{name}"] >= min_means, F.avg("residual").over(period))
-    by_week = along_series("week_start")
-    just_before = F.avg("residual").over(by_week.rowsBetween(-_JUMP_MEANS, -1))
-    just_after = F.avg("residual").over(by_week.rowsBetween(0, _JUMP_MEANS - 1))
-    drift = F.median(F.expr("before - after")).over(Window.partitionBy(*SERIES_KEY))
-    return (
-        residuals.withColumns({**levels, "jump": just_before - just_after})
-        .where("before is not null and after is not null")
-        .withColumn("drift", drift)
-        .selectExpr(
-            *SERIES_KEY,
-            "week_start",
-            "jump",
-            "before - after - drift as drop_vhi",
-            "(before - after - drift) / sqrt(1 / n_before + 1 / n_after) as evidence",
-            # From middle to middle, the later period is 65 weeks on and the other 39.
-            "before - later - drift * 65 / 39 as remaining_drop",
-        )
-    )

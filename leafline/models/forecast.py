@@ -1,6 +1,6 @@
-"""Forecasts of weekly health: values, the risk of stress, and bands of uncertainty.
+"""Forecasts of weekly health: values and the risk of stress.
 
-All three rest on one model. A series returns from its present anomaly to its own normal year, at
+Both rest on one model. A series returns from its present anomaly to its own normal year, at
 a pace that is learnt per collection and lead time from all regions together. Only weeks that end
 before the report year are learnt from, and a forecast for that year sees nothing after its own
 week. Each earlier year is predicted from the others, which gives honest errors to calibrate on.
@@ -11,27 +11,22 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.domain import SEASON_LAST_WEEK, SERIES_KEY, STRESSED_BELOW
-from leafline.functions.dates import in_season, in_year, iso_monday
+from leafline.domain import SERIES_KEY, STRESSED_BELOW
+from leafline.functions.dates import in_year
 from leafline.functions.health import clipped
 from leafline.functions.windows import within_days
 from leafline.models.curves import normal_at, with_unseen_anomaly
 from leafline.models.least_squares import fit_on_other_folds, linear_prediction
-from leafline.operators.baselines import ALL_BANDS, band_edges, bands_as_rows
-from leafline.operators.percentiles import exact_percentiles
 from leafline.sources.scratch import materialize
 
-# An outlook starts from a series' last mean, if that is at most this many weeks old.
-MAX_STALE_WEEKS = 4
-
 _FEATURES = ("anomaly", "quarter_anomaly", "year_anomaly")
 _MODEL_KEY = ["collection", "lead"]
 
 
-def _ends_before(year: int, monday: str) -> Column:
+def ends_before(year: int, monday: str) -> Column:
     return F.col(monday) <= dt.date(year, 1, 1) - dt.timedelta(days=7)
 
 
@@ -43,7 +38,7 @@ def predict_ahead(
     ``actual_vhi`` is the outcome, if observed, and ``is_example`` marks the rows learnt from.
     ``targets`` is a condition on ``target_week`` that narrows both learning and forecasting.
     """
-    weeks = with_unseen_anomaly(materialize(weekly), _ends_before(year, "week_start"))
+    weeks = with_unseen_anomaly(materialize(weekly), ends_before(year, "week_start"))
     outcomes = (
         F.struct(
             F.lit(lead).alias("lead"),
@@ -63,7 +58,7 @@ def predict_ahead(
         .withColumn("target_week", F.expr("date_add(week_start, 7 * lead)"))
         .where(F.lit(True) if targets is None else targets)
         .withColumn("target_normal", normal_at("target_week"))
-        .withColumn("is_example", F.isnotnull("actual_vhi") & _ends_before(year, "target_week"))
+        .withColumn("is_example", F.isnotnull("actual_vhi") & ends_before(year, "target_week"))
         .drop("curve")
     )
     folds = rows.withColumns(
@@ -115,40 +110,3 @@ def onset_risk(weekly: DataFrame, year: int) -> DataFrame:
     else:
         risk = F.lit((n_onsets + 1) / (n_examples + 2))
     return scored.select(*SERIES_KEY, "week_start", "vhi", "became_stressed", risk.alias("risk"))
-
-
-def outlook_bands(weekly: DataFrame, year: int, as_of_week: int) -> DataFrame:
-    """Forecast bands for the season weeks of ``year`` after ISO week ``as_of_week``.
-
-    The bands are the percentiles of the model's errors in earlier seasons at the same lead. Band
-    '10-90' thus holds the outcome eight times in ten over many years, though less often in a year
-    unlike any before. ``actual_vhi`` is given where it is known, to check that.
-    """
-    if not 1 <= as_of_week < SEASON_LAST_WEEK:
-        raise ValueError(f"The season has no weeks left after week {as_of_week}")
-    as_of = iso_monday(year, as_of_week)
-    leads = range(1, SEASON_LAST_WEEK - as_of_week + MAX_STALE_WEEKS + 1)
-    forecasts = predict_ahead(weekly, year, leads, in_season("target_week"))
-
-    edges = band_edges(ALL_BANDS)
-    # Errors in whole hundredths have few distinct values, which are counted before the shuffle.
-    error = F.rint(100 * (clipped(F.col("actual_vhi")) - F.col("forecast_vhi"))) / 100
-    spreads = exact_percentiles(forecasts.where("is_example"), _MODEL_KEY, error, edges)
-
-    starts = forecasts.where(
-        F.col("week_start").between(as_of - dt.timedelta(weeks=MAX_STALE_WEEKS), as_of)
-        & (F.col("target_week") > as_of)
-    ).withColumn("last_observed", F.max("week_start").over(Window.partitionBy(*SERIES_KEY)))
-    outlook = (
-        starts.where("week_start = last_observed")
-        .join(F.broadcast(spreads), _MODEL_KEY, "left")
-        .select(
-            *SERIES_KEY,
-            F.weekofyear("target_week").alias("week_of_year"),
-            F.col("lead").alias("weeks_ahead"),
-            "forecast_vhi",
-            "actual_vhi",
-            *(clipped(F.expr(f"forecast_vhi + p{edge}")).alias(f"p{edge}") for edge in edges),
-        )
-    )
-    return bands_as_rows(outlook, ALL_BANDS)

@@ -11,26 +11,23 @@ from leafline.domain import FOREST
 from leafline.operators.timeline import of_collection
 from leafline.sources.scratch import materialize
 
-# Up to this many weeks (almost 40 years, 32 MB) the weeks-by-weeks Gram matrix is formed.
-MAX_GRAM_WEEKS = 2048
-
 _SCHEMA = "mode int, region bigint, explained_share double, loading double"
 _NEGLIGIBLE = 1e-12
 
 
-def leading_modes(
-    weekly: DataFrame, n_modes: int = 2, max_gram_weeks: int = MAX_GRAM_WEEKS
-) -> DataFrame:
+def leading_modes(weekly: DataFrame, n_modes: int = 2) -> DataFrame:
     """Each region's ``loading`` in the leading singular vectors of the regions-by-weeks matrix.
 
-    A cell is a weekly mean less its region's average for that week number, or 0 if absent. The
-    matrix stays distributed by region; only vectors along the calendar leave the executors.
+    A cell is a weekly mean less its region's average for that week number, or 0 if it is absent
+    or not finite. The matrix stays distributed by region; only its weeks-by-weeks Gram matrix,
+    whose size the calendar fixes, leaves the executors.
     """
     same_week = Window.partitionBy("region", F.weekofyear("week_start"))
     rows = materialize(
         of_collection(weekly, FOREST)
         .repartition("region")
-        .withColumn("anomaly", F.col("vhi") - F.avg("vhi").over(same_week))
+        .withColumn("vhi", F.when(F.abs("vhi") < np.inf, F.col("vhi")))
+        .withColumn("anomaly", F.coalesce(F.col("vhi") - F.avg("vhi").over(same_week), F.lit(0.0)))
         .groupBy("region")
         .agg(
             F.expr("map_from_entries(collect_list((unix_date(week_start), anomaly))) as cells"),
@@ -45,7 +42,7 @@ def leading_modes(
     zeros = ", ".join(f"{monday}, 0d" for (monday,) in sorted(mondays))
     dense = f"map_zip_with(map({zeros}), cells, (monday, zero, anomaly) -> nvl(anomaly, zero))"
     matrix = rows.selectExpr("region", f"map_values({dense}) as anomalies")
-    pairs = _singular_pairs(matrix, min(n_modes, len(mondays)), len(mondays) <= max_gram_weeks)
+    pairs = _singular_pairs(matrix, min(n_modes, len(mondays)))
 
     modes = [
         F.struct(
@@ -65,15 +62,12 @@ def leading_modes(
     )
 
 
-def _singular_pairs(matrix: DataFrame, count: int, by_gram: bool) -> list[tuple[float, np.ndarray]]:
-    """The largest singular values with their right vectors: in one pass, or else iteratively."""
+def _singular_pairs(matrix: DataFrame, count: int) -> list[tuple[float, np.ndarray]]:
+    """The largest singular values with their right vectors, from one pass over the matrix."""
     vectors = matrix.select(array_to_vector("anomalies").alias("anomalies"))
     distributed = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    if by_gram:
-        squares, patterns = np.linalg.eigh(distributed.computeGramianMatrix().toArray())
-        return list(zip(np.sqrt(squares.clip(0))[::-1][:count], patterns.T[::-1]))
-    decomposition = distributed.computeSVD(count)
-    return list(zip(decomposition.s.toArray(), decomposition.V.toArray().T))
+    squares, patterns = np.linalg.eigh(distributed.computeGramianMatrix().toArray())
+    return list(zip(np.sqrt(squares.clip(0))[::-1][:count], patterns.T[::-1]))
 
 
 def _dot(array: str, weights: np.ndarray) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leafline.domain import FOREST
 from leafline.functions.dates import before_year, in_year
-from leafline.functions.health import settled
+from leafline.functions.health import finite, settled
 from leafline.operators.nearest import nearest_neighbours
 from leafline.operators.timeline import of_collection, valid_values
 from leafline.sources.scratch import materialize
@@ -16,15 +16,18 @@ PROFILE_MONTHS = range(4, 11)
 
 
 def monthly_profiles(timeline: DataFrame) -> DataFrame:
-    """The ``profile`` of monthly forest means of each region that has all the profile's months."""
+    """The ``profile`` of monthly forest means of each region that has all the profile's months.
+
+    An infinite value counts as the nearest end of the index's range.
+    """
     means = (F.expr(f"avg(vhi) filter (where month = {month})") for month in PROFILE_MONTHS)
     return (
         valid_values(of_collection(timeline, FOREST))
-        .withColumn("month", F.month("date"))
+        .withColumns({"month": F.month("date"), "vhi": finite(F.col("vhi"))})
         .where(F.col("month").between(PROFILE_MONTHS[0], PROFILE_MONTHS[-1]))
         .groupBy("region")
         .agg(F.array(*map(settled, means)).alias("profile"))
-        .where("forall(profile, mean -> abs(mean) < double('inf'))")
+        .where("forall(profile, mean -> mean is not null)")
     )
 
 

@@ -8,6 +8,7 @@ from leafline.models import curves, forecast, profiles
 from leafline.models.disturbances import find_breaks
 from leafline.models.imputation import estimate_forest
 from leafline.models.modes import leading_modes
+from leafline.models.outlook import outlook_bands
 from leafline.operators.stress import project_classes
 from leafline.plans.common import REPORT_YEAR, load_daily, load_tiles, load_timeline, load_weekly
 
@@ -41,7 +42,7 @@ def season_outlook_bands(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, as_of_week: int = 24
 ) -> DataFrame:
     """Forecast calibrated bands for the rest of the season, to draw beside the historical ones."""
-    return forecast.outlook_bands(load_weekly(spark, data_dir), year, as_of_week)
+    return outlook_bands(load_weekly(spark, data_dir), year, as_of_week)
 
 
 def forest_gap_imputation(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH profiles AS (
     SELECT region, list(mean ORDER BY month) AS profile
     FROM (
-        SELECT region, month(date) AS month, round(avg(vhi), 9) AS mean
+        SELECT region, month(date) AS month,
+               round(avg(if(isinf(vhi), if(vhi > 0, 100, 0), vhi)), 9) AS mean
         FROM valid_values
         WHERE collection = 'forest' AND date BETWEEN DATE '2024-04-01' AND DATE '2024-10-31'
         GROUP BY ALL

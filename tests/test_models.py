@@ -7,16 +7,20 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from leafline.functions.dates import iso_monday
 from leafline.models import forecast
 from leafline.models.disturbances import find_breaks
 from leafline.models.imputation import estimate_forest
 from leafline.models.least_squares import fit_least_squares
 from leafline.models.modes import leading_modes
-from leafline.models.profiles import cluster_shapes
+from leafline.models.outlook import outlook_bands
+from leafline.models.profiles import cluster_shapes, most_similar
 from leafline.operators.sketches import merge_summaries, summarise_years
+from leafline.operators.timeline import weekly_means
 from leafline.plans import history, models, quality
-from leafline.plans.common import load_daily, load_weekly
+from leafline.plans.common import load_daily, load_tiles, load_weekly
 from leafline.plans.equivalent_sql import equivalent_sql
+from leafline.sources.scratch import materialize
 from tests.support import day, reading, rows_of, run_sql, sample_dir, timeline_of
 
 SERIES = ["collection", "region"]
@@ -148,8 +152,7 @@ def test_smoothed_curves_minimise_misfit_plus_roughness(spark, data_dir):
     )
 
 
-@pytest.mark.parametrize("max_gram_weeks", [2048, 0], ids=["gram", "iterative"])
-def test_modes_are_the_leading_singular_vectors(spark, data_dir, max_gram_weeks):
+def test_modes_are_the_leading_singular_vectors(spark, data_dir):
     weeks = weeks_in(data_dir).query("collection == 'forest'")
     usual = weeks.groupby(["region", weeks["week_start"].dt.isocalendar().week])["vhi"]
     anomalies = weeks.assign(vhi=weeks["vhi"] - usual.transform("mean"))
@@ -157,7 +160,7 @@ def test_modes_are_the_leading_singular_vectors(spark, data_dir, max_gram_weeks)
     left, singular, _ = np.linalg.svd(matrix, full_matrices=False)
 
     weekly = load_weekly(spark, data_dir)
-    modes = as_pandas(leading_modes(weekly, max_gram_weeks=max_gram_weeks), "mode", "region")
+    modes = as_pandas(leading_modes(weekly), "mode", "region")
     assert list(modes["region"]) == 2 * list(matrix.index)
     for number, mode in modes.groupby("mode"):
         vector = left[:, number - 1]
@@ -165,6 +168,22 @@ def test_modes_are_the_leading_singular_vectors(spark, data_dir, max_gram_weeks)
         assert np.allclose(mode["explained_share"], singular[number - 1] ** 2 / sum(singular**2))
 
 
+def test_an_infinite_value_removes_no_region(spark):
+    rows = [
+        reading(iso_monday(year, week), (year * week * (region + 3)) % 97, region)
+        for region in range(4)
+        for year in (2022, 2023, 2024)
+        for week in range(14, 44, 3)
+    ]
+    sound = timeline_of(spark, rows)
+    infinite = [reading("2023-05-31", "inf", 0), reading("2024-05-31", "-inf", 0)]
+    spoilt = timeline_of(spark, rows + infinite)
+    modes = [rows_of(leading_modes(weekly_means(timeline))) for timeline in (sound, spoilt)]
+    assert modes[0] == modes[1] and len(modes[1]) == 2 * 4
+    assert most_similar(spoilt, 2024).where("distance < 1000").count() == 4 * 3
+    assert cluster_shapes(spoilt, 2024).where("distance < 1000").count() == 4
+
+
 def test_region_types_are_tight_and_numbered_by_their_smallest_region(spark, sample):
     past = values_in(sample).query("collection == 'forest' and date < '2024-01-01'")
     profiles = past.pivot_table("vhi", "region", past["date"].dt.month).loc[:, 4:10].dropna()
@@ -264,6 +283,35 @@ def test_outlook_bands_nest_and_cover_their_share_of_held_out_seasons(spark, sam
     assert list(coverage) == pytest.approx([0.8, 0.6, 0.4, 0.2], abs=0.08)
 
 
+def test_a_series_under_clouds_for_six_weeks_gets_wider_bands(spark, sample):
+    weekly = load_weekly(spark, sample).where("collection = 'forest'")
+    region = weekly.where("week_start = '2024-06-10'").agg(F.min("region")).first()[0]
+    clouded = weekly.where(f"region != {region} or week_start < '2024-05-06'")
+    seen, unseen = (
+        as_pandas(outlook_bands(rows, 2024, 24).where(f"region = {region}"), "week_of_year", "band")
+        .eval("band_high - band_low")
+        for rows in (weekly, clouded)
+    )
+    assert len(unseen.dropna()) == len(seen) == 6 * 4
+    assert (unseen[:8] > seen[:8]).all()
+
+
+def test_most_drops_planted_in_the_sample_are_found_and_few_rises_look_like_one(spark, sample):
+    weekly, tiles = materialize(load_weekly(spark, sample)), load_tiles(spark, sample)
+    lengths = weekly.where("collection = 'forest'").groupBy("region").count()
+    regions = [region for region, n_weeks in rows_of(lengths) if n_weeks > 300]
+    n_found = 0
+    for part in range(8):
+        start = day("2019-03-04") + dt.timedelta(weeks=25 * part)
+        is_hit = F.col("region").isin(regions[part::8])
+        dropped = F.col("vhi") - F.when(is_hit & (F.col("week_start") >= start), 20).otherwise(0)
+        breaks = find_breaks(weekly.withColumn("vhi", dropped), tiles).where(is_hit)
+        n_found += breaks.where(F.abs(F.datediff("break_week", F.lit(start))) <= 56).count()
+    assert n_found >= 0.8 * len(regions) > 15
+    upside_down = find_breaks(weekly.withColumn("vhi", 100 - F.col("vhi")), tiles)
+    assert upside_down.count() <= 0.1 * len(regions)
+
+
 def test_estimated_forest_beats_copying_and_never_sees_this_years_forest(spark, sample):
     estimates = as_pandas(models.forest_gap_imputation(spark, sample), "region", "date")
     days = values_in(sample).pivot_table("vhi", ["region", "date"], "collection").reset_index()

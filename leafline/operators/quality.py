@@ -1,10 +1,13 @@
 """Checks on raw observations: rules per row, repeated files, delays and the cost of filtering."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.domain import PASS_KEY, SERIES_KEY
-from leafline.functions.dates import MICROS_PER_HOUR, micros_between
+from leafline.functions.dates import MICROS_PER_HOUR, before_year, micros_between
+from leafline.functions.files import original_name
 from leafline.functions.health import (
     class_rank,
     is_present,
@@ -19,7 +22,7 @@ from leafline.operators.percentiles import exact_percentiles
 from leafline.operators.spreading import explode_range
 from leafline.operators.timeline import routed_readings, usable_readings
 from leafline.sources.inputs import READING_COLUMNS
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import computed_once, materialize
 
 _TEXT_READERS = {
     "region_nr": read_integer,
@@ -66,7 +69,7 @@ def with_failed_rules(observations: DataFrame, tiles: DataFrame) -> DataFrame:
     columns = observations.columns
     distinct = observations.groupBy(*columns).agg(F.count("*").alias("n_copies"))
     known = tiles.selectExpr("region as region_nr", "true as has_tile")
-    tested = join_on(distinct, known, ["region_nr"], "left").select(
+    tested = computed_once(join_on(distinct, known, ["region_nr"], "left")).select(
         *columns, "n_copies", _names_where(rules).alias("failed_rules")
     )
     repeats = explode_range(tested, F.lit(2), F.col("n_copies"), "copy_no").select(
@@ -170,16 +173,20 @@ def sweep_availability(
     )
 
 
-def find_silent_series(observations: DataFrame, longer_than: int = 30) -> DataFrame:
-    """The series without a value for more than ``longer_than`` days up to the newest publication.
+def find_silent_series(
+    observations: DataFrame, longer_than: int = 30, as_of: dt.date | None = None
+) -> DataFrame:
+    """The series without a value for more than ``longer_than`` days up to ``as_of``.
 
+    By default that is the newest publication of all, so a collection that died as a whole shows.
     The ``cause`` is 'unusable' if observations still came in that time, else 'not_delivered'.
     Passes dated after their own publication are no sign of life.
     """
+    if as_of:
+        observations = observations.where(F.col("published_at").cast("date") <= as_of)
     date = F.when(F.col("obs_time") <= F.col("published_at"), F.col("obs_time").cast("date"))
     series = materialize(
-        routed_readings(observations)
-        .where(F.isnotnull("region"))
+        observations.withColumnRenamed("region_nr", "region")
         .groupBy(*SERIES_KEY)
         .agg(
             F.max(F.when(is_usable() & is_present("vhi_mean"), date)).alias("last_value_date"),
@@ -187,11 +194,11 @@ def find_silent_series(observations: DataFrame, longer_than: int = 30) -> DataFr
             F.max("published_at").cast("date").alias("last_published"),
         )
     )
-    # One row per collection.
-    newest = F.broadcast(series.groupBy("collection").agg(F.max("last_published").alias("as_of")))
+    as_of = as_of or series.agg(F.max("last_published")).first()[0]
     is_delivered = F.datediff("as_of", "last_pass_date") <= longer_than
     return (
-        series.join(newest, "collection")
+        series.where(is_routed() & F.isnotnull("region"))
+        .withColumn("as_of", F.lit(as_of).cast("date"))
         .select(
             *SERIES_KEY,
             "last_value_date",
@@ -204,25 +211,43 @@ def find_silent_series(observations: DataFrame, longer_than: int = 30) -> DataFr
 
 
 def find_republished_passes(observations: DataFrame) -> DataFrame:
-    """The passes whose latest publication disagrees with their first.
+    """The passes to which a later issue of a file gives another value than its first did.
 
-    The timeline blends all publications into ``vhi``. ``changes_class`` says whether trusting only
-    the latest one would put the pass in another health class.
+    Files are only compared with their own issues (see ``original_name``), since several areas may
+    each report their part of one region. ``first_vhi`` and ``latest_vhi`` are the pass's mean over
+    each file's first and latest issue, and ``vhi`` is the timeline's blend of all. NaN spreads as
+    it does there. ``changes_class`` says whether the latest issues alone give another health class.
+    Rows without a region or a credible time, after 1970 and up to their publication, are left out.
     """
-    mean = settled(F.col("total") / F.col("n"))
+    is_dated = ~before_year(1971, "obs_time") & (F.col("obs_time") <= F.col("published_at"))
+
+    def mean(issues: str) -> Column:
+        return settled(F.try_divide(F.sum(f"{issues}total"), F.sum(f"{issues}n")))
+
+    ends = (
+        pick(name, "published_at").alias(f"{end}_{name}")
+        for end, pick in (("first", F.min_by), ("latest", F.max_by))
+        for name in ("total", "n")
+    )
+    first, latest = (
+        settled(F.try_divide(f"{end}_total", f"{end}_n")) for end in ("first", "latest")
+    )
     return (
         usable_readings(observations)
-        .where(is_present("vhi_mean"))
-        .dropna(subset=list(PASS_KEY))
-        .groupBy(*PASS_KEY, "published_at")
-        .agg(F.sum("vhi_mean").alias("total"), F.count("*").alias("n"))
+        .where(F.isnotnull("region") & is_dated)
+        .groupBy(*PASS_KEY, original_name("file_name").alias("file"), "published_at")
+        .agg(F.sum("vhi_mean").alias("total"), F.count("vhi_mean").alias("n"))
+        .groupBy(*PASS_KEY, "file")
+        .agg(*map(F.expr, ["count(*) as issues", "sum(total) as total", "sum(n) as n"]), *ends)
         .groupBy(*PASS_KEY)
         .agg(
-            F.count("*").alias("n_publications"),
-            F.min_by(mean, "published_at").alias("first_vhi"),
-            F.max_by(mean, "published_at").alias("latest_vhi"),
-            settled(F.sum("total") / F.sum("n")).alias("vhi"),
+            F.max("issues").alias("n_publications"),
+            mean("first_").alias("first_vhi"),
+            mean("latest_").alias("latest_vhi"),
+            mean("").alias("vhi"),
+            F.every(first.eqNullSafe(latest)).alias("is_unchanged"),
         )
-        .where("first_vhi != latest_vhi")
+        .where("not is_unchanged")
+        .drop("is_unchanged")
         .withColumn("changes_class", class_rank(F.col("latest_vhi")) != class_rank(F.col("vhi")))
     )

@@ -1,11 +1,15 @@
 """Queries that take data in and assess its quality."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.jobs import intake
+from leafline.jobs.refresh import trace_refresh
 from leafline.operators import daily, quality
 from leafline.operators.sketches import estimate_coverage
 from leafline.plans.common import (
+    REPORT_YEAR,
     TIMELINE_COLUMNS,
     load_daily,
     load_observations,
@@ -46,6 +50,13 @@ def observation_compaction(
     return intake.compact_observations(observations, output_folder(spark, output))
 
 
+def observation_lineage(
+    spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Account for every observation, naming the stage at which each region's rows drop out."""
+    return trace_refresh(spark, data_dir, output_folder(spark, output), year)
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that repeat another file's content, which the timeline counts twice."""
     return quality.repeated_files(load_observations(spark, data_dir))
@@ -76,9 +87,11 @@ def stuck_readings(spark: SparkSession, data_dir: str, min_days: int = 5) -> Dat
     return daily.find_stuck_runs(load_daily(spark, data_dir), min_days)
 
 
-def silent_series(spark: SparkSession, data_dir: str, longer_than: int = 30) -> DataFrame:
+def silent_series(
+    spark: SparkSession, data_dir: str, longer_than: int = 30, as_of: dt.date | None = None
+) -> DataFrame:
     """Find series whose values have stopped, which no gap between two values can reveal."""
-    return quality.find_silent_series(load_observations(spark, data_dir), longer_than)
+    return quality.find_silent_series(load_observations(spark, data_dir), longer_than, as_of)
 
 
 def republished_passes(spark: SparkSession, data_dir: str) -> DataFrame:

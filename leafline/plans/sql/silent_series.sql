@@ -1,6 +1,6 @@
 WITH readings AS (
     SELECT *, if(obs_time <= published_at, obs_time::DATE, NULL) AS date,
-           max(published_at::DATE) OVER (PARTITION BY collection) AS as_of
+           (SELECT max(published_at::DATE) FROM observations) AS as_of
     FROM observations
     WHERE collection IN ('forest', 'vegetation') AND region_nr IS NOT NULL
 )

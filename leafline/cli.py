@@ -3,12 +3,14 @@
 import argparse
 import inspect
 import logging
+import shlex
+import subprocess
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.domain import COLLECTIONS, FOREST
-from leafline.jobs.refresh import publish_timeline, run_refresh
+from leafline.jobs.refresh import publish_timeline, refresh_mirror, run_refresh
 from leafline.jobs.report import run_report
 from leafline.jobs.sync import plan_sync
 from leafline.operators.catalog import parse_pages
@@ -25,6 +27,8 @@ from leafline.streaming.files import CurrentFiles, DistinctReadings
 from leafline.streaming.monitors import AvailabilityWindows, MissingCounterparts
 from leafline.streaming.timelines import LiveTimeline
 
+log = logging.getLogger(__name__)
+
 # The streaming jobs that need nothing but a landing folder.
 STREAM_JOBS = {
     "timeline": LiveTimeline,
@@ -40,6 +44,15 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run_refresh(spark, options.data, options.output)
 
 
+def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    def fetch(_: DataFrame, mirror: str) -> None:
+        arguments = [*shlex.split(options.fetch), f"{options.output}/sync/downloads", mirror]
+        if status := subprocess.run(arguments).returncode:
+            log.warning("The downloader ended with status %d; going on with what is there", status)
+
+    refresh_mirror(spark, options.pages, options.mirror, options.output, options.fetch and fetch)
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     pages = materialize(parse_pages(read_declared(spark, options.pages, "catalog_pages")))
     plan_sync(pages, list_mirror(spark, options.mirror), options.output)
@@ -99,6 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "plan the sync, rebuild the timeline and export it")
     refresh.add_argument("--data", required=True, help="folder of the input tables")
 
+    mirror = command("mirror", _mirror, "sync a mirror from JSON pages, then build and export")
+    mirror.add_argument("--pages", required=True, help="folder of landed JSON pages")
+    mirror.add_argument("--mirror", required=True, help="the mirror's root folder; made if absent")
+    mirror.add_argument("--fetch", help="downloader; gets the download list's and mirror's paths")
+
     sync = command("sync", _sync, "write the list of files that a mirror has to fetch")
     sync.add_argument("--pages", required=True, help="Parquet table of landed catalog pages")
     sync.add_argument("--mirror", required=True, help="the mirror's root folder")

@@ -1,11 +1,29 @@
 """The commands, from published files to chart tables."""
 
+import json
+import sys
+
+import pyarrow.parquet as pq
+
 from leafline.cli import main
 from leafline.plans.common import load_observations
 from leafline.plans.equivalent_sql import equivalent_sql
 from leafline.plans.registry import named_queries
+from leafline.sources.csv_export import read_exports
 from leafline.sources.mirror import lay_out_mirror
-from tests.support import assert_same_table, run_sql
+from tests.catalogs import listing
+from tests.support import assert_same_table, input_table, reading, rows_of, run_sql
+
+# A downloader for addresses that are local paths.
+DOWNLOADER = """
+import pathlib, shutil, sys
+import pyarrow.parquet as pq
+
+for download in pq.read_table(sys.argv[1]).to_pylist():
+    target = pathlib.Path(sys.argv[2], download["target_path"])
+    target.parent.mkdir(exist_ok=True)
+    shutil.copy(download["href"], target)
+"""
 
 
 def assert_stored(spark, path, data_dir, name):
@@ -33,6 +51,38 @@ def test_sync_plans_against_the_files_of_a_mirror(spark, odd_dir, tmp_path):
     assert_same_table(manifest.toArrow(), run_sql(odd_dir, equivalent_sql("catalog_sync")))
 
 
+def test_mirror_goes_from_json_pages_and_no_folder_to_both_exports(spark, tmp_path):
+    pages, publisher, output = (tmp_path / name for name in ("pages", "publisher", "output"))
+    pages.mkdir()
+    publisher.mkdir()
+    (tmp_path / "fetch.py").write_text(DOWNLOADER)
+
+    def land(number, body):
+        request = {"page_id": number, "crawl_id": number, "catalog_name": "c", "http_status": 200}
+        (pages / f"{number}.jsonl").write_text(json.dumps(request | {"fetched_at": "2024-01-01"}))
+        (pages / f"{number}.json").write_text(body)
+
+    def refresh(number, *names):
+        for name in names:
+            pq.write_table(
+                input_table("observations", [reading(None, 5, number)]), publisher / name
+            )
+        land(number, listing(*map(str, publisher.iterdir())))
+        folders = ["--pages", str(pages), "--mirror", f"{tmp_path}/mirror", "--output", str(output)]
+        main(["mirror", *folders, "--fetch", f"{sys.executable} {tmp_path}/fetch.py"])
+        return rows_of(spark.read.parquet(f"{output}/sync/manifest"), "file_name", "action")
+
+    first = ["forest.parquet", "vegetation.parquet"]
+    land(9, "")
+    assert refresh(1, *first) == [(name, "fetch") for name in first]
+    added = "_current_forest.parquet"
+    assert refresh(2, added) == [(added, "fetch"), *((name, "skip") for name in first)]
+    exported = rows_of(read_exports(spark, f"{output}/exports"), "collection", "region")
+    assert exported == [("forest", 1), ("forest", 2), ("vegetation", 1)]
+    set_aside = spark.read.parquet(f"{output}/sync/set_aside")
+    assert rows_of(set_aside, "page_id", "reason") == [(9, "unreadable_page")]
+
+
 def test_build_then_report(spark, odd_dir, tmp_path):
     lay_out_mirror(load_observations(spark, odd_dir), f"{tmp_path}/mirror")
     main(["build", "--mirror", f"{tmp_path}/mirror", "--output", f"{tmp_path}/data"])

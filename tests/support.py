@@ -35,6 +35,8 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,33 @@ from pyspark.sql import functions as F
 from leafline.operators.charts import classified_table
 from leafline.operators.joins import join_on
 from leafline.plans import catalog, charts, drought, history, quality, timeline
-from leafline.plans.common import load_tiles, load_timeline
+from leafline.plans.common import load_observations, load_tiles, load_timeline
+from leafline.sources.csv_export import export_timeline
+from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
 
 
+@contextmanager
+def executed_nodes(spark):
+    """Collect the description and the recorded metrics' names of each plan node that runs."""
+    status, nodes = spark._jsparkSession.sharedState().statusStore(), []
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = status.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first = next_execution()
+    yield nodes
+    for execution in range(first, next_execution()):
+        recorded = status.executionMetrics(execution).keys().mkString(" ").split()
+        for node in as_list(status.planGraph(execution).allNodes()):
+            metrics = as_list(node.metrics())
+            names = {metric.name() for metric in metrics if str(metric.accumulatorId()) in recorded}
+            nodes.append((node.desc(), names))
+
+
 @pytest.fixture
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
@@ -59,6 +83,43 @@ def test_chart_filters_prune_the_stored_timeline(spark, odd_dir, tmp_path, plan_
     assert "GreaterThanOrEqual(date,2024-05-13)" in plan
 
 
+def test_filters_reach_the_files_of_a_mirror(spark, odd_dir, tmp_path, plan_of):
+    lay_out_mirror(load_observations(spark, odd_dir), str(tmp_path))
+    plan = plan_of(read_mirror(spark, str(tmp_path)).where("region_nr = 3"))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(region_nr,3\)", plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        charts.daily_chart,
+        charts.weekly_chart,
+        charts.season_chart,
+        history.weekly_vs_history,
+        history.percentile_bands,
+        history.daily_band_breaches,
+        history.baseline_rollover,
+        history.band_cross_validation,
+        quality.observation_validation,
+        timeline.timeline_build,
+        timeline.timeline_current_upsert,
+    ],
+)
+def test_observations_are_scanned_once(spark, odd_dir, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    with executed_nodes(spark) as nodes:
+        query(spark, odd_dir).collect()
+    scans = [metrics for text, metrics in nodes if "/observations.parquet" in text]
+    assert sum("number of output rows" in metrics for metrics in scans) == 1
+
+
+def test_a_stored_timeline_is_exported_without_a_shuffle(spark, odd_dir, tmp_path):
+    stored = store_timeline(load_timeline(spark, odd_dir), str(tmp_path / "timeline"))
+    with executed_nodes(spark) as nodes:
+        export_timeline(stored, str(tmp_path))
+    assert nodes and not any("shuffle records written" in metrics for _, metrics in nodes)
+
+
 def test_a_page_body_is_parsed_once(spark, odd_dir, plan_of):
     links = catalog.catalog_next_links(spark, odd_dir).where("is_readable and n_features > 0")
     assert plan_of(links).count("from_json") == 1

@@ -17,21 +17,26 @@ def names_with_sql() -> list[str]:
 
 def equivalent_sql(name: str) -> str:
     """A query's SQL as one self-contained statement."""
+    return with_shared_sql((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_sql(text: str) -> str:
+    """A statement together with the definitions of all that it uses."""
     shared: dict[str, str] = {}
-    statement = _read(_FOLDER / f"{name}.sql", shared)
+    statement = _resolve(text, shared)
     if not shared:
         return statement
     definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in shared.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
 
 
-def _read(file, shared: dict[str, str]) -> str:
-    """A file's statement, after adding everything that it uses to ``shared`` in working order."""
-    text = file.read_text(encoding="utf-8")
+def _resolve(text: str, shared: dict[str, str]) -> str:
+    """The bare statement, after adding everything that it uses to ``shared`` in working order."""
     if not text.startswith(_USES):
         return text
     header, _, statement = text.partition("\n")
     for part in header.removeprefix(_USES).replace(",", " ").split():
         if part not in shared:
-            shared[part] = _read(_FOLDER / "shared" / f"{part}.sql", shared)
+            file = _FOLDER / "shared" / f"{part}.sql"
+            shared[part] = _resolve(file.read_text(encoding="utf-8"), shared)
     return statement

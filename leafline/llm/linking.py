@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.kernels import first_connected
-from leafline.llm.tasks import byte_slices
+from leafline.llm.tasks import byte_slices, gathered
 from leafline.operators.components import connected_components
 from leafline.operators.joins import join_on
 from leafline.sources.scratch import materialize
@@ -45,7 +45,7 @@ def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in _shares(batches, links_per_task):
+        for share in gathered(batches, links_per_task):
             stars = spanning_links(share["node"].to_numpy(), share["other"].to_numpy())
             yield pa.record_batch(list(stars), ["node", "other"])
 
@@ -133,15 +133,3 @@ def _link_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({"node": nodes[nodes != others], "other": others[nodes != others]})
 
     return tiles.groupBy("grp", "tile_row", "tile_column").applyInArrow(link, _LINKS)
-
-
-def _shares(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches, gathered until they hold ``rows`` rows."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)

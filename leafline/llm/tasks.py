@@ -25,6 +25,18 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return weighted_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables of at most ``rows`` rows plus one batch."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def map_texts(
     text: Column, compute: Callable[[pa.Array], pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Column:

@@ -9,15 +9,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from leafline.llm.arrays import code_points_before, flat_bytes, hash_spans, mix, word_spans
+from leafline.llm.arrays import code_points_before, flat_bytes, hash_spans, word_spans
 
-# A word that the lexicon lacks is judged by so many leading bytes, which covers its inflections.
-STEM_BYTES = 4
+# A word's stems are so many of its leading bytes. They speak for inflections that were never seen.
+STEM_BYTES = (4, 6, 8)
 # Segments that score less are noise, and take no part in the calibration or the result.
 MIN_PASSAGE_SCORE = 1.0
 
 SCAN_SCHEMA = "n_tokens long, passages array<struct<start: int, end: int, score: double>>"
 
+_DOUBT = 0.5
 _PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()}))
 _WIDE_SEPARATOR = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
@@ -36,20 +37,23 @@ class Tokens:
         self.offsets = np.searchsorted(self.starts, self.text_offsets)
 
     def features(self) -> np.ndarray:
-        """Two hashes per token: of the word and of its stem."""
-        stem_ends = np.minimum(self.ends, self.starts + STEM_BYTES)
-        words = hash_spans(self.data, self.starts, self.ends)
-        stems = mix(hash_spans(self.data, self.starts, stem_ends))
-        return np.column_stack([words, stems]).view(np.int64)
+        """A row of hashes per token: of its stems, shortest first, and of the whole word."""
+        hashes = [
+            hash_spans(self.data, self.starts, np.minimum(self.ends, self.starts + size)) + size
+            for size in STEM_BYTES
+        ]
+        hashes.append(hash_spans(self.data, self.starts, self.ends))
+        return np.column_stack(hashes).view(np.int64)
 
 
 @dataclass(frozen=True, eq=False)
 class Lexicon:
     """In how many ``toxic`` and ``clean`` documents each of the ``features`` occurs.
 
-    ``toxic_share`` is the part of all occurrences that toxic documents hold. The Dirichlet prior
-    adds ``prior`` occurrences to each feature, split in that proportion. A feature whose counts
-    depart from the proportion by a G statistic below ``min_evidence`` has log-odds 0.
+    ``toxic_share`` is the part of all occurrences that toxic documents hold. A Dirichlet prior adds
+    ``prior`` occurrences to each feature, split as the posterior of the next shorter stem is, or
+    else by that share. A token has log-odds 0 until the counts of one of its features depart from
+    the share by a G statistic of ``min_evidence``.
     """
 
     features: np.ndarray
@@ -68,13 +72,23 @@ class Lexicon:
         return self._index.get_indexer(features.ravel()).reshape(features.shape)
 
     def log_odds(self, entries: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-        """Posterior log-odds of entries, with ``left_out`` (toxic, clean) taken off the counts."""
-        counts = np.column_stack([self.toxic[entries], self.clean[entries]]) - left_out
-        counts = np.maximum(counts, 1e-9)
-        scaled = counts / [self.toxic_share, 1 - self.toxic_share]
-        evidence = 2 * (counts * np.log(scaled / counts.sum(axis=1, keepdims=True))).sum(axis=1)
-        toxic, clean = np.log(scaled + self.prior).T
-        return np.where(evidence >= self.min_evidence, toxic - clean, 0.0)
+        """Per row of entries: the log-odds, with ``left_out`` (toxic, clean) off the counts."""
+        shares = np.array([self.toxic_share, 1 - self.toxic_share])
+        posterior = np.tile(shares, (len(entries), 1))
+        is_telling = np.zeros(len(entries), bool)
+        for level in entries.T:
+            known = np.flatnonzero(level >= 0)
+            counts = np.column_stack([self.toxic[level[known]], self.clean[level[known]]])
+            counts = np.maximum(counts - left_out[known], 1e-9)
+            totals = counts.sum(axis=1, keepdims=True)
+            evidence = 2 * (counts * np.log(counts / totals / shares)).sum(axis=1)
+            is_telling[known] |= evidence >= self.min_evidence
+            # A stem's counts include its words', so the prior leaves some doubt however sure it is.
+            pseudo = self.prior * (_DOUBT * shares + (1 - _DOUBT) * posterior[known])
+            updated = (counts + pseudo) / (totals + self.prior)
+            posterior[known] = np.where(is_telling[known, None], updated, shares)
+        toxic, clean = np.log(posterior / shares).T
+        return toxic - clean
 
 
 class _Segment(NamedTuple):
@@ -121,12 +135,10 @@ def scan_texts(
     tokens = Tokens(texts)
     left_out = np.zeros((len(texts), 2)) if left_out is None else left_out
     entries = lexicon.entries_of(tokens.features())
-    token, kind = np.nonzero(entries >= 0)
+    token = np.flatnonzero(entries.max(axis=1) >= 0)
     row = np.searchsorted(tokens.offsets, token, side="right") - 1
-    odds = np.zeros(entries.shape)
-    odds[token, kind] = lexicon.log_odds(entries[token, kind], left_out[row])
-    of_word, of_stem = odds.T
-    scores = np.where(of_word != 0, of_word, of_stem) - token_cost
+    scores = np.full(len(entries), -token_cost, float)
+    scores[token] += lexicon.log_odds(entries[token], left_out[row])
 
     passages = [[] for _ in range(len(texts))]
     for text in np.unique(row[scores[token] > 0]):

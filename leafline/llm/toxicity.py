@@ -10,19 +10,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.llm.arrays import distinct_per_group, mix
+from leafline.llm.arrays import distinct_per_group, enumerate_groups, mix
 from leafline.llm.shingles import shingle_sets
-from leafline.llm.tasks import byte_slices, map_texts
+from leafline.llm.tasks import byte_slices, gathered, map_texts
 from leafline.llm.toxic_passages import MIN_PASSAGE_SCORE, SCAN_SCHEMA, Lexicon, Tokens, scan_texts
 from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import frees_its_steps, materialize
 
 _MINHASHES = 7
+_COUNTS_IN_MEMORY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ class ToxicityModel:
     slope: float
 
 
+@frees_its_steps
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -153,19 +154,21 @@ def _weigh_by_copies(labelled: DataFrame) -> DataFrame:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The votes of each batch's texts, summed per feature that they hold."""
-    for batch in batches:
-        sums = []
-        for rows in byte_slices(batch["text"]):
-            tokens = Tokens(batch["text"][rows])
-            features, offsets = distinct_per_group(tokens.features().ravel(), 2 * tokens.offsets)
-            votes = {
-                name: np.repeat(batch[name][rows].to_numpy(), np.diff(offsets))
-                for name in ("toxic", "clean")
-            }
-            sums.append(pd.DataFrame(votes).groupby(features, sort=False).sum())
-        summed = pd.concat(sums).groupby(level=0, sort=False).sum()
-        yield pa.RecordBatch.from_pandas(summed.reset_index(names="feature"))
+    """The votes of texts per feature that they hold, summed as far as bounded memory allows."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = Tokens(batch["text"])
+        held = tokens.features()
+        features, offsets = distinct_per_group(held.ravel(), held.shape[1] * tokens.offsets)
+        votes = batch.drop_columns("text").take(enumerate_groups(np.diff(offsets))[0])
+        return add_up(votes.append_column("feature", pa.array(features)))
+
+    def add_up(votes: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+        sums = votes.to_pandas().groupby("feature", sort=False, as_index=False).sum()
+        return pa.RecordBatch.from_pandas(sums)
+
+    counted = (count(batch[rows]) for batch in batches for rows in byte_slices(batch["text"]))
+    return map(add_up, gathered(counted, _COUNTS_IN_MEMORY))
 
 
 def _fit_lexicon(

@@ -20,7 +20,7 @@ from leafline.llm.linking import components_of, spanning_links
 from leafline.llm.vectors import as_matrix, is_usable, one_row, unit_rows
 from leafline.operators.joins import join_on
 from leafline.operators.ordering import with_positions
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import frees_its_steps, materialize
 
 # An interval of blocks is split into so many parts at each level of the distributed recursion.
 _FAN_OUT = 16
@@ -47,6 +47,7 @@ class Grid:
         return unit_rows(as_matrix(embeddings, len(self.axes)))
 
 
+@frees_its_steps
 def embedding_classes(
     vectors: DataFrame, threshold: float = 0.9, n_axes: int = 8, block_rows: int = 4096
 ) -> DataFrame:

@@ -10,12 +10,13 @@ from leafline.llm.linking import components_of, link_within_groups
 from leafline.llm.shingles import ExactJaccard, shingle_sets
 from leafline.llm.tasks import map_texts
 from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.sources.scratch import frees_its_steps, materialize
 
 # When blocks of texts are formed, this many shingles weigh as much as one more document.
 _SHINGLES_PER_ROW = 500
 
 
+@frees_its_steps
 def near_duplicate_classes(
     docs: DataFrame, shingle_words: int = 5, percent: int = 75, block_rows: int = 1000
 ) -> DataFrame:

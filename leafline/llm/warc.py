@@ -1,15 +1,11 @@
 """Web pages to Zstandard WARC archives and back. Each task streams its own archives."""
 
-import hashlib
-import posixpath
-import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +23,7 @@ from leafline.llm.warc_format import (
 from leafline.operators.joins import join_on
 from leafline.sources.filesystem import locate
 from leafline.sources.scratch import materialize
+from leafline.sources.stores import creating, open_stream
 
 SUFFIX = ".warc.zst"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -91,7 +88,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
         )
         if first := next(records, None):
             path = f"{folder}/part-{TaskContext.get().partitionId():05d}{SUFFIX}"
-            count = _write_archive(path, chain([first], records))
+            with creating(path) as sink:
+                count = write_frames(sink, chain([first], records))
             yield pa.record_batch({"path": [path], "n_records": [count]})
 
     marked = join_on(pages, originals, ["digest"], "left")
@@ -184,28 +182,9 @@ def _page_record(
     return format_record(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
 
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path within it, for a location as Hadoop spells it."""
-    scheme, host = urlsplit(location)[:2]
-    path = location.removeprefix(f"{scheme}:").removeprefix(f"//{host}")
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
-
-
-def _write_archive(location: str, records: Iterator[bytes]) -> int:
-    store, path = _open_store(location)
-    unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.open")
-    with store.open_output_stream(unfinished, compression=None, buffer_size=SLICE_BYTES) as sink:
-        count = write_frames(sink, records)
-    store.move(unfinished, path)
-    return count
-
-
 def _read_archive(location: str) -> Iterator[dict]:
-    store, path = _open_store(location)
     end = 0
-    with store.open_input_stream(path, compression=None, buffer_size=SLICE_BYTES) as source:
+    with open_stream(location) as source:
         try:
             for offset, length, content in read_frames(source):
                 yield {"path": location, "offset": offset, "length": length} | _record_row(content)

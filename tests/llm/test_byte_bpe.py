@@ -91,5 +91,6 @@ def test_the_sample_against_tiktoken(spark, expected_ids):
     result = by_key(bpe_round_trip(spark, sample_dir("sf0.01")))
     for doc in sample_rows("documents"):
         ids = expected_ids(doc["text"])
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), doc["text"]))
+        digested = ",".join(map(str, ids)), doc["text"]
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in digested)
         assert tuple(result[doc["doc_id"]]) == (doc["doc_id"], len(ids), *digests)

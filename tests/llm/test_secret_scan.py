@@ -43,7 +43,7 @@ def test_strong_findings_are_exactly_the_plain_matches(parts):
 
 @pytest.mark.parametrize(
     "text",
-    [RANDOM, "user=robin", "pwd=x!y?z", "see https://example.org", "user=robin host=db.example.org"],
+    [RANDOM, "user=robin", "pwd=x!y?z", "https://example.org", "user=robin host=db.example.org"],
 )
 def test_weak_parts_without_a_complement_are_not_reported(text):
     assert reported(text) == []

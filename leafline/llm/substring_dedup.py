@@ -29,8 +29,8 @@ from leafline.llm.arrays import (
 )
 from leafline.llm.tasks import byte_slices
 
-# A 16-bit gear hash has shifted a byte out after this many steps.
-GEAR_WINDOW = 16
+# The 16-bit gear hash moves two bits per step, so it has shifted a byte out after this many.
+GEAR_WINDOW = 8
 GEAR_TABLE = mix(np.arange(256)).astype(np.uint16)
 
 _CHUNKS = (
@@ -40,13 +40,13 @@ _CHUNKS = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 25, max_chunk_words: int = 12
+    docs: DataFrame, min_words: int = 25, max_chunk_words: int = 11
 ) -> DataFrame:
     """Cut from each ``text`` what also occurs in a document with a smaller ``doc_id``.
 
     Keeps all rows and columns, and adds or replaces ``removed_spans`` (code points of the original
     text) and ``removed_chars``. The kind and amount of white space between words does not matter.
-    With the defaults, repeats of under 25 words always stay and repeats of 50 ordinary words are
+    With the defaults, repeats of under 25 words always stay and repeats of 50 words or more are
     always cut, except for less than a chunk at either end.
 
     Null and short texts, rows without an id, and repeats within one id are left as they are. Texts
@@ -74,10 +74,10 @@ def remove_repeated_passages(
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The state of ``hash = (hash << 1) + GEAR_TABLE[byte]`` after each byte, by doubling."""
+    """The state of ``hash = (hash << 2) + GEAR_TABLE[byte]`` after each byte, by doubling."""
     hashes = GEAR_TABLE[data]
-    for reach in (1, 2, 4, 8):
-        hashes[reach:] += hashes[:-reach] << reach
+    for reach in (1, 2, 4):
+        hashes[reach:] += hashes[:-reach] << 2 * reach
     return hashes
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from leafline.llm.queries import repeated_passages
 from leafline.llm.substring_dedup import (
@@ -13,7 +14,7 @@ from tests.support import sample_dir
 
 
 def digests(*texts):
-    chunks = chunk_texts(pa.array(texts), min_words=25, max_chunk_words=12)
+    chunks = chunk_texts(pa.array(texts), min_words=25, max_chunk_words=11)
     return [set(chunks["digest_high"][chunks["row"] == row]) for row in range(len(texts))]
 
 
@@ -21,7 +22,7 @@ def test_the_doubling_equals_the_rolling_hash():
     data = np.random.default_rng(0).integers(0, 256, 300, np.uint8)
     rolled, state = [], 0
     for byte in data:
-        state = ((state << 1) + int(GEAR_TABLE[byte])) & 0xFFFF
+        state = ((state << 2) + int(GEAR_TABLE[byte])) & 0xFFFF
         rolled.append(state)
     assert gear_hashes(data).tolist() == rolled
 
@@ -38,13 +39,12 @@ def test_chunks_do_not_depend_on_the_other_texts_in_a_batch():
     assert digests(*texts) == [digests(text)[0] for text in texts]
 
 
-def test_fifty_shared_words_always_share_a_digest():
-    for seed in range(300):
-        passage = prose(50, seed)
-        one, other = digests(
-            *(f"{prose(30, (seed, i))} {passage} {prose(30, (i, seed))}" for i in "ab")
-        )
-        assert one & other
+@pytest.mark.parametrize("letters", [1, 2, 8])
+def test_fifty_shared_words_always_share_a_digest(letters):
+    for seed in range(600):
+        passage = " ".join(word[:letters] for word in words(50, seed))
+        texts = (f"{prose(30, (seed, i))} {passage} {prose(30, (i, seed))}" for i in "ab")
+        assert set.intersection(*digests(*texts))
 
 
 def test_later_copies_of_a_passage_go_and_all_else_stays(spark, many_partitions):

@@ -1,7 +1,7 @@
 """Digests that prove formatted conversations still hold every turn and the right loss mask."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leafline.llm.chat import DEFAULT_TEMPLATE, ChatTemplate, read_turns, unescape
-from leafline.llm.tasks import byte_slices
+from leafline.llm.tasks import Batches, map_slices
 
 _AUDIT = pa.schema(
     {
@@ -55,16 +55,11 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate = DEFAULT_TEMPL
         F.size("violations").alias("n_violations"),
     )
     in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_audit_partition, from_arrow_schema(_AUDIT))
+    return map_slices(in_order, "turns", _audit_partition, from_arrow_schema(_AUDIT))
 
 
-def _audit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (
-        part
-        for batch in batches
-        for rows in byte_slices(batch["turns"])
-        for part in batch[rows].to_pylist()
-    )
+def _audit_partition(slices: Batches) -> Batches:
+    parts = (part for batch in slices for part in batch.to_pylist())
     audits = (_audit(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
     while some := list(islice(audits, 10_000)):
         yield pa.RecordBatch.from_pylist(some, _AUDIT)

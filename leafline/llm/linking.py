@@ -1,7 +1,6 @@
 """Classes of similar items, found without ever listing all the pairs of a group."""
 
 import math
-from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.kernels import first_connected
-from leafline.llm.tasks import byte_slices, gathered
+from leafline.llm.tasks import Batches, gathered, map_slices
 from leafline.operators.components import connected_components
 from leafline.operators.joins import join_on
 from leafline.sources.scratch import materialize
@@ -44,7 +43,7 @@ def components_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
     the links to stars, which leaves the distributed passes little to do.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract(batches: Batches) -> Batches:
         for share in gathered(batches, links_per_task):
             stars = spanning_links(share["node"].to_numpy(), share["other"].to_numpy())
             yield pa.record_batch(list(stars), ["node", "other"])
@@ -84,16 +83,14 @@ def link_within_groups(
 
 
 def _similar_pairs(pairs: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
-    def keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["payload"]):
-                some = batch[rows]
-                similar = similarity.aligned(some["payload"], some["other_payload"])
-                yield some.select(["node", "other"]).filter(similar)
+    def keep_similar(slices: Batches) -> Batches:
+        for batch in slices:
+            is_similar = similarity.aligned(batch["payload"], batch["other_payload"])
+            yield batch.select(["node", "other"]).filter(is_similar)
 
     one_sided = pairs.join(payloads, "node")
     both = join_on(one_sided, payloads.toDF("other", "other_payload"), ["other"])
-    return both.mapInArrow(keep_similar, _LINKS)
+    return map_slices(both, "payload", keep_similar, _LINKS)
 
 
 def _deal_tiles(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:

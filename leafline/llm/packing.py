@@ -1,7 +1,7 @@
 """Packing of tokenized documents into training sequences of a fixed length, with little padding."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from leafline.llm.arrays import enumerate_groups, offsets_of
 from leafline.llm.pack_plan import Layout, plan_layouts
-from leafline.llm.tasks import byte_slices, once_per_worker
+from leafline.llm.tasks import Batches, map_slices, once_per_worker
 from leafline.llm.word_cache import ID_LISTS, TOKENIZER_SLICE_BYTES, WordCache
 from leafline.sources.scratch import materialize
 
@@ -36,13 +36,12 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = once_per_worker(docs.sparkSession, build_encoder, definition)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(slices: Batches) -> Batches:
         encode = encoder()
-        for batch in batches:
-            for rows in byte_slices(batch["text"], TOKENIZER_SLICE_BYTES):
-                yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), end_id, window)
+        return (_pieces(batch["doc_id"], encode(batch["text"]), end_id, window) for batch in slices)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return map_slices(texts, "text", cut, _PIECES, TOKENIZER_SLICE_BYTES)
 
 
 def pack_pieces(

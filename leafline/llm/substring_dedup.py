@@ -7,11 +7,9 @@ chance in any large corpus, so its digest also covers the chunks that follow it,
 ``min_words``. A chunk is removed if a document with a smaller id has the same digest.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -27,12 +25,13 @@ from leafline.llm.arrays import (
     offsets_of,
     word_spans,
 )
-from leafline.llm.tasks import byte_slices
+from leafline.llm.tasks import Batches, gathered, map_slices
 
 # The 16-bit gear hash moves two bits per step, so it has shifted a byte out after this many.
 GEAR_WINDOW = 8
 GEAR_TABLE = mix(np.arange(256)).astype(np.uint16)
 
+_CHUNKS_IN_MEMORY = 400_000
 _CHUNKS = (
     "doc_id long, text_hash int, start int, end int,"
     " digest_high long, digest_low int, is_repeat boolean"
@@ -81,7 +80,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_texts(texts: pa.Array, min_words: int, max_chunk_words: int) -> pd.DataFrame:
+def chunk_texts(texts: pa.Array, min_words: int, max_chunk_words: int) -> dict[str, np.ndarray]:
     """The ``row``, ``start``, ``end`` and 96-bit digest of each chunk with its followers."""
     ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
     data, offsets = flat_bytes(ended)
@@ -111,15 +110,13 @@ def chunk_texts(texts: pa.Array, min_words: int, max_chunk_words: int) -> pd.Dat
     origin, start, stop = code_points_before(
         data, np.stack([offsets[row], starts[first], end_bytes])
     )
-    return pd.DataFrame(
-        {
-            "row": row,
-            "start": (start - origin).astype(np.int32),
-            "end": (stop - origin).astype(np.int32),
-            "digest_high": np.frombuffer(digests, "<i8")[::2],
-            "digest_low": np.frombuffer(digests, "<i4")[2::4],
-        }
-    )
+    return {
+        "row": row,
+        "start": (start - origin).astype(np.int32),
+        "end": (stop - origin).astype(np.int32),
+        "digest_high": np.frombuffer(digests, "<i8")[::2],
+        "digest_low": np.frombuffer(digests, "<i4")[2::4],
+    }
 
 
 def _window_minima(hashes: np.ndarray, row_of_word: np.ndarray, width: int) -> np.ndarray:
@@ -146,31 +143,33 @@ def _chunk_runs(
 
 
 def _digest_chunks(texts: DataFrame, min_words: int, max_chunk_words: int) -> DataFrame:
-    """All chunks; ``is_repeat`` marks those that a smaller id holds within the same batch."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for rows in byte_slices(batch["text"]):
-                part = chunk_texts(batch["text"][rows], min_words, max_chunk_words)
-                row = part.pop("row")
-                for name in ("text_hash", "doc_id"):
-                    part.insert(0, name, batch[name][rows].to_numpy()[row])
-                parts.append(part)
-            chunks = pd.concat(parts, ignore_index=True).assign(is_repeat=False)
-            shared = chunks[chunks.duplicated("digest_high", keep=False)]
-            owner = shared.groupby(["digest_high", "digest_low"])["doc_id"].transform("min")
-            chunks.loc[shared.index, "is_repeat"] = shared["doc_id"] > owner
-            yield from pa.Table.from_pandas(chunks).to_batches(max_chunksize=100_000)
-
-    return texts.mapInArrow(digest, _CHUNKS)
+    """All chunks; ``is_repeat`` marks those that a smaller id holds among the chunks nearby."""
+
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        chunks = chunk_texts(batch["text"], min_words, max_chunk_words)
+        owners = batch.drop_columns("text").take(chunks.pop("row"))
+        return pa.record_batch(dict(zip(owners.column_names, owners.columns)) | chunks)
+
+    def mark_repeats(chunks: pa.Table) -> list[pa.RecordBatch]:
+        shared = np.flatnonzero(chunks["digest_high"].to_pandas().duplicated(keep=False))
+        rivals = chunks.take(shared).to_pandas()
+        holders = rivals.groupby(["digest_high", "digest_low"])["doc_id"].transform("min")
+        is_repeat = np.zeros(len(chunks), bool)
+        is_repeat[shared] = rivals["doc_id"] > holders
+        return chunks.append_column("is_repeat", [is_repeat]).to_batches()
+
+    def run(slices: Batches) -> Batches:
+        for chunks in gathered(map(digest, slices), _CHUNKS_IN_MEMORY):
+            yield from mark_repeats(chunks)
+
+    return map_slices(texts, "text", run, _CHUNKS)
 
 
 def _repeated(chunks: DataFrame) -> DataFrame:
     """The chunks that a smaller id holds too.
 
     Known repeats are salted with their own id. However common a passage is, only one document
-    per input batch therefore reaches the task that decides on it.
+    per ``_CHUNKS_IN_MEMORY`` chunks therefore reaches the task that decides on it.
     """
     salt = F.when(F.col("is_repeat"), F.col("doc_id"))
     holders = Window.partitionBy("digest_high", "digest_low", "salt").orderBy("doc_id")

@@ -6,11 +6,15 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 Built = TypeVar("Built")
 
 
@@ -25,7 +29,7 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return weighted_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Consecutive batches as tables of at most ``rows`` rows plus one batch."""
     held = []
     for batch in batches:
@@ -46,11 +50,31 @@ def map_texts(
         for texts in batches:
             for rows in byte_slices(texts, limit):
                 yield compute(texts[rows])
+        pa.default_memory_pool().release_unused()
 
+    _bound_batches(SparkSession.active())
     # Otherwise the optimizer evaluates the function once more for a filter on its result.
     return F.arrow_udf(run, returns).asNondeterministic()(text)
 
 
+def map_slices(
+    frame: DataFrame,
+    text: str,
+    transform: Callable[[Batches], Batches],
+    schema: StructType | str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``mapInArrow``, with the rows cut into slices by the bytes of the column ``text``."""
+
+    def run(batches: Batches) -> Batches:
+        slices = (batch[rows] for batch in batches for rows in byte_slices(batch[text], limit))
+        yield from transform(slices)
+        pa.default_memory_pool().release_unused()
+
+    _bound_batches(frame.sparkSession)
+    return frame.mapInArrow(run, schema)
+
+
 def once_per_worker(
     spark: SparkSession, build: Callable[[Any], Built], source: Any
 ) -> Callable[[], Built]:
@@ -67,3 +91,12 @@ def once_per_worker(
         return held["built"]
 
     return get
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send workers far less than Spark's 64 MB at a time.
+
+    Both the JVM and the worker hold a batch several times over, all of it outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -6,7 +6,6 @@ length (Karlin and Altschul, 1990). That law gives each passage a p-value, the p
 a document's evidence, and a logistic curve turns the evidence into a probability.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +15,13 @@ from pyspark.sql import functions as F
 
 from leafline.llm.arrays import distinct_per_group, enumerate_groups, mix
 from leafline.llm.shingles import shingle_sets
-from leafline.llm.tasks import byte_slices, gathered, map_texts
+from leafline.llm.tasks import Batches, gathered, map_slices, map_texts
 from leafline.llm.toxic_passages import MIN_PASSAGE_SCORE, SCAN_SCHEMA, Lexicon, Tokens, scan_texts
 from leafline.operators.joins import join_on
 from leafline.sources.scratch import frees_its_steps, materialize
 
 _MINHASHES = 7
-_COUNTS_IN_MEMORY = 1_000_000
+_COUNTS_IN_MEMORY = 500_000
 
 
 @dataclass(frozen=True)
@@ -153,7 +152,7 @@ def _weigh_by_copies(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(slices: Batches) -> Batches:
     """The votes of texts per feature that they hold, summed as far as bounded memory allows."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -167,8 +166,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         sums = votes.to_pandas().groupby("feature", sort=False, as_index=False).sum()
         return pa.RecordBatch.from_pandas(sums)
 
-    counted = (count(batch[rows]) for batch in batches for rows in byte_slices(batch["text"]))
-    return map(add_up, gathered(counted, _COUNTS_IN_MEMORY))
+    return map(add_up, gathered(map(count, slices), _COUNTS_IN_MEMORY))
 
 
 def _fit_lexicon(
@@ -176,7 +174,7 @@ def _fit_lexicon(
 ) -> Lexicon:
     sums = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("toxic", "clean")]
     counts = materialize(
-        examples.mapInArrow(_count_features, "feature long, toxic double, clean double")
+        map_slices(examples, "text", _count_features, "feature long, toxic double, clean double")
         .groupBy("feature")
         .agg(*sums)
     )
@@ -195,15 +193,14 @@ def _fit_lexicon(
 
 
 def _scan_left_out(examples: DataFrame, lexicon: Lexicon, token_cost: float) -> DataFrame:
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in byte_slices(batch["text"]):
-                votes = batch[rows].select(["toxic", "clean"])
-                own = np.column_stack(votes.columns)
-                scanned = scan_texts(batch["text"][rows], lexicon, token_cost, own)
-                yield votes.append_column("scan", scanned)
-
-    return examples.mapInArrow(scan, f"toxic double, clean double, scan struct<{SCAN_SCHEMA}>")
+    def scan(slices: Batches) -> Batches:
+        for batch in slices:
+            votes = batch.select(["toxic", "clean"])
+            scanned = scan_texts(batch["text"], lexicon, token_cost, np.column_stack(votes.columns))
+            yield votes.append_column("scan", scanned)
+
+    schema = f"toxic double, clean double, scan struct<{SCAN_SCHEMA}>"
+    return map_slices(examples, "text", scan, schema)
 
 
 def _fit_tail(scans: DataFrame) -> GumbelTail:

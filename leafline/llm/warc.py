@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from leafline.llm.tasks import SLICE_BYTES, byte_slices
+from leafline.llm.tasks import SLICE_BYTES, Batches, map_slices
 from leafline.llm.warc_format import (
     DamagedArchive,
     check_digest,
@@ -79,13 +79,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
         .drop("copies")
     )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            _page_record(date, **page)
-            for batch in batches
-            for rows in byte_slices(batch["payload"])
-            for page in batch[rows].to_pylist()
-        )
+    def write(slices: Batches) -> Batches:
+        records = (_page_record(date, **page) for batch in slices for page in batch.to_pylist())
         if first := next(records, None):
             path = f"{folder}/part-{TaskContext.get().partitionId():05d}{SUFFIX}"
             with creating(path) as sink:
@@ -93,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 100)
             yield pa.record_batch({"path": [path], "n_records": [count]})
 
     marked = join_on(pages, originals, ["digest"], "left")
-    return materialize(marked.mapInArrow(write, "path string, n_records long"))
+    return materialize(map_slices(marked, "payload", write, "path string, n_records long"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +107,7 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     record, and with the next archive after a bad frame. Revisits have a null ``payload``.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         paths = (path for batch in batches for path in batch["path"].to_pylist())
         rows, held = [], 0
         for row in chain.from_iterable(map(_read_archive, paths)):

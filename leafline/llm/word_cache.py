@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from leafline.llm.arrays import flat_bytes
 
 # Tokenizers get slices of this size; larger ones spend less time on each pass over the cache.
-TOKENIZER_SLICE_BYTES = 4 << 20
+TOKENIZER_SLICE_BYTES = 2 << 20
 CACHE_BYTES = 48 << 20
 
 ID_LISTS = pa.list_(pa.int32())

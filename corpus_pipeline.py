@@ -6,16 +6,21 @@ columns are dropped. Null and empty texts pass through to the packer, which give
 token. Of repeated rows one is left after the second stage. An empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.llm.corpus import read_table, toxicity_model, training_pieces
 from leafline.llm.near_dedup import drop_near_duplicates
-from leafline.llm.packing import pack_pieces
+from leafline.llm.packing import assemble_sequences, pack_pieces
 from leafline.llm.secret_scan import redact_secrets
 from leafline.llm.substring_dedup import remove_repeated_passages
 from leafline.llm.toxicity import score_toxicity
-from leafline.sources.scratch import materialize
+from leafline.session import build_session
+from leafline.sources.scratch import supersede
+from leafline.sources.tables import replace_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -61,10 +66,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on ``documents``. Each result is stored as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row of padded token ids per training sequence."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("--data", required=True, help="folder with the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the table of sequences")
+    options = parser.parse_args(arguments)
+    replace_table(assemble_sequences(run(build_session(), options.data)), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -54,5 +54,6 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert {piece.doc_id for piece in results[4].collect()} == set(redacted)
 
 
-def test_an_empty_corpus_stays_empty(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus([], [])).collect() == []
+def test_an_empty_corpus_stays_empty(spark, corpus, tmp_path):
+    corpus_pipeline.main(["--data", corpus([], []), "--output", f"{tmp_path}/sequences"])
+    assert spark.read.parquet(f"{tmp_path}/sequences").collect() == []

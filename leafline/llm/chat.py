@@ -101,8 +101,8 @@ def format_conversations(
     is the segments of all parts in order. Invalid conversations are written too.
 
     Null texts and roles are empty, null turns come last, and null ids form one conversation. Rows
-    with the same turn all stay, ordered by role and text. Other columns are ignored, texts of any
-    length are kept whole, and no rows give no rows.
+    with the same turn all stay, in one part, ordered by role and text. Other columns are ignored,
+    texts of any length are kept whole, and no rows give no rows.
     """
     turn = F.col("turn").cast("long")
     rows = turns.select(

@@ -20,6 +20,8 @@ WINDOW = 2048
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
+# Each length is split this finely, so that even the commonest fills all partitions evenly.
+_SALTS_PER_PARTITION = 16
 _WORDS_PER_CALL = 2000
 _PROBE = "It's a test, of sorts.\nThe  end.\n\n 12 3,5 (née e.g., ok...)\nx"
 
@@ -55,7 +57,7 @@ def pack_pieces(
     Repeated pieces get different places, and no pieces give no rows.
     """
     spark = pieces.sparkSession
-    salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted = materialize(pieces.drop("sequence_id", "offset"), compression="zstd").select(
         F.struct("*").alias("piece"),
         F.col("length").alias("size"),

@@ -1,7 +1,7 @@
 """Forecasts of weekly health: values and the risk of stress.
 
-Both rest on one model. A series returns from its present anomaly to its own normal year, at
-a pace that is learnt per collection and lead time from all regions together. Only weeks that end
+Both rest on one model. A series returns from its present anomaly to its own normal year, at a
+pace that is learnt per collection and lead time from all regions together. Only weeks that end
 before the report year are learnt from, and a forecast for that year sees nothing after its own
 week. Each earlier year is predicted from the others, which gives honest errors to calibrate on.
 """
@@ -27,6 +27,7 @@ _MODEL_KEY = ["collection", "lead"]
 
 
 def ends_before(year: int, monday: str) -> Column:
+    """Weeks, given by the column of their Monday, that lie wholly before ``year``."""
     return F.col(monday) <= dt.date(year, 1, 1) - dt.timedelta(days=7)
 
 

@@ -283,6 +283,16 @@ def test_outlook_bands_nest_and_cover_their_share_of_held_out_seasons(spark, sam
     assert list(coverage) == pytest.approx([0.8, 0.6, 0.4, 0.2], abs=0.08)
 
 
+@pytest.mark.parametrize("year", [2022, 2023])
+def test_outlook_bands_cover_their_share_in_a_single_year_and_at_each_lead(spark, year):
+    outlook = models.season_outlook_bands(spark, sample_dir("sf0.1"), year)
+    known = as_pandas(outlook, *SERIES).dropna()
+    covered = known["actual_vhi"].between(known["band_low"], known["band_high"])
+    by_lead = covered.groupby([known["week_of_year"], known["band"]]).mean().unstack()
+    assert list(by_lead.mean()) == pytest.approx([0.8, 0.6, 0.4, 0.2], abs=0.06)
+    assert list(by_lead["10-90"]) == pytest.approx([0.8] * 6, abs=0.12)
+
+
 def test_a_series_under_clouds_for_six_weeks_gets_wider_bands(spark, sample):
     weekly = load_weekly(spark, sample).where("collection = 'forest'")
     region = weekly.where("week_start = '2024-06-10'").agg(F.min("region")).first()[0]

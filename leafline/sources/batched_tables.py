@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from leafline.operators.comparing import same_rows
 from leafline.operators.joins import equal_keys, join_on
 from leafline.sources.filesystem import is_finished, matching, stored_bytes
+from leafline.sources.pruning import on_values_of
 from leafline.sources.tables import replace_table
 
 # ``tidy`` keeps the folders that a read opens below this number.
@@ -177,8 +178,13 @@ class KeyedTable(AppendTable):
     ) -> DataFrame:
         """The live rows, optionally only those that satisfy ``where`` or match a row of ``among``.
 
-        Both apply before versions are compared, so they must treat all versions of a key alike.
+        Both apply before versions are compared, so they must treat all versions of a key alike. If
+        ``among`` has a column that the table is clustered by, only its ranges are read.
         """
+        where = F.lit(True) if where is None else where
+        for column in self.cluster_by:
+            if among is not None and column in among.columns:
+                where &= on_values_of(among, column)
         rows = self._net_changes(self._folders(before), where, among)
         return rows.where("change is distinct from 'delete'").select(*self.columns)
 

@@ -1,29 +1,44 @@
 """Letting a small change read only the part of a large table that it can affect."""
 
+from functools import reduce
+from operator import or_
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_DATES = 50_000
+MAX_VALUES = 50_000
 MAX_RANGES = 32
 
 
 def on_dates_of(rows: DataFrame) -> Column:
-    """A condition that holds for every ``date`` in ``rows`` and that Parquet scans can push down.
+    """``on_values_of`` for the column ``date``."""
+    return on_values_of(rows, "date")
+
+
+def on_values_of(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for every value of ``column`` in ``rows`` and that scans push down.
 
-    The dates are covered by a few ranges that leave out the widest gaps, so a late file does not
-    drag in everything since its pass. Beyond ``MAX_DATES`` dates the condition is always true.
+    The dates, integers or strings are covered by a few ranges that leave out the widest gaps, so a
+    late file does not drag in everything since its pass. In a table that is sorted by the column,
+    Parquet then skips all else. Beyond ``MAX_VALUES`` values the condition is always true.
     """
-    found = [day for (day,) in rows.select(F.unix_date("date")).distinct().take(MAX_DATES + 1)]
-    if len(found) > MAX_DATES:
+    is_date = dict(rows.dtypes)[column] == "date"
+    distinct = rows.select(F.unix_date(column) if is_date else column).distinct()
+    found = [value for (value,) in distinct.take(MAX_VALUES + 1)]
+    if len(found) > MAX_VALUES:
         return F.lit(True)
-    days = sorted(day for day in found if day is not None)
-    gaps = [(later - day, day, later) for day, later in zip(days, days[1:]) if later - day > 1]
+    values = sorted(value for value in found if value is not None)
+    gaps = [(_distance(*pair), *pair) for pair in zip(values, values[1:]) if _distance(*pair)]
     widest = sorted(gaps, reverse=True)[: MAX_RANGES - 1]
-    ends = sorted([*days[:1], *days[-1:], *(day for gap in widest for day in gap[1:])])
-    conditions = [
-        f"date between date_from_unix_date({first}) and date_from_unix_date({last})"
-        for first, last in zip(ends[::2], ends[1::2])
-    ]
-    if None in found:
-        conditions.append("date is null")
-    return F.expr(" or ".join(conditions) or "false")
+    ends = sorted([*values[:1], *values[-1:], *(value for gap in widest for value in gap[1:])])
+    literals = [F.date_from_unix_date(F.lit(end)) if is_date else F.lit(end) for end in ends]
+    ranges = map(F.col(column).between, literals[::2], literals[1::2])
+    return reduce(or_, ranges, F.isnull(column) if None in found else F.lit(False))
+
+
+def _distance(lower: int | str, higher: int | str) -> float:
+    """How much may lie between two values. Strings are closer the longer they agree."""
+    if isinstance(lower, str):
+        return 1 / (1 + len(commonprefix([lower, higher])))
+    return higher - lower - 1

@@ -40,6 +40,7 @@ class StressAlerts(StreamJob):
             " vhi_sum double, n_values bigint, vhi double, is_normal boolean,"
             " opened_at timestamp_ntz, in_tail boolean",
             key=SERIES_KEY,
+            cluster_by=["region"],
         )
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

@@ -11,7 +11,7 @@ from leafline.operators.joins import join_on
 from leafline.operators.revisions import newest_versions
 from leafline.sources.batched_tables import AppendTable, KeyedTable
 from leafline.sources.inputs import READING_COLUMNS, SCHEMAS
-from leafline.sources.pruning import on_dates_of
+from leafline.sources.pruning import on_dates_of, on_values_of
 from leafline.sources.scratch import cached
 from leafline.streaming.job import StreamJob
 
@@ -30,6 +30,7 @@ class FetchQueue(StreamJob):
             spark,
             f"{output}/queue",
             "target_path string, crawl_id bigint, page_id bigint, is_current boolean",
+            cluster_by=["target_path"],
         )
         self.set_aside = AppendTable(
             spark,
@@ -42,6 +43,9 @@ class FetchQueue(StreamJob):
 
     def enqueue(self, landed: DataFrame, batch: int) -> None:
         """Queue what one batch of pages lists for the first time."""
+        if self.queue.last_batch() == batch:
+            # Stored before a stop. The mirror may have moved on since, so it is not redone.
+            return
         # A current file is due once per crawl; for a dated file the crawl does not matter.
         scope = F.when(is_current_file("target_path"), F.col("crawl_id")).alias("scope")
         stored = self.stored_files.selectExpr("file_path as target_path", "bigint(null) as scope")
@@ -54,6 +58,7 @@ class FetchQueue(StreamJob):
                 .groupBy("target_path", scope)
                 .agg(F.min(F.struct("listed", "crawl_id")).alias("first"))
             )
+            known = known.where(on_values_of(listed, "target_path"))
             due = join_on(listed, known, known.columns, "left_anti").selectExpr(
                 "target_path",
                 "first.crawl_id",
@@ -79,7 +84,9 @@ class CurrentFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.files = KeyedTable(spark, f"{output}/files", SCHEMAS[self.source], key=["file_name"])
+        self.files = KeyedTable(
+            spark, f"{output}/files", SCHEMAS[self.source], ["file_name"], cluster_by=["file_name"]
+        )
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"files": self.each_batch(arrivals, self.keep_newest)}

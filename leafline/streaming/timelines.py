@@ -119,7 +119,9 @@ class LiveSeasonLines(_TimelineView):
             "collection string, region bigint, pair_week int, piece_no int, week_of_year double,"
             " week_of_year_end double, vhi double, vhi_end double, class_rank int"
         )
-        self.pieces = KeyedTable(spark, f"{output}/pieces", schema, key=SERIES_KEY)
+        self.pieces = KeyedTable(
+            spark, f"{output}/pieces", schema, SERIES_KEY, cluster_by=["region"]
+        )
 
     def revise(self, changed: DataFrame, batch: int) -> None:
         touched = changed.select(*SERIES_KEY).distinct()

@@ -10,6 +10,7 @@ from leafline.operators.charts import classified_table
 from leafline.operators.joins import join_on
 from leafline.plans import catalog, charts, drought, history, quality, timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
+from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
 from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
@@ -89,6 +90,15 @@ def test_filters_reach_the_files_of_a_mirror(spark, odd_dir, tmp_path, plan_of):
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(region_nr,3\)", plan)
 
 
+def test_a_lookup_by_key_reads_only_its_ranges_of_a_clustered_table(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "name string", ["name"], cluster_by=["name"])
+    names = spark.createDataFrame([(name,) for name in (None, "a", "it's", "m", "é")], table.schema)
+    table.store(names, 0)
+    found = table.read(among=names.where("name is null or name > 'h' and name != 'm'"))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(name,it's\)", plan_of(found))
+    assert {row.name for row in found.collect()} == {None, "it's", "é"}
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -20,7 +20,7 @@ WINDOW = 2048
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOT_COLUMNS = ("size", "first_rank", "end_rank", "times", "first_sequence", "first_offset")
-# Each length is split this finely, so that even the commonest fills all partitions evenly.
+# Pieces are numbered in so many groups per shuffle partition, which evens the partitions out.
 _SALTS_PER_PARTITION = 16
 _WORDS_PER_CALL = 2000
 _PROBE = "It's a test, of sorts.\nThe  end.\n\n 12 3,5 (née e.g., ok...)\nx"
@@ -57,23 +57,25 @@ def pack_pieces(
     Repeated pieces get different places, and no pieces give no rows.
     """
     spark = pieces.sparkSession
+    stored = materialize(pieces.drop("sequence_id", "offset"), compression="zstd")
+    histogram = dict(stored.groupBy("length").count().collect())
+    if not all(length in range(1, window + 1) for length in histogram):
+        raise ValueError(f"Every piece needs a length from 1 to {window}")
+    slots = _slot_table(spark, plan_layouts(histogram, window, depth, classes))
     salts = _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = materialize(pieces.drop("sequence_id", "offset"), compression="zstd").select(
+    salted = stored.select(
         F.struct("*").alias("piece"),
         F.col("length").alias("size"),
-        F.pmod(F.xxhash64("doc_id", "start"), F.lit(salts)).alias("salt"),
+        _salt(histogram, window, salts).alias("salt"),
     )
-    histogram = dict(salted.groupBy("size").count().collect())
-    if not all(length in range(1, window + 1) for length in histogram):
-        raise ValueError(f"Every piece needs a length from 1 to {window}")
-    slots = _slot_table(spark, plan_layouts(histogram, window, depth, classes))
 
+    # At most ``salts`` plus ``window`` rows.
     so_far = F.sum("count").over(Window.partitionBy("size").orderBy("salt"))
     earlier = salted.groupBy("size", "salt").count().withColumn("earlier", so_far - F.col("count"))
     in_salt = Window.partitionBy("size", "salt").orderBy("piece.doc_id", "piece.start")
     return (
         salted.withColumn("place", F.row_number().over(in_salt) - 1)
-        .join(earlier, ["size", "salt"])
+        .join(F.broadcast(earlier), ["size", "salt"])
         .withColumn("rank", F.col("earlier") + F.col("place"))
         .join(F.broadcast(slots), "size")
         .where("rank >= first_rank and rank < end_rank")
@@ -146,6 +148,13 @@ def _pieces(doc_ids: pa.Array, id_lists: pa.ListArray, end_id: int, window: int)
     )
 
 
+def _salt(histogram: dict[int, int], window: int, salts: int) -> Column:
+    """A piece's group within its length. Lengths share out ``salts`` groups by their counts."""
+    total = sum(histogram.values()) or 1
+    groups = (-(-histogram.get(length, 1) * salts // total) for length in range(window + 1))
+    return F.expr(f"pmod(xxhash64(doc_id, start), array({', '.join(map(str, groups))})[length])")
+
+
 def _slot_table(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
     """Per layout and piece length in it: which ranks go there, and to which first place."""
     slots, ranks_used, sequence = [], Counter(), 0

@@ -46,7 +46,7 @@ def remove_repeated_passages(
     Keeps all rows and columns, and adds or replaces ``removed_spans`` (code points of the original
     text) and ``removed_chars``. The kind and amount of white space between words does not matter.
     With the defaults, repeats of under 25 words always stay and repeats of 50 words or more are
-    always cut, except for less than a chunk at either end.
+    always cut, except for about a chunk at either end.
 
     Null and short texts, rows without an id, and repeats within one id are left as they are. Texts
     of any length are searched in full, and an empty table gives an empty result.

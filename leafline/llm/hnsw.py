@@ -15,6 +15,8 @@ NO_NODE = -1
 _EXPANDED_PER_STEP = 8
 # The walks that advance together hold about this many vector components.
 _COMPONENTS_IN_LOCKSTEP = 1 << 14
+# Vectors are gathered this many components at a time, so that the copies stay in the CPU's cache.
+_COMPONENTS_IN_CACHE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -96,9 +98,7 @@ class Graph:
             query, node = np.repeat(active, is_new.sum(axis=1)), met[is_new]
             is_seen[query, node] = True
             met_scores = np.full(met.shape, -np.inf, np.float32)
-            met_scores[is_new] = np.einsum(
-                "ij,ij->i", self.vectors.take(node, axis=0), queries.take(query, axis=0)
-            )
+            met_scores[is_new] = _products(self.vectors, node, queries, query)
             met[~is_new] = NO_NODE
 
             best = np.argsort(-np.hstack([scores[active], met_scores]), axis=1)[:, :beam]
@@ -109,12 +109,16 @@ class Graph:
 
     def _choose(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Up to ``count`` neighbours: first those nearer to the owner than to any chosen before."""
-        scores = np.einsum("ijk,ik->ij", self.vectors[candidates], self.vectors[owners])
+        repeated = np.repeat(owners, candidates.shape[1])
+        scores = _products(self.vectors, candidates.ravel(), self.vectors, repeated)
+        scores = scores.reshape(candidates.shape)
         scores[candidates == NO_NODE] = -np.inf
         order = np.argsort(-scores, axis=1)
         candidates, scores = (np.take_along_axis(each, order, 1) for each in (candidates, scores))
-        points = self.vectors[candidates]
-        hides = points @ points.transpose(0, 2, 1) > scores[:, None, :]
+        hides = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for rows in _cached_slices(len(owners), candidates.shape[1] * self.vectors.shape[1]):
+            points = self.vectors.take(candidates[rows], axis=0)
+            hides[rows] = points @ points.transpose(0, 2, 1) > scores[rows, None, :]
 
         is_hidden = candidates == NO_NODE
         for place in range(candidates.shape[1] - 1):
@@ -153,3 +157,19 @@ def build_graph(vectors: np.ndarray, degree: int, beam: int) -> tuple[np.ndarray
     flat = np.full((sizes[0] + sum(sizes)) * degree, NO_NODE, np.int32)
     Graph.from_flat(vectors, layer_sizes, flat).insert_all(beam)
     return layer_sizes, flat
+
+
+def _cached_slices(rows: int, width: int) -> list[slice]:
+    step = max(1, _COMPONENTS_IN_CACHE // width)
+    return [slice(first, first + step) for first in range(0, rows, step)]
+
+
+def _products(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """The inner product of each pair of rows."""
+    products = np.empty(len(left_rows), np.float32)
+    for some in _cached_slices(len(products), left.shape[1]):
+        sides = left.take(left_rows[some], axis=0), right.take(right_rows[some], axis=0)
+        np.vecdot(*sides, out=products[some])
+    return products

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from leafline.functions.health import is_present, is_usable, settled
 from leafline.functions.windows import up_to_current
 from leafline.operators.joins import join_on
+from leafline.sources.scratch import computed_once
 
 _DOWNLOAD = ("fetched_at", "fetch_id")
+_SERIES = ("file_name", "region", "obs_time")
 
 
 def newest_versions(fetches: DataFrame) -> DataFrame:
@@ -20,26 +22,64 @@ def newest_versions(fetches: DataFrame) -> DataFrame:
 def value_history(fetches: DataFrame) -> DataFrame:
     """The successive values that each file gave a region and pass, with their validity.
 
-    Downloads are averaged first, so the windows see one row per download of one file.
+    Runs of equal values are found day by day and then numbered from one summary per day, so no
+    task sorts all the downloads of a file that is polled very often.
     """
-    series = ["file_name", "region", "obs_time"]
-    downloads = (
+    runs = computed_once(_daily_runs(fetches))
+    numbered = runs.join(_version_offsets(runs), [*_SERIES, "day"]).withColumn(
+        "version_no", F.expr("int(offset + run_no)")
+    )
+    # Each run also tells the version before its own by when that had ended.
+    own_and_previous = """stack(2,
+        version_no, vhi, n_fetches, valid_from, null,
+        version_no - 1, null, null, null, valid_from
+    ) as (version_no, vhi, n_fetches, valid_from, valid_to)"""
+    return (
+        numbered.selectExpr(*_SERIES, own_and_previous)
+        .where("version_no > 0")
+        .groupBy(*_SERIES, "version_no")
+        .agg(
+            F.min("vhi").alias("vhi"),
+            F.sum("n_fetches").alias("n_fetches"),
+            F.min("valid_from").alias("valid_from"),
+            F.min("valid_to").alias("valid_to"),
+        )
+    )
+
+
+def _daily_runs(fetches: DataFrame) -> DataFrame:
+    """One row per run of downloads with the same mean, numbered from 1 within its ``day``."""
+    in_day = Window.partitionBy(*_SERIES, "day").orderBy(*_DOWNLOAD)
+    return (
         fetches.withColumnRenamed("region_nr", "region")
         .where(is_usable() & is_present("vhi_mean"))
-        .dropna(subset=series)
-        .groupBy(*series, *_DOWNLOAD)
+        .dropna(subset=_SERIES)
+        .groupBy(*_SERIES, *_DOWNLOAD)
         .agg(settled(F.avg("vhi_mean")).alias("vhi"))
-    )
-    by_download = Window.partitionBy(*series).orderBy(*_DOWNLOAD)
-    versions = (
-        downloads.withColumn("is_new", ~F.col("vhi").eqNullSafe(F.lag("vhi").over(by_download)))
-        .withColumn("version_no", F.count_if("is_new").over(up_to_current(by_download)).cast("int"))
-        .groupBy(*series, "version_no")
+        .withColumn("day", F.col("fetched_at").cast("date"))
+        .withColumn("is_new", ~F.col("vhi").eqNullSafe(F.lag("vhi").over(in_day)))
+        .withColumn("run_no", F.count_if("is_new").over(up_to_current(in_day)))
+        .groupBy(*_SERIES, "day", "run_no")
         .agg(
             F.min("vhi").alias("vhi"),
             F.count("*").alias("n_fetches"),
             F.min("fetched_at").alias("valid_from"),
         )
     )
-    by_version = Window.partitionBy(*series).orderBy("version_no")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(by_version))
+
+
+def _version_offsets(runs: DataFrame) -> DataFrame:
+    """Per series and ``day``: the ``offset`` that turns its run numbers into version numbers."""
+    by_day = Window.partitionBy(*_SERIES).orderBy("day")
+    carries_on = F.col("first_vhi").eqNullSafe(F.lag("last_vhi").over(by_day))
+    versions_so_far = F.sum("n_new").over(up_to_current(by_day))
+    return (
+        runs.groupBy(*_SERIES, "day")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.min_by("vhi", "run_no").alias("first_vhi"),
+            F.max_by("vhi", "run_no").alias("last_vhi"),
+        )
+        .withColumn("n_new", F.col("n_runs") - carries_on.cast("int"))
+        .select(*_SERIES, "day", (versions_so_far - F.col("n_runs")).alias("offset"))
+    )

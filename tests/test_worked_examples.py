@@ -140,6 +140,20 @@ def test_current_revision_history(run):
     ]
 
 
+def test_versions_run_across_midnight_and_change_within_a_day(run):
+    values = {0: 10.0, 6: 20.0, 13: 20.0, 37: 20.0, 38: 30.0, 39: 20.0, 61: 40.0}
+    at = {hour: NOON + dt.timedelta(hours=hour) for hour in values}
+    fetches = [(hour, "f", "forest", 1, NOON, vhi, 100.0, at[hour]) for hour, vhi in values.items()]
+    versions = run(timeline.current_revision_history, current_fetches=fetches)
+    assert [row[3:] for row in rows_of(versions)] == [
+        (1, 10, 1, at[0], at[6]),
+        (2, 20, 3, at[6], at[38]),
+        (3, 30, 1, at[38], at[39]),
+        (4, 20, 1, at[39], at[61]),
+        (5, 40, 1, at[61], None),
+    ]
+
+
 def test_duplicate_files(run):
     contents = {"b": [1, NAN], "a": [NAN, 1], "twice": [1, 1, NAN], "null": [1, None]}
     rows = [reading("2024-01-01", vhi, file=name) for name in contents for vhi in contents[name]]

@@ -16,7 +16,7 @@ MANTISSA_BITS = 10
 
 # So many bits below the bucket number are looked at; a double holds them exactly.
 _FRACTION_BITS = 53
-_ROWS_AT_ONCE = 16
+_COMPARISONS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -75,24 +75,36 @@ class HyperMinHash:
         """
         ours, theirs = left["registers"], right["registers"]
         occupied = np.count_nonzero(ours | theirs, axis=-1)
-        matches = occupied - np.count_nonzero(ours != theirs, axis=-1)
-        same_zeros = np.einsum("...k,...k", self._zero_counts(left), self._zero_counts(right))
-        collisions = same_zeros * 2.0 ** (self.bucket_bits - MANTISSA_BITS)
-        occupied = np.maximum(occupied, 1)
-        return (matches - collisions) / occupied, occupied
+        differing = np.count_nonzero(ours != theirs, axis=-1)
+        same_zeros = np.vecdot(self._zero_counts(left), self._zero_counts(right))
+        return self._corrected(occupied, differing, same_zeros)
 
     def aligned(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Whether each left sketch may be similar to the right sketch in the same row."""
-        return self._may_suffice(self.unpack(left), self.unpack(right))
+        return self._may_suffice(*self.estimate(self.unpack(left), self.unpack(right)))
 
     def crossed(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Whether each left sketch may be similar to each right sketch."""
-        rows, columns = self.unpack(left)[:, None], self.unpack(right)[None, :]
-        strips = np.split(rows, range(_ROWS_AT_ONCE, len(rows), _ROWS_AT_ONCE))
-        return np.concatenate([self._may_suffice(strip, columns) for strip in strips])
+        rows, columns = self.unpack(left), self.unpack(right)
+        ours, theirs = (np.ascontiguousarray(side["registers"].T) for side in (rows, columns))
+        differing = np.zeros((len(rows), len(columns)), np.min_scalar_type(len(ours)))
+        step = max(1, _COMPARISONS_AT_ONCE // differing.size)
+        for first in range(0, len(ours), step):
+            differs = ours[first : first + step, :, None] != theirs[first : first + step, None]
+            differing += differs.view(np.uint8).sum(axis=0, dtype=differing.dtype)
+        both_empty = (ours.T == 0).astype(np.float32) @ (theirs == 0).astype(np.float32)
+        occupied = len(ours) - both_empty.astype(int)
+        same_zeros = self._zero_counts(rows) @ self._zero_counts(columns).T
+        return self._may_suffice(*self._corrected(occupied, differing, same_zeros))
+
+    def _corrected(
+        self, occupied: np.ndarray, differing: np.ndarray, same_zeros: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        collisions = same_zeros * 2.0 ** (self.bucket_bits - MANTISSA_BITS)
+        buckets = np.maximum(occupied, 1)
+        return (occupied - differing - collisions) / buckets, buckets
 
-    def _may_suffice(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        similarity, buckets = self.estimate(left, right)
+    def _may_suffice(self, similarity: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         wanted = self.percent / 100
         return similarity >= wanted - self.slack * np.sqrt(wanted * (1 - wanted) / buckets)
 

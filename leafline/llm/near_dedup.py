@@ -75,14 +75,14 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
         .where("not kept or count > 1")
         .drop("count")
     )
-    single = docs.join(exceptions.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    single = docs.join(exceptions.select("doc_id"), "doc_id", "left_anti").to(docs.schema)
     repeated_ids = exceptions.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
         return single
     chosen = (
         docs.join(repeated_ids, "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.max_by(F.struct(*docs.columns), F.struct("text")).alias("row"))
+        .agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
     )
     return single.unionByName(chosen.select("row.*"))
 

@@ -60,8 +60,9 @@ def link_within_groups(
 
     ``members`` has ``grp``, ``node`` and ``weight``; ``payloads`` has ``node`` and ``payload``.
     Every member is first held against one pivot of its group, which settles groups of copies in
-    linear time. Members that are unlike the pivot are then held against all the others, in tiles
-    of two blocks of about ``block_weight`` each. Nothing is capped and no group is gathered.
+    linear time. Those unlike the pivot are held against one block of about ``block_weight``, which
+    does the same for loosely knit crowds. Only members that are then still outside their group's
+    largest class meet all the other blocks, tile by tile. Nothing is capped or gathered.
     """
     groups = (
         members.groupBy("grp")
@@ -78,8 +79,17 @@ def link_within_groups(
     undecided = followers.where("size > 2").join(
         to_pivots.withColumn("settled", F.lit(True)), ["node", "other"], "left"
     )
-    tiles = _deal_tiles(undecided, payloads, block_weight)
-    return to_pivots.unionByName(_link_tiles(tiles, similarity))
+    gridded = _with_grid(undecided, block_weight)
+    first_tiles = _deal_tiles(gridded, payloads, n_columns=F.lit(1))
+    links = to_pivots.unionByName(_link_tiles(first_tiles, similarity))
+
+    crowds = gridded.where("width > 1").select("grp", "node", "weight")
+    if crowds.isEmpty():
+        return links
+    classes = components_of(links)
+    regridded = _with_grid(_settle_largest_class(crowds, classes), block_weight)
+    all_tiles = _deal_tiles(regridded, payloads, n_columns=F.col("width"))
+    return classes.toDF("node", "other").unionByName(_link_tiles(all_tiles, similarity))
 
 
 def _similar_pairs(pairs: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
@@ -93,8 +103,26 @@ def _similar_pairs(pairs: DataFrame, payloads: DataFrame, similarity: Similarity
     return map_slices(both, "payload", keep_similar, _LINKS)
 
 
-def _deal_tiles(members: DataFrame, payloads: DataFrame, block_weight: int) -> DataFrame:
-    """Copy members into a grid per group: unsettled ones along its rows, all along its columns."""
+def _settle_largest_class(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the members of the class that holds most of their group."""
+    classed = members.join(classes, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    largest = (
+        classed.groupBy("grp", "component")
+        .count()
+        .groupBy("grp")
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    )
+    settled = F.when(F.col("component") == F.col("largest"), True).alias("settled")
+    return join_on(classed, largest, ["grp"]).select(*members.columns, settled)
+
+
+def _with_grid(members: DataFrame, block_weight: int) -> DataFrame:
+    """Add the blocks that a group's unsettled members fill (``height``), and all (``width``).
+
+    Groups that are settled throughout are left out.
+    """
 
     def blocks(weight: Column) -> Column:
         return F.ceil(F.sum(weight) / block_weight)
@@ -107,13 +135,23 @@ def _deal_tiles(members: DataFrame, payloads: DataFrame, block_weight: int) -> D
         )
         .where("height > 0")
     )
+    return materialize(join_on(members, grids, ["grp"]))
+
+
+def _deal_tiles(members: DataFrame, payloads: DataFrame, n_columns: Column) -> DataFrame:
+    """Copy members into their grid's first columns: unsettled ones along rows, all down columns."""
     places = """inline(concat(
-        transform(sequence(0, height - 1), i -> struct(
-            i as tile_row, pmod(xxhash64(node), width) as tile_column, false as seeks)),
-        if(settled, array(), transform(sequence(0, width - 1), i -> struct(
+        if(own_column >= n_columns, array(), transform(sequence(0, height - 1), i -> struct(
+            i as tile_row, own_column as tile_column, false as seeks))),
+        if(settled, array(), transform(sequence(0L, n_columns - 1), i -> struct(
             pmod(xxhash64(node), height) as tile_row, i as tile_column, true as seeks)))))"""
-    loaded = join_on(members, grids, ["grp"]).join(payloads, "node")
-    return loaded.selectExpr("grp", "node", "payload", places)
+    own_column = F.pmod(F.xxhash64("node"), "width")
+    return (
+        members.withColumns({"own_column": own_column, "n_columns": n_columns})
+        .where("settled is null or own_column < n_columns")
+        .join(payloads, "node")
+        .selectExpr("grp", "node", "payload", places)
+    )
 
 
 def _link_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:

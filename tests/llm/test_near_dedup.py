@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from leafline.llm.arrays import offsets_of
 from leafline.llm.hyperminhash import HyperMinHash
-from leafline.llm.linking import components_of
+from leafline.llm.linking import components_of, link_within_groups
 from leafline.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from leafline.llm.queries import near_duplicates
 from leafline.llm.shingles import ExactJaccard, shingle_sets
@@ -73,6 +73,40 @@ def test_pairs_exactly_at_the_threshold_become_candidates(own):
     assert (left == right).any(axis=1).all() and sketcher.aligned(*sides).all()
 
 
+@pytest.mark.parametrize("shared, own", [(3, 8), (30, 16), (1100, 430)])
+def test_a_tile_of_sketches_is_judged_as_its_single_pairs_are(shared, own):
+    sketcher = HyperMinHash(75)
+    left, right = sketch_pairs(sketcher, shared, own, 200)
+    rows, columns = np.divmod(np.arange(200 * 190), 190)
+    expected = sketcher.aligned(left.take(rows), right.take(columns)).reshape(200, 190)
+    assert 0 < expected.diagonal().sum() < 190
+    assert (sketcher.crossed(left, right[:190]) == expected).all()
+
+
+def test_a_loose_crowd_is_linked_without_comparing_most_pairs(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Within300:
+        def aligned(self, left, right):
+            compared.add(len(left))
+            return abs(self.numbers(left) - self.numbers(right)) <= 300
+
+        def crossed(self, left, right):
+            compared.add(len(left) * len(right))
+            return abs(self.numbers(left)[:, None] - self.numbers(right)) <= 300
+
+        def numbers(self, payloads):
+            return payloads.cast(pa.int64()).to_numpy()
+
+    crowd, chain, apart, alone = range(3000), [3299, 3599], [9000, 9100], [20_000]
+    nodes = spark.createDataFrame(zip([*crowd, *chain, *apart, *alone]), "node long").coalesce(2)
+    members = nodes.selectExpr("0L as grp", "node", "1 as weight")
+    payloads = nodes.selectExpr("node", "string(node) as payload")
+    found = components_of(link_within_groups(members, payloads, Within300(), block_weight=100))
+    assert dict(found.collect()) == dict.fromkeys([*crowd[1:], *chain], 0) | {9100: 9000}
+    assert compared.value < len(crowd) ** 2 / 20
+
+
 @pytest.mark.parametrize("block_rows", [20, 1000])
 def test_crowds_chains_and_shared_passages_equal_brute_force(spark, many_partitions, block_rows):
     pick, original, chain = random.Random(5), words(150, "crowd"), words(400, "chain")
@@ -96,7 +130,7 @@ def test_odd_rows(spark):
     texts += ["a b c d e f g", "a b c d e f g h", "x y z v w u", "x y z v w u t"]
     extra = [(None, "two words"), (4, "Two words")]
     docs = with_clashes(
-        documents(spark, [*enumerate(texts), *extra]), "node", "kept", "count", "row"
+        documents(spark, [*enumerate(texts), *extra]), "node", "kept", "count", "row", "row.text"
     )
     expected = brute_force(dict(enumerate(texts)))
     assert listed(near_duplicate_classes(docs)) == [

@@ -32,6 +32,7 @@ GEAR_WINDOW = 8
 GEAR_TABLE = mix(np.arange(256)).astype(np.uint16)
 
 _CHUNKS_IN_MEMORY = 400_000
+_PAGE_CHARS = 1024
 _CHUNKS = (
     "doc_id long, text_hash int, start int, end int,"
     " digest_high long, digest_low int, is_repeat boolean"
@@ -193,8 +194,21 @@ def _merge_overlaps(spans: Column) -> Column:
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
-    """What lies outside the ascending, disjoint ``spans``. Null stays null."""
+    """What lies outside the ascending, disjoint ``spans``. Null stays null.
+
+    Spark finds a code point by walking from the start of its string. The text is therefore cut
+    into pages once, so that a long text with many spans is not walked again for each of them.
+    """
     kept_from = F.concat(F.array(F.lit(0)), spans["end"])
     kept_to = F.concat(spans["start"], F.array(F.length(text)))
-    kept = F.zip_with(kept_from, kept_to, lambda first, end: F.substr(text, first + 1, end - first))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+
+    def kept_of(pages: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            first_page, last_page = ((place / _PAGE_CHARS).cast("int") for place in (first, end))
+            held = F.array_join(F.slice(pages, first_page + 1, last_page - first_page + 1), "")
+            return F.substr(held, first % _PAGE_CHARS + 1, end - first)
+
+        return F.array_join(F.zip_with(kept_from, kept_to, between), "")
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return F.when(F.size(spans) > 0, F.transform(F.array(pages), kept_of)[0]).otherwise(text)

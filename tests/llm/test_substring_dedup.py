@@ -63,6 +63,15 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(spark, many_partitions)
         assert len(texts[i][start:end].split()) >= 120 - 25
 
 
+def test_a_long_text_of_wide_characters_loses_exactly_its_many_spans(spark):
+    passage = prose(60, "passage")
+    text = "".join(f"{prose(30 + i % 400, i)} {'🌲x' * (i % 700)}\r\n{passage} " for i in range(900))
+    cut = by_key(remove_repeated_passages(documents(spark, [(1, passage), (2, text)])))[2]
+    limits = [0, *(place for span in cut.removed_spans for place in span), len(text)]
+    assert len(cut.removed_spans) == 900
+    assert cut.text == "".join(text[first:end] for first, end in zip(limits[::2], limits[1::2]))
+
+
 def test_odd_rows(spark):
     long, other = prose(150_000, "long"), prose(100, "other")
     rows = [(1, long), (2, long), (2, other), (3, None), (4, ""), (None, other), (2, other)]

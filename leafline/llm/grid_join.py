@@ -168,6 +168,21 @@ def near_intervals(
     return descend(slice(0, len(left)), slice(0, len(right)))
 
 
+def linked_rows(
+    left: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of unit rows whose cosine in double precision is at least ``threshold``.
+
+    A product in single precision, which takes half the time, first rules out the left rows that
+    fall short of every right row by more than its rounding error can be.
+    """
+    error = (left.shape[1] + 4) * np.finfo(np.float32).eps
+    rough = left.astype(np.float32) @ right.astype(np.float32).T
+    hopeful = np.flatnonzero(rough.max(axis=1) >= threshold - error)
+    rows, columns = np.divmod(np.flatnonzero(left[hopeful] @ right.T >= threshold), len(right))
+    return hopeful[rows], columns
+
+
 def _in_grid_order(distinct: DataFrame, grid: Grid) -> DataFrame:
     """Add each vector's ``position``. Ties go by digest, so a crowded cell spans many blocks."""
 
@@ -242,8 +257,7 @@ def _join_pair(one: pa.Table, other: pa.Table, grid: Grid) -> pa.Table:
     for ours, theirs in near_intervals(points[: len(one)], points[shift:], grid.epsilon):
         if ours.start >= shift + theirs.stop:
             continue
-        cosines = unit[ours] @ unit[shift:][theirs].T
-        rows, columns = np.divmod(np.flatnonzero(cosines >= grid.threshold), cosines.shape[1])
+        rows, columns = linked_rows(unit[ours], unit[shift:][theirs], grid.threshold)
         ends = np.stack([ours.start + rows, shift + theirs.start + columns])
         ends = ends[:, ends[0] < ends[1]]
         if ends.size:

@@ -3,7 +3,13 @@ import math
 import numpy as np
 import pytest
 
-from leafline.llm.grid_join import Grid, embedding_classes, near_block_pairs, near_intervals
+from leafline.llm.grid_join import (
+    Grid,
+    embedding_classes,
+    linked_rows,
+    near_block_pairs,
+    near_intervals,
+)
 from leafline.llm.queries import embedding_duplicates
 from tests.llm.support import embeddings, sample_rows, smallest_reachable, with_clashes
 from tests.support import sample_dir
@@ -45,6 +51,15 @@ def test_distant_intervals_are_skipped_within_a_block_pair():
     assert sorted(pairs) == [(i, j) for i in starts for j in starts if abs(i - j) <= 512]
 
 
+@pytest.mark.parametrize("width", [8, 64, 1024])
+def test_the_rough_product_loses_no_pair_at_the_threshold(width):
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(width, width)))[0]
+    left, across = axes[: width // 2], axes[width // 2 :]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (len(left), 1))
+    rows, columns = linked_rows(left, cosines * left + np.sqrt(1 - cosines**2) * across, 0.9)
+    assert rows.tolist() == columns.tolist() == list(range(0, len(left), 2))
+
+
 def test_odd_rows(spark):
     def at_cosine(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]

@@ -69,7 +69,8 @@ def link_within_groups(
         .agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("other"))
         .where("size > 1")
     )
-    placed = materialize(join_on(members, groups, ["grp"]))
+    # Spark sizes an exploded frame by the rows it came from, and would broadcast all the members.
+    placed = materialize(join_on(members, groups.hint("merge"), ["grp"]))
     payloads = materialize(payloads.join(placed.select("node").distinct(), "node", "left_semi"))
     followers = placed.where("node != other")
 

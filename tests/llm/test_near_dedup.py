@@ -15,6 +15,7 @@ from leafline.llm.queries import near_duplicates
 from leafline.llm.shingles import ExactJaccard, shingle_sets
 from tests.llm.support import documents, prose, sample_rows, smallest_reachable, with_clashes, words
 from tests.support import sample_dir
+from tests.test_physical_plans import executed_nodes
 
 
 def shingles(text):
@@ -157,3 +158,18 @@ def test_components_join_up_across_tasks(spark):
 def test_the_sample_against_brute_force(spark):
     texts = {doc["doc_id"]: doc["text"] for doc in sample_rows("documents")}
     assert listed(near_duplicates(spark, sample_dir("sf0.01"))) == brute_force(texts)
+
+
+@pytest.fixture(scope="module")
+def linking_joins(spark):
+    """The inner joins that run when equal texts are linked within bands, in their order."""
+    nodes = spark.range(40, numPartitions=2).toDF("node")
+    members = nodes.selectExpr("explode(sequence(1L, 32L)) as grp", "node", "1 as weight")
+    texts = nodes.selectExpr("node", "repeat('a b c d e f ', 50) as payload")
+    with executed_nodes(spark) as ran:
+        assert link_within_groups(members, texts, ExactJaccard(5, 75), 100).count() == 39
+    return [text for text, _ in ran if "Join" in text and "Inner" in text]
+
+
+def test_the_members_of_bands_are_not_broadcast(linking_joins):
+    assert "grp#" in linking_joins[0] and "Broadcast" not in linking_joins[0]

@@ -72,6 +72,8 @@ def link_within_groups(
     # Spark sizes an exploded frame by the rows it came from, and would broadcast all the members.
     placed = materialize(join_on(members, groups.hint("merge"), ["grp"]))
     payloads = materialize(payloads.join(placed.select("node").distinct(), "node", "left_semi"))
+    # Similar payloads compress so well that their stored size says little about their memory.
+    payloads = payloads.hint("merge")
     followers = placed.where("node != other")
 
     to_pivots = materialize(

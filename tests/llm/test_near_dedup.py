@@ -173,3 +173,8 @@ def linking_joins(spark):
 
 def test_the_members_of_bands_are_not_broadcast(linking_joins):
     assert "grp#" in linking_joins[0] and "Broadcast" not in linking_joins[0]
+
+
+def test_the_texts_of_candidates_are_not_broadcast(linking_joins):
+    by_node = [text for text in linking_joins if "grp#" not in text]
+    assert by_node and not any("Broadcast" in text for text in by_node)

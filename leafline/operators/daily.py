@@ -113,21 +113,23 @@ def find_stuck_runs(daily: DataFrame, min_days: int = 5) -> DataFrame:
     Dates without a mean do not end a run. A run ``is_ongoing`` if no later mean follows it.
     """
     by_date = along_series("date")
-    starts_run = ~F.col("vhi").eqNullSafe(F.lag("vhi").over(by_date))
+    days = daily.withColumns(
+        {
+            "day_no": F.row_number().over(by_date).cast("bigint"),
+            "starts_run": ~F.col("vhi").eqNullSafe(F.lag("vhi").over(by_date)),
+            "ends_run": ~F.col("vhi").eqNullSafe(F.lead("vhi").over(by_date)),
+            "is_ongoing": F.lead("date").over(by_date).isNull(),
+        }
+    )
+
+    def at_start(column: str) -> Column:
+        return F.max(F.when(F.col("starts_run"), F.col(column))).over(up_to_current(by_date))
+
+    # Nearly every day is a run of its own, so each run is read off its last day and not grouped.
+    n_days = F.col("day_no") - F.coalesce(at_start("day_no"), F.lit(1)) + 1
     return (
-        daily.withColumns(
-            {
-                "start": F.when(starts_run, F.col("date")),
-                "is_last": F.lead("date").over(by_date).isNull(),
-            }
-        )
-        .withColumn("first_date", F.max("start").over(up_to_current(by_date)))
-        .groupBy(*SERIES_KEY, "first_date")
-        .agg(
-            F.max("date").alias("last_date"),
-            F.count("*").alias("n_days"),
-            F.min("vhi").alias("vhi"),
-            F.bool_or("is_last").alias("is_ongoing"),
-        )
+        days.withColumns({"first_date": at_start("date"), "n_days": n_days})
+        .where("ends_run or is_ongoing")
+        .selectExpr(*SERIES_KEY, "first_date", "date as last_date", "n_days", "vhi", "is_ongoing")
         .where(F.col("n_days") >= min_days)
     )

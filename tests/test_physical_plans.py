@@ -155,3 +155,7 @@ def test_a_hot_key_is_split_when_rows_meet_their_groups_summary(spark, configure
     totals = join_on(rows, summaries, ["k"]).groupBy("k").agg(F.sum(F.expr("id - first")))
     assert len(totals.collect()) == 1000
     assert "skew=true" in plan_of(totals)
+
+
+def test_stuck_runs_need_no_table_of_all_runs(spark, odd_dir, plan_of):
+    assert not re.search("Aggregate.*first_date", plan_of(quality.stuck_readings(spark, odd_dir)))

@@ -14,7 +14,7 @@ from leafline.domain import PASS_KEY, SERIES_KEY
 from leafline.functions.dates import before_year, in_season, in_year
 from leafline.functions.health import nan_to_null, settled
 from leafline.operators.joins import join_on
-from leafline.operators.percentiles import exact_percentiles
+from leafline.operators.percentiles import exact_percentiles, percentiles_of_other_folds
 from leafline.operators.timeline import valid_values, weekly_means_of
 from leafline.sources.scratch import computed_once, materialize
 
@@ -136,19 +136,9 @@ def cross_validate_bands(timeline: DataFrame, year: int, tolerance: float = 1e-6
     left out, and so are weeks that no other year has.
     """
     history = valid_values(timeline.where(before_year(year))).where(F.abs("vhi") < math.inf)
-    values = computed_once(
-        with_week_of_year(history).select(*WEEK_KEY, F.year("date").alias("year"), "vhi")
-    )
-    # A value serves each year that has its week number, so it is repeated once per year at most.
-    folds = values.select(*WEEK_KEY, F.col("year").alias("left_out")).distinct()
-    is_case = F.col("year") == F.col("left_out")
-    cases = exact_percentiles(
-        join_on(values, folds, WEEK_KEY),
-        [*WEEK_KEY, "left_out"],
-        F.when(~is_case, F.col("vhi")),
-        band_edges(ALL_BANDS),
-        SERIES_KEY,
-        vhi=F.avg(F.when(is_case, F.col("vhi"))),
+    values = with_week_of_year(history).withColumn("year", F.year("date"))
+    cases = percentiles_of_other_folds(
+        values, WEEK_KEY, "year", "vhi", band_edges(ALL_BANDS), SERIES_KEY
     )
     is_below = F.col("band_low") - F.col("vhi") > tolerance
     is_above = F.col("vhi") - F.col("band_high") > tolerance

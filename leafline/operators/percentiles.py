@@ -51,10 +51,61 @@ def exact_percentiles(
 
     if not small_within or weight:
         return by_ranking(values)
+    small, large = _split_by_size(values, small_within)
+    return by_sorting(small).union(by_ranking(large))
+
+
+def percentiles_of_other_folds(
+    rows: DataFrame,
+    keys: Sequence[str],
+    fold: str,
+    value: str,
+    percents: Sequence[int],
+    small_within: Sequence[str],
+) -> DataFrame:
+    """One row per group and fold ``left_out``, with that fold's mean as ``value``, and with
+    ``n_values`` and the exact percentiles of the group's other folds.
+
+    Rows without a fold or a number are skipped. A group that is small in the sense of
+    ``exact_percentiles`` is shuffled and sorted once for all its folds. The values of the others
+    are repeated for each fold and ranked across the cluster.
+    """
+    values = rows.select(*keys, fold, value).dropna(subset=[fold, value])
+    small, large = _split_by_size(values, small_within)
+    sides = (
+        small.repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(value, fold))).alias("_all"))
+        .selectExpr("*", f"explode(array_distinct(_all.{fold})) as left_out")
+        .selectExpr(
+            *keys,
+            "left_out",
+            f"filter(_all, v -> v.{fold} != left_out).{value} as _sorted",
+            f"filter(_all, v -> v.{fold} = left_out).{value} as _own",
+        )
+    )
+    mean = f"aggregate(_own, 0d, (total, v) -> total + v) / size(_own) as {value}"
+    by_sorting = _with_brackets(computed_once(sides), percents).selectExpr(
+        *keys, "left_out", mean, "n_values", *map(_interpolated, percents)
+    )
+
+    folds = large.select(*keys, F.col(fold).alias("left_out")).distinct()
+    is_own = F.col(fold) == F.col("left_out")
+    by_ranking = exact_percentiles(
+        join_on(large, folds, keys),
+        [*keys, "left_out"],
+        F.when(~is_own, F.col(value)),
+        percents,
+        **{value: F.avg(F.when(is_own, F.col(value)))},
+    )
+    return by_sorting.unionByName(by_ranking)
+
+
+def _split_by_size(values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ``keys`` whose values fit in a task, and the rows of all others."""
     values = computed_once(values)
-    large = values.groupBy(*small_within).count().where(F.col("count") > MAX_VALUES_IN_TASK)
-    small_groups = by_sorting(join_on(values, large, small_within, "left_anti"))
-    return small_groups.union(by_ranking(join_on(values, large, small_within, "left_semi")))
+    large = values.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_IN_TASK)
+    return join_on(values, large, keys, "left_anti"), join_on(values, large, keys, "left_semi")
 
 
 def _interpolated(p: int) -> str:
@@ -79,8 +130,12 @@ def _brackets_by_sorting(
         values.repartition(*keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"), *extras)
-        .withColumn("n_values", F.size("_sorted").cast("bigint"))
     )
+    return _with_brackets(groups, percents)
+
+
+def _with_brackets(groups: DataFrame, percents: Sequence[int]) -> DataFrame:
+    groups = groups.withColumn("n_values", F.size("_sorted").cast("bigint"))
     picks = (
         f"get(_sorted, int({position})) as {name}"
         for name, position in _bracket_positions("n_values", percents).items()

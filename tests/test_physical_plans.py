@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from leafline.operators import percentiles
 from leafline.operators.charts import classified_table
 from leafline.operators.joins import join_on
 from leafline.plans import catalog, charts, drought, history, quality, timeline
@@ -14,6 +15,7 @@ from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
 from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
+from tests.support import rows_of
 
 
 @contextmanager
@@ -159,3 +161,25 @@ def test_a_hot_key_is_split_when_rows_meet_their_groups_summary(spark, configure
 
 def test_stuck_runs_need_no_table_of_all_runs(spark, odd_dir, plan_of):
     assert not re.search("Aggregate.*first_date", plan_of(quality.stuck_readings(spark, odd_dir)))
+
+
+def test_cross_validation_shuffles_no_copy_of_a_value_per_year(spark, odd_dir):
+    with executed_nodes(spark) as nodes:
+        assert history.band_cross_validation(spark, odd_dir).collect()
+    shuffles = [text for text, metrics in nodes if "shuffle records written" in metrics]
+    assert shuffles and not any("left_out" in text for text in shuffles)
+
+
+def test_folds_are_left_out_of_small_and_large_groups_alike(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "MAX_VALUES_IN_TASK", 3)
+    values = [(key, *pair) for key in (1, 2) for pair in ((1, 10.0), (1, 20.0), (2, 40.0))]
+    rows = spark.createDataFrame([*values, (2, 3, 0.0), (3, 1, 5.0)], "k int, f int, x double")
+    found = percentiles.percentiles_of_other_folds(rows, ["k"], "f", "x", [50], ["k"])
+    assert rows_of(found) == [
+        (1, 1, 15, 1, 40),
+        (1, 2, 40, 2, 15),
+        (2, 1, 15, 2, 20),
+        (2, 2, 40, 3, 10),
+        (2, 3, 0, 3, 20),
+        (3, 1, 5, 0, None),
+    ]

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from leafline.operators import percentiles
 from leafline.operators.charts import classified_table
-from leafline.operators.joins import join_on
+from leafline.operators.joins import join_files, join_on
 from leafline.plans import catalog, charts, drought, history, quality, timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
+from leafline.session import TASK_BYTES, small_tasks
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
 from leafline.sources.mirror import lay_out_mirror, read_mirror
@@ -183,3 +184,22 @@ def test_folds_are_left_out_of_small_and_large_groups_alike(spark, monkeypatch):
         (2, 3, 0, 3, 20),
         (3, 1, 5, 0, None),
     ]
+
+
+def test_observations_meet_their_files_without_a_sort_or_broadcast(spark, plan_of):
+    names = [("forest", "a"), ("forest", "a"), (None, "b"), ("forest", "b")]
+    rows = spark.createDataFrame(names, "collection string, file_name string")
+    files = spark.createDataFrame([("forest/a",), ("b",), (None,)], "file_path string")
+    found = join_files(rows, files, "left_semi")
+    assert not re.search("Sort|Broadcast", plan_of(found))
+    assert rows_of(found) == [(None, "b"), ("forest", "a"), ("forest", "a")]
+
+
+def test_small_tasks_yield_to_the_session_and_leave_it_as_it_was(spark, configure):
+    chosen = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    free = "spark.sql.files.maxPartitionBytes"
+    configure({chosen: "1m"})
+    with pytest.raises(RuntimeError), small_tasks(spark):
+        assert (spark.conf.get(chosen), spark.conf.get(free)) == ("1m", str(TASK_BYTES))
+        raise RuntimeError("stopped")
+    assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("1m", None)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from leafline.domain import FOREST, SERIES_KEY
 from leafline.functions.dates import before_year
-from leafline.functions.files import mirror_path
 from leafline.functions.health import is_present, is_routed, is_usable
-from leafline.operators.joins import join_on
-from leafline.sources.scratch import materialize
+from leafline.operators.joins import join_files, join_on
+from leafline.sources.scratch import frees_its_steps, materialize
 
 
+@frees_its_steps
 def count_fates(
     observations: DataFrame,
     manifest: DataFrame,
@@ -29,17 +29,15 @@ def count_fates(
         .groupBy("file_path")
         .agg(F.bool_or("is_mirrored").alias("is_mirrored"))
     )
-    rows = observations.withColumnRenamed("region_nr", "region").withColumn(
-        "file_path", mirror_path("collection", "file_name")
-    )
-    rows = join_on(rows, paths, ["file_path"], "left")
+    rows = observations.withColumnRenamed("region_nr", "region").withColumn("usable", is_usable())
+    rows = join_files(rows, paths, "left")
     rows = join_on(rows, tiles.selectExpr("region", "true as has_tile"), ["region"], "left")
     hurdles = {
         "unrouted": is_routed(),
         "not_listed": F.isnotnull("is_mirrored"),
         "not_fetched": F.col("is_mirrored"),
         "not_read": F.col("file_name").endswith(".parquet"),
-        "low_availability": is_usable(),
+        "low_availability": F.col("usable"),
         "export_only": F.col("collection") == FOREST,
         "no_tile": F.col("has_tile"),
         "out_of_period": before_year(year + 1, "obs_time"),
@@ -50,7 +48,8 @@ def count_fates(
     )
 
     one_pass = ["region", "obs_time"]
-    passes = rows.where("failed is null").groupBy(*one_pass).agg(F.avg("vhi_mean").alias("vhi"))
+    through, dropped = rows.where("failed is null"), rows.where("failed is not null")
+    passes = through.groupBy(*one_pass).agg(F.avg("vhi_mean").alias("vhi"))
     fate = (
         F.when(F.isnotnull("failed"), F.col("failed"))
         .when(~is_present("vhi_mean"), "no_value")
@@ -59,7 +58,8 @@ def count_fates(
         .otherwise("report_year")
     )
     return (
-        join_on(rows, passes.where(F.isnan("vhi")), one_pass, "left")
+        join_on(through, passes.where(F.isnan("vhi")), one_pass, "left")
+        .unionByName(dropped, allowMissingColumns=True)
         .groupBy(*SERIES_KEY, fate.alias("fate"))
         .agg(F.count("*").alias("n_rows"), F.count_distinct("file_name").alias("n_files"))
     )

@@ -203,3 +203,14 @@ def test_small_tasks_yield_to_the_session_and_leave_it_as_it_was(spark, configur
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("1m", str(TASK_BYTES))
         raise RuntimeError("stopped")
     assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("1m", None)
+
+
+def joins_by_path(nodes):
+    """The kinds of join that matched observations with the paths of their files."""
+    return {text.split()[0] for text, _ in nodes if re.search("Join .*concat_ws.*file_path#", text)}
+
+
+def test_lineage_sorts_no_observations_by_path(spark, odd_dir):
+    with executed_nodes(spark) as nodes:
+        quality.observation_lineage(spark, odd_dir)
+    assert joins_by_path(nodes) == {"ShuffledHashJoin"}

@@ -11,6 +11,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from leafline.session import small_tasks
 from leafline.sources.batched_tables import AppendTable
 from leafline.sources.inputs import SCHEMAS
 
@@ -76,13 +77,14 @@ class StreamJob(ABC):
 
     def catch_up(self, landing: str, max_files: int | None = None) -> None:
         """Process all files that have landed since the last run, then stop."""
-        queries = self.start(landing, max_files, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with small_tasks(self.spark):
+            queries = self.start(landing, max_files, availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
 
     def compact(self) -> None:
         """Fold the batches of all the job's tables. This must not overlap with a run."""

@@ -175,3 +175,16 @@ def test_a_row_from_the_future_is_set_aside_and_closes_no_window(spark, tmp_path
     assert shares == [0, 0, 0, 0.5, 0.5, 0.5, 0.5, 1, 1, 1]
     set_aside = spark.read.parquet(f"{tmp_path}/not_on_time")
     assert rows_of(set_aside, "reason") == [("future_time",), ("late",), ("no_time",)]
+
+
+def test_a_large_batch_gets_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    landing, tasks = Landing(DistinctReadings(spark, str(tmp_path)), tmp_path), []
+    cores, rows = spark.sparkContext.defaultParallelism, [reading("2024-01-01", 1)]
+    for number in range(8 * cores):
+        pq.write_table(input_table("observations", rows), landing.folder / f"{number}.parquet")
+    monkeypatch.setattr(
+        landing.job, "append_new", lambda batch, _: tasks.append(batch.rdd.getNumPartitions())
+    )
+    landing.deliver(rows)
+    assert tasks[0] >= 2 * cores

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.dates import utc_time
 from leafline.operators.spreading import explode_range
+from leafline.session import small_tasks, unsorted_writes
 from leafline.sources.batched_tables import ChangedInput
 from leafline.sources.filesystem import matching, rename
 from leafline.sources.scratch import materialize, temporary_folder
@@ -33,7 +34,8 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     starts = (utc_time(first + (last - first) * n / deliveries) for n in range(deliveries))
     span = F.format_string("%06d", sum((arrival >= start).cast("int") for start in starts))
     with temporary_folder(spark, job.output) as staging:
-        rows.withColumn("span", span).write.parquet(staging, partitionBy="span")
+        with small_tasks(spark), unsorted_writes(spark):
+            rows.withColumn("span", span).write.parquet(staging, partitionBy="span")
         for number, name in enumerate(matching(spark, staging, "span=*"), start=n_landed):
             rename(spark, f"{staging}/{name}", f"{landing}/delivery-{number}")
             job.catch_up(landing)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from leafline.operators import percentiles
 from leafline.operators.charts import classified_table
 from leafline.operators.joins import join_files, join_on
-from leafline.plans import catalog, charts, drought, history, quality, timeline
+from leafline.plans import catalog, charts, drought, history, quality, streams, timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
 from leafline.session import TASK_BYTES, small_tasks
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
 from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
+from leafline.streaming.job import StreamJob
 from tests.support import rows_of
 
 
@@ -214,3 +215,22 @@ def test_lineage_sorts_no_observations_by_path(spark, odd_dir):
     with executed_nodes(spark) as nodes:
         quality.observation_lineage(spark, odd_dir)
     assert joins_by_path(nodes) == {"ShuffledHashJoin"}
+
+
+def sorts(nodes):
+    return [text for text, _ in nodes if text.startswith("Sort ")]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_availability_windows,
+    ],
+)
+def test_deliveries_land_without_a_sort(spark, odd_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(StreamJob, "catch_up", lambda *_: None)
+    with executed_nodes(spark) as nodes:
+        query(spark, odd_dir, str(tmp_path))
+    assert nodes and not sorts(nodes)
+    landed = spark.read.parquet(f"{tmp_path}/landing", recursiveFileLookup=True)
+    assert landed.count() == load_observations(spark, odd_dir).count()

@@ -225,6 +225,7 @@ def sorts(nodes):
     "query",
     [
         streams.stream_availability_windows,
+        streams.stream_missing_counterparts,
     ],
 )
 def test_deliveries_land_without_a_sort(spark, odd_dir, tmp_path, monkeypatch, query):

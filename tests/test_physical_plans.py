@@ -226,6 +226,7 @@ def sorts(nodes):
     [
         streams.stream_availability_windows,
         streams.stream_missing_counterparts,
+        streams.stream_timeline,
     ],
 )
 def test_deliveries_land_without_a_sort(spark, odd_dir, tmp_path, monkeypatch, query):

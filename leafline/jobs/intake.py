@@ -7,6 +7,7 @@ from leafline.functions.health import nan_to_null
 from leafline.operators.quality import failures_by_file, type_text_fields, with_failed_rules
 from leafline.operators.tiles import TILE_COLUMNS, mark_repeated_regions, parse_layout
 from leafline.operators.timeline import build_timeline
+from leafline.session import small_tasks, unsorted_writes
 from leafline.sources.scratch import materialize
 from leafline.sources.tables import replace_table
 from leafline.sources.timeline_store import store_timeline
@@ -42,7 +43,9 @@ def validate_observations(observations: DataFrame, tiles: DataFrame, output: str
     """
     verdict = F.expr("if(size(failed_rules) = 0, 'clean', 'quarantine')")
     tested = with_failed_rules(observations, tiles).withColumn("verdict", verdict)
-    return failures_by_file(replace_table(tested, f"{output}/validated", partition_by=["verdict"]))
+    with small_tasks(tested.sparkSession), unsorted_writes(tested.sparkSession):
+        validated = replace_table(tested, f"{output}/validated", partition_by=["verdict"])
+    return failures_by_file(validated)
 
 
 def compact_observations(observations: DataFrame, output: str) -> DataFrame:

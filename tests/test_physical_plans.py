@@ -236,3 +236,9 @@ def test_deliveries_land_without_a_sort(spark, odd_dir, tmp_path, monkeypatch, q
     assert nodes and not sorts(nodes)
     landed = spark.read.parquet(f"{tmp_path}/landing", recursiveFileLookup=True)
     assert landed.count() == load_observations(spark, odd_dir).count()
+
+
+def test_validated_rows_are_written_without_a_sort(spark, odd_dir):
+    with executed_nodes(spark) as nodes:
+        quality.observation_validation(spark, odd_dir)
+    assert nodes and not any("verdict" in text for text in sorts(nodes))

@@ -242,3 +242,9 @@ def test_validated_rows_are_written_without_a_sort(spark, odd_dir):
     with executed_nodes(spark) as nodes:
         quality.observation_validation(spark, odd_dir)
     assert nodes and not any("verdict" in text for text in sorts(nodes))
+
+
+def test_a_mirror_is_laid_out_without_a_sort(spark, odd_dir, tmp_path):
+    with executed_nodes(spark) as nodes:
+        lay_out_mirror(load_observations(spark, odd_dir), str(tmp_path))
+    assert nodes and not sorts(nodes)

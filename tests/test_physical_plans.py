@@ -248,3 +248,9 @@ def test_a_mirror_is_laid_out_without_a_sort(spark, odd_dir, tmp_path):
     with executed_nodes(spark) as nodes:
         lay_out_mirror(load_observations(spark, odd_dir), str(tmp_path))
     assert nodes and not sorts(nodes)
+
+
+def test_a_refresh_sorts_no_observations_by_path(spark, odd_dir):
+    with executed_nodes(spark) as nodes:
+        timeline.refresh_run(spark, odd_dir)
+    assert joins_by_path(nodes) == {"ShuffledHashJoin"}

@@ -17,7 +17,7 @@ from leafline.sources.csv_export import export_timeline
 from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
 from leafline.streaming.job import StreamJob
-from tests.support import rows_of
+from tests.support import reading, rows_of, timeline_of
 
 
 @contextmanager
@@ -254,3 +254,16 @@ def test_a_refresh_sorts_no_observations_by_path(spark, odd_dir):
     with executed_nodes(spark) as nodes:
         timeline.refresh_run(spark, odd_dir)
     assert joins_by_path(nodes) == {"ShuffledHashJoin"}
+
+
+def test_a_large_export_gets_more_tasks_and_not_larger_ones(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.files.maxRecordsPerFile": "1", "spark.sql.files.openCostInBytes": "4m"})
+    readings = [reading("2024-01-01", 1, region) for region in range(8 * cores)]
+    stored = store_timeline(timeline_of(spark, readings), str(tmp_path / "timeline"))
+    status = spark.sparkContext.statusTracker()
+    earlier = set(status.getJobIdsForGroup())
+    export_timeline(stored, str(tmp_path))
+    jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier)
+    tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert max(tasks) >= 2 * cores

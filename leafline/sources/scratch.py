@@ -105,13 +105,3 @@ def computed_once(frame: DataFrame) -> DataFrame:
     filters and column choices from being pushed down there.
     """
     return frame.select(F.stack(F.lit(1), *frame.columns).alias(*frame.columns))
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` cached while several writes read it. Lost blocks are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -12,7 +12,7 @@ from leafline.operators.revisions import newest_versions
 from leafline.sources.batched_tables import AppendTable, KeyedTable
 from leafline.sources.inputs import READING_COLUMNS, SCHEMAS
 from leafline.sources.pruning import on_dates_of, on_values_of
-from leafline.sources.scratch import cached
+from leafline.sources.scratch import frees_its_steps, materialize
 from leafline.streaming.job import StreamJob
 
 
@@ -41,6 +41,7 @@ class FetchQueue(StreamJob):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"queue": self.each_batch(arrivals, self.enqueue)}
 
+    @frees_its_steps
     def enqueue(self, landed: DataFrame, batch: int) -> None:
         """Queue what one batch of pages lists for the first time."""
         if self.queue.last_batch() == batch:
@@ -50,22 +51,23 @@ class FetchQueue(StreamJob):
         scope = F.when(is_current_file("target_path"), F.col("crawl_id")).alias("scope")
         stored = self.stored_files.selectExpr("file_path as target_path", "bigint(null) as scope")
         known = self.queue.read(before=batch).select("target_path", scope).unionByName(stored)
-        with cached(parse_pages(landed)) as pages:
-            self.set_aside.append(unreadable_pages(pages), batch)
-            listed = (
-                parquet_listings(pages)
-                .where("target_path != ''")
-                .groupBy("target_path", scope)
-                .agg(F.min(F.struct("listed", "crawl_id")).alias("first"))
-            )
-            known = known.where(on_values_of(listed, "target_path"))
-            due = join_on(listed, known, known.columns, "left_anti").selectExpr(
-                "target_path",
-                "first.crawl_id",
-                "first.listed.page_id",
-                "scope is not null as is_current",
-            )
-            self.queue.append(due, batch)
+        # Cached pages would keep the landed files' partitions at many times their size.
+        pages = materialize(parse_pages(landed))
+        self.set_aside.append(unreadable_pages(pages), batch)
+        listed = (
+            parquet_listings(pages)
+            .where("target_path != ''")
+            .groupBy("target_path", scope)
+            .agg(F.min(F.struct("listed", "crawl_id")).alias("first"))
+        )
+        known = known.where(on_values_of(listed, "target_path"))
+        due = join_on(listed, known, known.columns, "left_anti").selectExpr(
+            "target_path",
+            "first.crawl_id",
+            "first.listed.page_id",
+            "scope is not null as is_current",
+        )
+        self.queue.append(due, batch)
 
     def tables(self) -> list[AppendTable]:
         return [self.queue, self.set_aside]

@@ -14,8 +14,10 @@ from leafline.plans.common import load_observations, load_tiles, load_timeline
 from leafline.session import TASK_BYTES, small_tasks
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
+from leafline.sources.inputs import read_input
 from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
+from leafline.streaming.files import FetchQueue
 from leafline.streaming.job import StreamJob
 from tests.support import reading, rows_of, timeline_of
 
@@ -267,3 +269,11 @@ def test_a_large_export_gets_more_tasks_and_not_larger_ones(spark, tmp_path, con
     jobs = map(status.getJobInfo, set(status.getJobIdsForGroup()) - earlier)
     tasks = [status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert max(tasks) >= 2 * cores
+
+
+def test_the_fetch_queue_reads_no_parsed_pages_from_the_cache(spark, odd_dir, tmp_path):
+    job = FetchQueue(spark, str(tmp_path), read_input(spark, odd_dir, "stored_files"))
+    with executed_nodes(spark) as nodes:
+        job.enqueue(read_input(spark, odd_dir, "catalog_pages"), 0)
+    assert not job.result().isEmpty()
+    assert not any("InMemoryTableScan" in text for text, _ in nodes)

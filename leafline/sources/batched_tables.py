@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from leafline.operators.comparing import same_rows
 from leafline.operators.joins import equal_keys, join_on
+from leafline.session import TASK_BYTES, more_partitions
 from leafline.sources.filesystem import is_finished, matching, stored_bytes
 from leafline.sources.pruning import on_values_of
 from leafline.sources.tables import replace_table
@@ -67,6 +68,10 @@ class AppendTable:
         """The number of the newest finished batch, or None if there is none."""
         return max((folder.batch for folder in self._folders(before)), default=None)
 
+    def size(self) -> int:
+        """The bytes of the folders that a read opens."""
+        return sum(self._sizes(self._folders(None)))
+
     def compact(self) -> None:
         """Fold all batches into one folder, so that reads no longer open the older ones."""
         folders = self._folders(None)
@@ -82,7 +87,7 @@ class AppendTable:
         folders = self._folders(None)
         if len(folders) < MAX_OPEN_FOLDERS:
             return
-        sizes = [stored_bytes(self.spark, self._location(folder)) for folder in folders]
+        sizes = self._sizes(folders)
         start = len(folders) - 2
         while start and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
@@ -117,6 +122,9 @@ class AppendTable:
     def _location(self, folder: _Folder) -> str:
         return f"{self.path}/{folder.kind}/batch={folder.batch}"
 
+    def _sizes(self, folders: list[_Folder]) -> list[int]:
+        return [stored_bytes(self.spark, self._location(folder)) for folder in folders]
+
     def _folders(self, before: int | None) -> list[_Folder]:
         """The fewest finished folders that make up the table, oldest first."""
         markers = (
@@ -145,7 +153,10 @@ class AppendTable:
 
 
 class KeyedTable(AppendTable):
-    """A table whose batches replace or delete all rows of a key. Null keys match each other."""
+    """A table whose batches replace or delete all rows of a key. Null keys match each other.
+
+    ``one_row_per_key`` says that no key is hot, so that a large read may deal its tasks by key.
+    """
 
     def __init__(
         self,
@@ -154,9 +165,11 @@ class KeyedTable(AppendTable):
         schema: str,
         key: Sequence[str],
         cluster_by: Sequence[str] = (),
+        one_row_per_key: bool = False,
     ):
         super().__init__(spark, path, schema, cluster_by)
         self.key = list(key)
+        self.one_row_per_key = one_row_per_key
 
     def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
         """Replace the stored rows of every key in ``rows``; remove the other ``deleted`` keys."""
@@ -181,19 +194,35 @@ class KeyedTable(AppendTable):
         Both apply before versions are compared, so they must treat all versions of a key alike. If
         ``among`` has a column that the table is clustered by, only its ranges are read.
         """
+        folders = self._folders(before)
+        tasks = self._tasks_to_read(folders) if where is None and among is None else None
         where = F.lit(True) if where is None else where
         for column in self.cluster_by:
             if among is not None and column in among.columns:
                 where &= on_values_of(among, column)
-        rows = self._net_changes(self._folders(before), where, among)
+        rows = self._net_changes(folders, where, among, tasks)
         return rows.where("change is distinct from 'delete'").select(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """What one batch wrote, each row with its ``change``."""
         return self._scan([_Folder("changes", batch)]).drop("batch")
 
+    def _tasks_to_read(self, folders: list[_Folder]) -> int | None:
+        """The tasks that all of ``folders`` need, or None if Spark's own plan will do.
+
+        It does for small later folders: Spark broadcasts their keys and shuffles no older row.
+        """
+        if not self.one_row_per_key or not folders[1:]:
+            return None
+        sizes = self._sizes(folders)
+        return more_partitions(self.spark, sum(sizes)) if sum(sizes[1:]) > TASK_BYTES else None
+
     def _net_changes(
-        self, folders: list[_Folder], where: Column | None = None, among: DataFrame | None = None
+        self,
+        folders: list[_Folder],
+        where: Column | None = None,
+        among: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """The rows and deletions in ``folders`` that no later one of them replaces."""
 
@@ -205,7 +234,16 @@ class KeyedTable(AppendTable):
         rows = scan(folders)
         if folders[1:]:
             replacing = scan(folders[1:]).where("change != 'insert'")
-            newest = replacing.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-            superseded = equal_keys("old", "new", self.key) & F.expr("old.batch < new.batch")
-            rows = rows.alias("old").join(newest.alias("new"), superseded, "left_anti")
+            if tasks:
+                # Structs match on null fields too. Unlike <=>, they let the join keep the
+                # partitions of the replaced keys and deal the rows out to them.
+                key = F.struct(*self.key)
+                replacing = replacing.select(key.alias("replaced_key"), "batch")
+                replacing = replacing.repartition(tasks, "replaced_key").hint("shuffle_hash")
+                same_key = key == F.col("new.replaced_key")
+            else:
+                replacing = replacing.groupBy(*self.key).agg(F.max("batch").alias("batch"))
+                same_key = equal_keys("old", "new", self.key)
+            superseded = same_key & F.expr("old.batch < new.batch")
+            rows = rows.alias("old").join(replacing.alias("new"), superseded, "left_anti")
         return rows.select(*self.columns, "change")

@@ -91,7 +91,9 @@ class MissingCounterparts(StreamJob):
             "region bigint, obs_time timestamp_ntz, forest_at timestamp_ntz,"
             " vegetation_at timestamp_ntz, status string"
         )
-        self.findings = KeyedTable(spark, f"{output}/findings", schema, self.key)
+        self.findings = KeyedTable(
+            spark, f"{output}/findings", schema, self.key, one_row_per_key=True
+        )
         self.first_arrivals = KeyedTable(
             spark, f"{output}/first_arrivals", f"{schema}, date date", self.key, cluster_by=["date"]
         )

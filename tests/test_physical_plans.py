@@ -6,12 +6,14 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from leafline import session
 from leafline.operators import percentiles
 from leafline.operators.charts import classified_table
 from leafline.operators.joins import join_files, join_on
 from leafline.plans import catalog, charts, drought, history, quality, streams, timeline
 from leafline.plans.common import load_observations, load_tiles, load_timeline
 from leafline.session import TASK_BYTES, small_tasks
+from leafline.sources import batched_tables
 from leafline.sources.batched_tables import KeyedTable
 from leafline.sources.csv_export import export_timeline
 from leafline.sources.inputs import read_input
@@ -19,7 +21,10 @@ from leafline.sources.mirror import lay_out_mirror, read_mirror
 from leafline.sources.timeline_store import store_timeline
 from leafline.streaming.files import FetchQueue
 from leafline.streaming.job import StreamJob
-from tests.support import reading, rows_of, timeline_of
+from leafline.streaming.monitors import MissingCounterparts
+from leafline.streaming.replay import replay
+from leafline.streaming.timelines import LiveTimeline
+from tests.support import input_frame, reading, rows_of, timeline_of
 
 
 @contextmanager
@@ -277,3 +282,34 @@ def test_the_fetch_queue_reads_no_parsed_pages_from_the_cache(spark, odd_dir, tm
         job.enqueue(read_input(spark, odd_dir, "catalog_pages"), 0)
     assert not job.result().isEmpty()
     assert not any("InMemoryTableScan" in text for text, _ in nodes)
+
+
+@pytest.mark.parametrize(("make_job", "n_rows"), [(LiveTimeline, 12), (MissingCounterparts, 2)])
+def test_a_large_result_is_read_in_more_tasks_and_without_a_sort(
+    spark, tmp_path, monkeypatch, many_partitions, plan_of, make_job, n_rows
+):
+    arrivals = [
+        ("forest", "2024-01-02", (None, 1, 2, 3)),
+        ("vegetation", "2024-01-03", (1,)),
+        ("vegetation", "2024-01-04", (2,)),
+        ("forest", "2024-01-03", (None,)),
+        ("forest", "2024-01-04", (None, 3)),
+    ]
+    readings = [
+        reading(time, vhi, region, collection=collection, published=published)
+        for vhi, (collection, published, regions) in enumerate(arrivals)
+        for region in regions
+        for time in (None, "2024-01-01")
+    ]
+    job = make_job(spark, str(tmp_path))
+    expected = rows_of(replay(job, input_frame(spark, "observations", readings)))
+    assert len(expected) == n_rows
+
+    share = job.tables()[-1].size() // 20
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", share, raising=False)
+    assert "REPARTITION" not in plan_of(job.result())
+    monkeypatch.setattr(batched_tables, "TASK_BYTES", share, raising=False)
+    plan = plan_of(job.result())
+    assert "Sort" not in plan and plan.count("Exchange") == 2
+    assert job.result().rdd.getNumPartitions() >= 20
+    assert rows_of(job.result()) == expected

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leafline import session
 from leafline.functions.dates import iso_monday
 from leafline.plans.common import load_timeline
 from leafline.plans.equivalent_sql import equivalent_sql
@@ -188,3 +189,29 @@ def test_a_large_batch_gets_more_tasks_and_not_larger_ones(spark, tmp_path, monk
     )
     landing.deliver(rows)
     assert tasks[0] >= 2 * cores
+
+
+@pytest.mark.parametrize("make_job", [LiveTimeline, MissingCounterparts])
+def test_more_passes_are_merged_in_more_tasks_and_not_in_larger_ones(
+    spark, tmp_path, monkeypatch, configure, make_job
+):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", 2048, raising=False)
+    settings = spark.conf.getAll
+
+    def most_passes_in_a_task(n_passes):
+        (folder := tmp_path / str(n_passes)).mkdir()
+        job = make_job(spark, str(folder))
+        Landing(job, folder).deliver([reading("2024-01-01", 1, n) for n in range(n_passes)])
+        files = job.tables()[0].read().inputFiles()
+        written = [pq.read_metadata(file).num_rows for file in files]
+        assert sum(written) == n_passes
+        return max(written)
+
+    assert most_passes_in_a_task(10_000) < 1.5 * most_passes_in_a_task(2500)
+    assert spark.conf.getAll == settings

@@ -63,9 +63,14 @@ def enough_partitions(spark: SparkSession, parquet_bytes: int) -> AbstractContex
 
     Adaptive execution merges the small partitions of an aggregation but never splits large ones.
     With a fixed number of them, each task's hash table would grow with the input.
+
+    Joins that turn into broadcasts read those partitions too. Spark's local reader would give each
+    task equally many map outputs instead, though a filter may leave all rows in a few of them.
     """
-    needed = more_partitions(spark, parquet_bytes)
-    return _unless_set(spark, {_INITIAL_PARTITIONS: needed} if needed else {})
+    settings = {"spark.sql.adaptive.localShuffleReader.enabled": False}
+    if needed := more_partitions(spark, parquet_bytes):
+        settings[_INITIAL_PARTITIONS] = needed
+    return _unless_set(spark, settings)
 
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:

@@ -313,3 +313,22 @@ def test_a_large_result_is_read_in_more_tasks_and_without_a_sort(
     assert "Sort" not in plan and plan.count("Exchange") == 2
     assert job.result().rdd.getNumPartitions() >= 20
     assert rows_of(job.result()) == expected
+
+
+def test_earlier_arrivals_reach_the_match_in_tasks_cut_by_size(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        }
+    )
+    readings = [
+        reading("2024-01-01", 1, collection=collection, published=f"2024-01-0{day}")
+        for day, collection in ((2, "forest"), (3, "forest"), (4, "vegetation"))
+    ]
+    job = MissingCounterparts(spark, str(tmp_path))
+    with executed_nodes(spark) as nodes:
+        findings = replay(job, input_frame(spark, "observations", readings))
+    assert rows_of(findings, "status") == [("vegetation_late",)]
+    assert any(text.startswith("BroadcastHashJoin") for text, _ in nodes)
+    assert not any(text.startswith("AQEShuffleRead local") for text, _ in nodes)
